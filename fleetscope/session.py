@@ -47,3 +47,14 @@ def checkpoint_root(spark: SparkSession) -> str:
 def run_folder(spark: SparkSession, job: str) -> str:
     """A new folder for one run of ``job`` under the shared checkpoint root."""
     return os.path.join(checkpoint_root(spark), "runs", job, uuid.uuid4().hex)
+
+
+def ship_by_value(module) -> None:
+    """Send ``module``'s functions to Python workers by value.
+
+    Modules whose functions run inside ``mapInArrow``/``applyInPandas`` call
+    this, so executors do not need the package installed.
+    """
+    from pyspark import cloudpickle
+
+    cloudpickle.register_pickle_by_value(module)
