@@ -117,14 +117,13 @@ def rebucket(offsets: Column, counts: Column, bounds_us=LATENCY_BOUNDS_US) -> Co
     entry is the total.  Null when the arrays differ in length.
     """
     pairs = F.arrays_zip(offsets.alias("o"), counts.alias("c"))
-    cum = [
-        F.aggregate(
-            pairs,
-            F.lit(0).cast("long"),
-            lambda a, p, b=b: a + F.when(p["o"] <= F.lit(1000 * b), F.coalesce(p["c"], F.lit(0).cast("long"))).otherwise(0),
-        )
-        for b in bounds_us
-    ]
+    zero = F.lit(0).cast("long")
+
+    def upto(bound_us):
+        limit = F.lit(1000 * bound_us)
+        return lambda a, p: a + F.when(p["o"] <= limit, F.coalesce(p["c"], zero)).otherwise(zero)
+
+    cum = [F.aggregate(pairs, zero, upto(b)) for b in bounds_us]
     total = F.aggregate(counts, F.lit(0).cast("long"), lambda a, x: a + F.coalesce(x, F.lit(0).cast("long")))
     return F.when(
         offsets.isNotNull() & counts.isNotNull() & (F.size(offsets) == F.size(counts)), F.array(*cum, total)
