@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fleetscope.operators import histograms as H
+from fleetscope.operators import observations as O
 from fleetscope.operators import routing as R
 from fleetscope.operators import shaping as S
 from fleetscope.operators.running import running_total
@@ -200,14 +201,8 @@ def custom_metrics(user: DataFrame, kind: str, host, ts, name, count=None, value
     return user.select(*cols)
 
 
-def dedupe_events(events: DataFrame) -> DataFrame:
-    """Request events with repeated deliveries removed (earliest receipt kept)."""
-    keep = F.min_by(F.struct(*[c for c in events.columns if c != "event_id"]), "received_at")
-    return events.groupBy("event_id").agg(keep.alias("_e")).select("event_id", "_e.*")
-
-
 def run_custom_metrics(spark: SparkSession, base: str) -> DataFrame:
-    ev = dedupe_events(read_table(spark, base, "request_events"))
+    ev = O.dedupe_events(read_table(spark, base, "request_events"))
     ev = ev.withColumn("name", F.concat(F.lit("user.requests."), F.col("outcome")))
     ev = running_total(ev, ["host", "name"], F.floor(F.unix_seconds("ts") / 3600),
                        [F.col("ts"), F.col("event_id")], F.lit(1).cast("long"), "count")
