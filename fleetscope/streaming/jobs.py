@@ -1,0 +1,241 @@
+"""Structured Streaming forms of the jobs.
+
+Each job takes a streaming DataFrame and writes through ``foreachBatch`` into
+a sink folder, one sub-folder per micro-batch id written with overwrite, so a
+batch replayed after a failure replaces its own output and never duplicates
+it.  Progress lives in the checkpoint folder; restarting with the same
+checkpoint continues where the stream stopped.  :func:`read_final` resolves the
+latest version of every key across batches.
+
+Event time is ``ts``.  Aggregations use update mode so the final state of
+every window is visible without waiting for a later watermark.
+"""
+
+from __future__ import annotations
+
+import sys
+
+import pandas as pd
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupStateTimeout
+
+from fleetscope.functions.series import label_key
+from fleetscope.operators import routing as R
+from fleetscope.session import ship_by_value
+
+ship_by_value(sys.modules[__name__])
+
+
+def run_available(stream: DataFrame, sink: str, checkpoint: str, mode: str = "update", transform=None,
+                  max_files: int | None = None):
+    """Process everything available now into ``sink`` and stop.
+
+    ``transform(batch_df, batch_id)`` may reshape each micro-batch before it is
+    written to ``sink/batch=<id>``.
+    """
+    def write(batch: DataFrame, batch_id: int) -> None:
+        out = transform(batch, batch_id) if transform else batch
+        out.withColumn("batch", F.lit(batch_id).cast("long")).write.mode("overwrite").parquet(
+            f"{sink}/batch={batch_id}")
+
+    writer = stream.writeStream.outputMode(mode).option("checkpointLocation", checkpoint).foreachBatch(write)
+    query = writer.trigger(availableNow=True).start()
+    query.awaitTermination()
+    return query
+
+
+def read_final(spark: SparkSession, sink: str, keys) -> DataFrame:
+    """Latest row per key across all written micro-batches."""
+    df = spark.read.parquet(sink)
+    cols = [c for c in df.columns if c not in list(keys) + ["batch"]]
+    g = df.groupBy(*keys).agg(F.max_by(F.struct(*cols), "batch").alias("_r"))
+    return g.select(*keys, "_r.*")
+
+
+def stream_sample(snapshots: DataFrame, every: str = "30 seconds", lateness: str = "1 hour") -> DataFrame:
+    """Tumbling sample: per host, raw name and window the reading with the
+    greatest ts (ties: greatest tick, then count, then value)."""
+    pick = F.max(F.struct("ts", "tick", "count", "value"))
+    g = snapshots.withWatermark("ts", lateness).groupBy(F.window("ts", every).alias("w"), "host", "name").agg(
+        pick.alias("r"))
+    return g.select("host", "name", F.col("w.start").alias("window_start"), F.col("r.ts").alias("ts"),
+                    F.col("r.value").alias("value"), F.col("r.count").alias("count"))
+
+
+def _version_of(ts, versions) -> "F.Column":
+    expr = None
+    for v, lo, hi in versions:
+        cond = F.lit(True)
+        if lo is not None:
+            cond = cond & (ts >= F.lit(lo))
+        if hi is not None:
+            cond = cond & (ts < F.lit(hi))
+        expr = F.when(cond, F.lit(v)) if expr is None else expr.when(cond, F.lit(v))
+    return expr if expr is not None else F.lit(None).cast("int")
+
+
+def stream_reroute(snapshots: DataFrame, rule_rows: DataFrame):
+    """Route every row with the rule version valid at its ts.
+
+    Rule lists are validated per version; invalid rules are skipped and
+    returned as ``(version, idx, message)``.  Returns the per-row stream with
+    ``version`` and ``route``, and the list of skipped rules.
+    """
+    spans = rule_rows.groupBy("version").agg(F.min("valid_from").alias("lo"), F.max("valid_to").alias("hi"),
+                                             F.count_if(F.col("valid_to").isNull()).alias("open"))
+    versions, skipped, compiled = [], [], {}
+    for row in spans.orderBy("version").collect():
+        hi = None if row["open"] > 0 else row["hi"]
+        versions.append((row["version"], row["lo"], hi))
+        rules, problems = R.load_rules(rule_rows, row["version"], strict=False)
+        compiled[row["version"]] = rules
+        skipped += problems
+    ver = _version_of(F.col("ts"), versions)
+    d = snapshots.withColumn("version", ver).withColumn("clean_name", R.normalize_name(F.col("name")))
+    route = F.lit(None).cast("string")
+    for v, rules in compiled.items():
+        route = F.when(F.col("version") == v, R.route_of(F.col("name"), F.col("clean_name"), rules)).otherwise(route)
+    return d.withColumn("route", route), skipped
+
+
+_THIN_OUT = "host string, name string, ts timestamp, source string, last_value double"
+_THIN_STATE = "last_value double"
+
+
+def _final_values_state(key, pdfs, state):
+    """Per host and metric: remember the latest value; emit it on removal."""
+    last = state.get[0] if state.exists else None
+    out = []
+    for pdf in pdfs:
+        pdf = pdf.sort_values(["ts", "tick"])
+        for row in pdf.itertuples(index=False):
+            v = row.value if row.kind == "gauge" else row.count
+            if v is not None and not pd.isna(v):
+                last = float(v)
+            if bool(row.removed) and not bool(row.shutting_down) and row.route != "drop":
+                out.append((row.host, row.name, row.ts, "final", last))
+    state.update((last,))
+    if out:
+        yield pd.DataFrame(out, columns=["host", "name", "ts", "source", "last_value"])
+
+
+def stream_thin(routed_snapshots: DataFrame, k: int = 10) -> DataFrame:
+    """Archive thinning (every k-th tick of a host) plus final values of removed
+    metrics, kept in per-metric state across micro-batches."""
+    ticks = routed_snapshots.filter(F.col("tick") % F.lit(k) == 0).select(
+        "host", "name", "ts", F.lit("tick").alias("source"), F.lit(None).cast("double").alias("last_value"))
+    finals = routed_snapshots.select("host", "name", "ts", "tick", "kind", "value", "count", "removed",
+                                     "shutting_down", "route").groupBy("host", "name").applyInPandasWithState(
+        _final_values_state, _THIN_OUT, _THIN_STATE, "append", GroupStateTimeout.NoTimeout)
+    return ticks.unionByName(finals)
+
+
+_SESSION_KEY = ["metric", "cluster", "dc", "rack", "instance", "labels_json"]
+_SESSION_OUT = ("metric string, cluster string, dc string, rack string, instance string, labels_json string, "
+                "start timestamp, end timestamp")
+_SESSION_STATE = "start timestamp, end timestamp"
+
+
+def _sessions_state(gap_us: int):
+    gap = pd.Timedelta(microseconds=gap_us)
+
+    def step(key, pdfs, state):
+        start, end = state.get if state.exists else (None, None)
+        out = []
+        for pdf in pdfs:
+            for t in pdf["ts"].sort_values():
+                if start is None:
+                    start = end = t
+                elif start <= t <= end:
+                    continue
+                elif t > end and t - end <= gap:
+                    end = t
+                elif t < start and start - t <= gap:
+                    start = t
+                elif t > end:
+                    out.append((*key, start, end))
+                    start = end = t
+                else:
+                    out.append((*key, t, t))
+        if start is not None:
+            out.append((*key, start, end))
+            state.update((start, end))
+        if out:
+            yield pd.DataFrame(out, columns=_SESSION_KEY + ["start", "end"])
+
+    return step
+
+
+def stream_expire_sessions(samples: DataFrame, gap_s: int = 300) -> DataFrame:
+    """Per series, sessions of samples at most ``gap_s`` apart, as ``start, end``.
+
+    A series' open session is kept in state and re-emitted with every batch
+    that touches it; a gap longer than ``gap_s`` closes it.
+    """
+    s = samples.withColumn("labels_json", F.to_json(label_key("labels")))
+    return s.select(*_SESSION_KEY, "ts").groupBy(*_SESSION_KEY).applyInPandasWithState(
+        _sessions_state(gap_s * 1_000_000), _SESSION_OUT, _SESSION_STATE, "append", GroupStateTimeout.NoTimeout)
+
+
+def merge_sessions(sessions: DataFrame, gap_s: int = 300) -> DataFrame:
+    """Merge sessions of one series that lie within ``gap_s`` of each other.
+
+    Sessions written by earlier micro-batches can later be joined by a late
+    sample; this restores the final sessions from all written versions.
+    """
+    from pyspark.sql import Window
+
+    w = Window.partitionBy(*_SESSION_KEY).orderBy("start", "end")
+    prev_end = F.max("end").over(w.rowsBetween(Window.unboundedPreceding, -1))
+    gap = F.lit(gap_s * 1_000_000)
+    new = F.when(prev_end.isNull() | (F.unix_micros("start") - F.unix_micros(prev_end) > gap), 1).otherwise(0)
+    d = sessions.withColumn("_new", new).withColumn("_sid", F.sum("_new").over(
+        w.rowsBetween(Window.unboundedPreceding, 0)))
+    return d.groupBy(*_SESSION_KEY, "_sid").agg(F.min("start").alias("start"), F.max("end").alias("end")).drop(
+        "_sid")
+
+
+def ingest_with_lateness(spark: SparkSession, stream: DataFrame, sink: str, checkpoint: str,
+                         lateness_s: float = 3600.0):
+    """Land a sample stream in ``sink/rows``; rows older than the lateness bound
+    (the greatest event time seen in earlier batches minus ``lateness_s``) go
+    to the side output ``sink/late`` instead.  Per-batch maxima are kept in
+    ``sink/seen`` so the bound survives restarts."""
+    def write(batch: DataFrame, batch_id: int) -> None:
+        try:
+            seen = spark.read.parquet(f"{sink}/seen").filter(F.col("batch") < batch_id).agg(F.max("max_ts")).first()[0]
+        except Exception:
+            seen = None
+        bound = F.lit(None).cast("timestamp") if seen is None else F.lit(seen).cast("timestamp") - F.expr(
+            f"INTERVAL {int(lateness_s)} SECONDS")
+        late = F.coalesce(F.col("ts") < bound, F.lit(False))
+        tagged = batch.withColumn("_late", late).withColumn("batch", F.lit(batch_id).cast("long"))
+        tagged.filter("_late").drop("_late").write.mode("overwrite").parquet(f"{sink}/late/batch={batch_id}")
+        tagged.filter("not _late").drop("_late").write.mode("overwrite").parquet(f"{sink}/rows/batch={batch_id}")
+        batch.agg(F.max("ts").alias("max_ts")).withColumn("batch", F.lit(batch_id).cast("long")).write.mode(
+            "overwrite").parquet(f"{sink}/seen/batch={batch_id}")
+
+    query = stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write).trigger(
+        availableNow=True).start()
+    query.awaitTermination()
+    return query
+
+
+def sliding_quantiles(spark: SparkSession, rows: DataFrame, range_s: float = 300.0, step_s: float = 60.0,
+                      q: float = 0.99) -> DataFrame:
+    """Quantile of merged bucket rates (by cluster and request type) at every
+    window end of ``range_s`` windows sliding by ``step_s``, closed at both ends."""
+    from fleetscope.operators import histograms as H
+    from fleetscope.operators import timeseries as ts
+    from fleetscope.plans.latency import merged_bucket_rates
+
+    bounds = rows.agg(F.min("ts").alias("lo"), F.max("ts").alias("hi")).first()
+    if bounds["lo"] is None:
+        return spark.createDataFrame([], "cluster string, request_type string, t timestamp, p99 double")
+    step = int(step_s * 1_000_000)
+    lo = ts._micros(bounds["lo"])
+    hi = ts._micros(bounds["hi"]) + int(range_s * 1_000_000)
+    grid = ts.Grid(-(-lo // step) * step, (hi // step) * step, step)
+    merged = merged_bucket_rates(ts.dedupe_samples(rows), grid, ["cluster", "request_type"], range_s)
+    return H.histogram_quantile(merged, [q], ["cluster", "request_type", "t"], value="rate", name="p99")
