@@ -24,7 +24,8 @@ from pyspark.sql import functions as F
 
 from fleetscope.functions.series import anchored
 
-EMPTY = F.create_map().cast("map<string,string>")
+def _empty() -> Column:
+    return F.create_map().cast("map<string,string>")
 
 
 @dataclass(frozen=True)
@@ -86,7 +87,7 @@ def relabel(df: DataFrame, rules, labels: str = "labels") -> DataFrame:
 
 def with_name_label(samples: DataFrame, name: str = "metric", labels: str = "labels") -> DataFrame:
     """Labels including ``__name__`` for the metric name."""
-    base = F.map_filter(F.coalesce(F.col(labels), EMPTY), lambda k, v: k != "__name__")
+    base = F.map_filter(F.coalesce(F.col(labels), _empty()), lambda k, v: k != "__name__")
     return samples.withColumn(labels, F.map_concat(base, F.create_map(F.lit("__name__"), F.col(name))))
 
 
