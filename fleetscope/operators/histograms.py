@@ -114,20 +114,17 @@ def rebucket(offsets: Column, counts: Column, bounds_us=LATENCY_BOUNDS_US) -> Co
     """Fine nanosecond buckets to cumulative microsecond buckets plus infinity.
 
     Bucket b is the sum of counts whose offset is at most ``1000 * b``; the last
-    entry is the total.  Null when the arrays differ in length.
+    entry is the total.  Null when the arrays differ in length.  One lambda
+    runs over the bound array, so the expression size does not grow with the
+    number of bounds.
     """
-    pairs = F.arrays_zip(offsets.alias("o"), counts.alias("c"))
     zero = F.lit(0).cast("long")
-
-    def upto(bound_us):
-        limit = F.lit(1000 * bound_us)
-        return lambda a, p: a + F.when(p["o"] <= limit, F.coalesce(p["c"], zero)).otherwise(zero)
-
-    cum = [F.aggregate(pairs, zero, upto(b)) for b in bounds_us]
-    total = F.aggregate(counts, F.lit(0).cast("long"), lambda a, x: a + F.coalesce(x, F.lit(0).cast("long")))
-    return F.when(
-        offsets.isNotNull() & counts.isNotNull() & (F.size(offsets) == F.size(counts)), F.array(*cum, total)
-    )
+    pairs = F.arrays_zip(offsets.alias("o"), counts.alias("c"))
+    limits = F.array(*[F.lit(1000 * b).cast("long") for b in bounds_us] + [F.lit(None).cast("long")])
+    cum = F.transform(limits, lambda lim: F.aggregate(
+        pairs, zero,
+        lambda a, p: a + F.when(lim.isNull() | (p["o"] <= lim), F.coalesce(p["c"], zero)).otherwise(zero)))
+    return F.when(offsets.isNotNull() & counts.isNotNull() & (F.size(offsets) == F.size(counts)), cum)
 
 
 def bound_labels(bounds_us=LATENCY_BOUNDS_US) -> list[str]:
