@@ -4,6 +4,7 @@ import pytest
 
 from fleetscope.operators import observations as O
 from fleetscope.plans import observations as PO
+from fleetscope.plans import latency as L
 from fleetscope.plans import series_reports as SR
 from fleetscope.plans.sql import load
 
@@ -19,8 +20,24 @@ CASES = [
     ("delivery_stats", PO.run_delivery_stats, ["collector_replies"],
      ["host", "conn_id", "successes", "errors", "no_reply", "failed_health_checks"]),
     ("meter_rates", PO.run_meter_rates, ["request_events"], ["host", "name", "mean", "m1", "m5", "m15"]),
+    ("counter_irate", SR.run_counter_irate, ["prom_samples"], ["metric", "instance", "labels_text", "t", "irate"]),
+    ("sample_idelta", SR.run_sample_idelta, ["prom_samples"], ["metric", "instance", "labels_text", "t", "idelta"]),
+    ("current_values", SR.run_current_values, ["prom_samples"], ["metric", "instance", "labels_text", "ts", "value"]),
+    ("throttle_series", SR.run_throttle_series, ["prom_samples"],
+     ["metric", "instance", "labels_text", "window_start", "ts", "value"]),
+    ("select_series", SR.run_select_series, ["prom_samples"], ["instance", "dc", "labels_text", "rows"]),
+    ("aggregate_vector", SR.run_aggregate_vector, ["prom_samples"], ["cluster", "t", "sum", "min", "max", "avg", "count"]),
+    ("spread_band", SR.run_spread_band, ["prom_samples"], ["cluster", "t", "min", "avg", "max"]),
+    ("count_distinct_label", SR.run_count_distinct_label, ["prom_samples"], ["instance", "t", "cores"]),
+    ("merge_histograms", L.run_merge_histograms, ["prom_samples"], ["cluster", "request_type", "le", "t", "rate"]),
+    ("histogram_quantile", L.run_histogram_quantile, ["prom_samples"], ["cluster", "request_type", "t", "q", "value"]),
+    ("request_latency_percentiles", L.run_request_latency_percentiles, ["prom_samples"],
+     ["cluster", "request_type", "t", "q", "latency_us"]),
 ]
 
+# the per-table metrics appear from sf0.1 on, so these run there as well
+TABLE_METRIC_CASES = [c for c in CASES if c[0] in ("align_to_grid", "aggregate_vector", "sample_idelta")]
+
 
 @pytest.mark.parametrize("name,run,tables,cols", CASES, ids=[c[0] for c in CASES])
 def test_query_matches_reference_sql(spark, sf001, name, run, tables, cols):
@@ -29,6 +46,14 @@ def test_query_matches_reference_sql(spark, sf001, name, run, tables, cols):
     assert_same(got, want, cols)
 
 
+@pytest.mark.parametrize("name,run,tables,cols", TABLE_METRIC_CASES, ids=[c[0] for c in TABLE_METRIC_CASES])
+def test_table_metrics_match_reference_sql(spark, data_root, name, run, tables, cols):
+    base = f"{data_root}/sf0.1"
+    got = run(spark, base)
+    assert got.count() > 0
+    assert_same(got, duck(base, load(name), tables), cols)
+
+
 def test_odd_tables_run(spark, data_root):
     odd = f"{data_root}/odd"
     assert SR.run_counter_rate(spark, odd).count() >= 0
