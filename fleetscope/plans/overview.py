@@ -151,18 +151,16 @@ def run_sstable_counts(spark: SparkSession, base: str) -> DataFrame:
         F.struct(F.lit("table").alias("scope"), label("keyspace").alias("keyspace"), label("table").alias("table")),
         F.struct(F.lit("cluster").alias("scope"), null.alias("keyspace"), null.alias("table")),
     ))
-    g = a.select("cluster", "t", x.alias("x"), scopes.alias("g")).groupBy(
+    g = a.select("cluster", "t", "value", x.alias("x"), scopes.alias("g")).groupBy(
         F.col("g.scope").alias("scope"), "cluster", F.col("g.keyspace").alias("keyspace"),
         F.col("g.table").alias("table"), "t",
-    ).agg(F.max("x").alias("max"))
+    ).agg(F.when(F.count("value") > 0, F.coalesce(F.max("x"), F.lit(ieee.NAN))).alias("max"))
     return g.select("scope", "cluster", "keyspace", "table", "t", "max")
 
 
 def run_pending_compactions(spark: SparkSession, base: str) -> DataFrame:
     a = ts.align_to_grid(series(spark, base, "db_table_pending_compactions"), GRID, LOOKBACK_S)
-    x = ieee.nan_free(F.col("value"))
-    g = a.groupBy("cluster", "t").agg(F.min(x).alias("min"), F.avg(x).alias("avg"), F.max(x).alias("max"))
-    return g.select("cluster", "t", "min", "avg", "max")
+    return band(a).select("cluster", "t", "min", "avg", "max")
 
 
 def run_thread_pools(spark: SparkSession, base: str) -> DataFrame:
@@ -181,10 +179,20 @@ def run_dropped_messages(spark: SparkSession, base: str) -> DataFrame:
 
 
 def band(v: DataFrame, by=("cluster",), value: str = "value") -> DataFrame:
-    """min, avg and max of per-node values per ``by`` and t (NaN left out)."""
+    """min, avg and max of per-node values per ``by`` and t.
+
+    NaN values are left out; a step where every value is NaN (such as 0/0
+    from a silent node) gives NaN, not null, so the step keeps its row.
+    """
     by = list(by)
     x = ieee.nan_free(F.col(value))
-    return v.groupBy(*by, "t").agg(F.min(x).alias("min"), F.avg(x).alias("avg"), F.max(x).alias("max"))
+    seen = F.count(F.col(value)) > 0
+
+    def keep_nan(agg):
+        return F.when(seen, F.coalesce(agg, F.lit(ieee.NAN)))
+
+    return v.groupBy(*by, "t").agg(keep_nan(F.min(x)).alias("min"), keep_nan(F.avg(x)).alias("avg"),
+                                   keep_nan(F.max(x)).alias("max"))
 
 
 def cpu_busy(rates: DataFrame) -> DataFrame:

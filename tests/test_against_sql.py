@@ -5,6 +5,7 @@ import pytest
 from fleetscope.operators import observations as O
 from fleetscope.plans import observations as PO
 from fleetscope.plans import latency as L
+from fleetscope.plans import overview as OV
 from fleetscope.plans import series_reports as SR
 from fleetscope.plans.sql import load
 
@@ -33,10 +34,31 @@ CASES = [
     ("histogram_quantile", L.run_histogram_quantile, ["prom_samples"], ["cluster", "request_type", "t", "q", "value"]),
     ("request_latency_percentiles", L.run_request_latency_percentiles, ["prom_samples"],
      ["cluster", "request_type", "t", "q", "latency_us"]),
+    ("subquery_rate", SR.run_subquery_rate, ["prom_samples"], ["metric", "instance", "labels_text", "fn", "t", "value"]),
+    ("request_throughput", OV.run_request_throughput, ["prom_samples"], ["cluster", "request_type", "t", "rps"]),
+    ("request_errors", OV.run_request_errors, ["prom_samples"], ["cluster", "request_type", "measure", "t", "rate"]),
+    ("read_write_mix", OV.run_read_write_mix, ["prom_samples"], ["cluster", "t", "read_share"]),
+    ("node_status", OV.run_node_status, ["prom_samples"], ["cluster", "instance", "t", "up"]),
+    ("node_counts", OV.run_node_counts, ["prom_samples"], ["cluster", "dc", "t", "reporting", "native", "gossip"]),
+    ("dropped_messages", OV.run_dropped_messages, ["prom_samples"], ["cluster", "message_type", "t", "rate"]),
+    ("gc_throughput", OV.run_gc_throughput, ["prom_samples"], ["cluster", "t", "min", "avg", "max"]),
+    ("cluster_cpu", OV.run_cluster_cpu, ["prom_samples"], ["cluster", "t", "min", "avg", "max"]),
+    ("heap_usage", OV.run_heap_usage, ["prom_samples"], ["cluster", "t", "min", "avg", "max", "min_limit"]),
+    ("disk_fullness", OV.run_disk_fullness, ["prom_samples"], ["instance", "df", "fullness", "band"]),
+    ("coordinator_latency", L.run_coordinator_latency, ["prom_samples"], ["level_value", "request_type", "t", "latency_us"]),
+    ("other_latency", L.run_other_latency, ["prom_samples"], ["cluster", "request_type", "t", "p99_us"]),
+    ("share_of_total", SR.run_share_of_total, ["prom_samples"], ["instance", "cpu", "type", "t", "share"]),
+    ("table_latency", L.run_table_latency, ["prom_samples"], ["cluster", "keyspace", "table", "op", "t", "latency_us"]),
+    ("data_size", OV.run_data_size, ["prom_samples"], ["cluster", "t", "live_bytes", "total_bytes"]),
+    ("sstable_counts", OV.run_sstable_counts, ["prom_samples"], ["scope", "cluster", "keyspace", "table", "t", "max"]),
+    ("pending_compactions", OV.run_pending_compactions, ["prom_samples"], ["cluster", "t", "min", "avg", "max"]),
+    ("classify_bands", SR.run_classify_bands, ["prom_samples"], ["instance", "value", "band"]),
 ]
 
 # the per-table metrics appear from sf0.1 on, so these run there as well
-TABLE_METRIC_CASES = [c for c in CASES if c[0] in ("align_to_grid", "aggregate_vector", "sample_idelta")]
+TABLE_METRIC_CASES = [c for c in CASES if c[0] in (
+    "align_to_grid", "aggregate_vector", "sample_idelta", "table_latency", "data_size", "sstable_counts",
+    "pending_compactions", "classify_bands")]
 
 
 @pytest.mark.parametrize("name,run,tables,cols", CASES, ids=[c[0] for c in CASES])
