@@ -15,18 +15,18 @@ WITH s AS (
          arg_min(value, us) AS fv, arg_max(value, us) AS lv, min(us) AS fus, max(us) AS lus,
          sum(CASE WHEN value < pv THEN pv ELSE 0 END) AS resets
   FROM w GROUP BY metric, cluster, dc, rack, instance, labels_text, t HAVING count(*) >= 2
-), r AS (
+), re AS (
   SELECT *, lv - fv + resets AS inc, (lus - fus) / 1e6 AS span, (lus - fus) / 1e6 / (n - 1) AS gap,
          (fus - (tus - 300000000)) / 1e6 AS to_start, (tus - lus) / 1e6 AS to_end
   FROM a
-), x AS (
+), rx AS (
   SELECT *, CASE WHEN inc > 0 AND fv >= 0 AND span * fv / inc < to_start THEN span * fv / inc ELSE to_start END AS ds
-  FROM r
+  FROM re
 ), rt AS (
   SELECT metric, cluster, dc, rack, instance, labels_text, labels, t,
          inc * (span + CASE WHEN ds < gap * 1.1 THEN ds ELSE gap / 2 END
                      + CASE WHEN to_end < gap * 1.1 THEN to_end ELSE gap / 2 END) / span / 300 AS value
-  FROM x
+  FROM rx
 ), m AS (
   SELECT cluster AS level_value, labels['request_type'] AS request_type, labels['le'] AS le, t, sum(value) AS rate
   FROM rt GROUP BY ALL

@@ -53,12 +53,24 @@ CASES = [
     ("sstable_counts", OV.run_sstable_counts, ["prom_samples"], ["scope", "cluster", "keyspace", "table", "t", "max"]),
     ("pending_compactions", OV.run_pending_compactions, ["prom_samples"], ["cluster", "t", "min", "avg", "max"]),
     ("classify_bands", SR.run_classify_bands, ["prom_samples"], ["instance", "value", "band"]),
+    ("vector_op", SR.run_vector_op, ["prom_samples"], ["instance", "labels_text", "t", "value"]),
+    ("vector_op_ignoring", SR.run_vector_op_ignoring, ["prom_samples"], ["instance", "t", "value"]),
+    ("vector_op_group_left", SR.run_vector_op_group_left, ["prom_samples"], ["instance", "cpu", "type", "t", "value"]),
+    ("or_default", SR.run_or_default, ["prom_samples"], ["cluster", "t", "value"]),
+    ("absent_steps", SR.run_absent_steps, ["prom_samples"], ["t", "value"]),
+    ("scalar_op", SR.run_scalar_op, ["prom_samples"], ["instance", "labels_text", "t", "value"]),
+    ("compare_filter", SR.run_compare_filter, ["prom_samples"], ["instance", "labels_text", "t", "kept", "flag"]),
+    ("name_series", SR.run_name_series, ["prom_samples"], ["instance", "labels_text", "name"]),
+    ("drop_idle_series", SR.run_drop_idle_series, ["prom_samples"], ["instance", "labels_text", "points"]),
+    ("rank_series", SR.run_rank_series, ["prom_samples"], ["cluster", "instance", "labels_text", "value", "rank"]),
+    ("topology_rollup", SR.run_topology_rollup, ["prom_samples"], ["level", "value", "sum"]),
+    ("label_values", SR.run_label_values, ["prom_samples"], ["label", "value"]),
 ]
 
 # the per-table metrics appear from sf0.1 on, so these run there as well
 TABLE_METRIC_CASES = [c for c in CASES if c[0] in (
     "align_to_grid", "aggregate_vector", "sample_idelta", "table_latency", "data_size", "sstable_counts",
-    "pending_compactions", "classify_bands")]
+    "pending_compactions", "classify_bands", "rank_series", "topology_rollup")]
 
 
 @pytest.mark.parametrize("name,run,tables,cols", CASES, ids=[c[0] for c in CASES])
