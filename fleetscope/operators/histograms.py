@@ -1,13 +1,16 @@
 """Latency histograms: bucket-array statistics, rebucketing, merging and quantiles.
 
-All per-row work is done with Spark's array functions (``aggregate``,
-``transform``, ``filter``, ``zip_with``), so it stays inside whole-stage code
-generation and needs no shuffle.  Merging is an ordinary partial + final sum.
+Per-row work uses Spark's array functions (``aggregate``, ``transform``,
+``filter``, ``zip_with``) and needs no shuffle.  Rebucketing fine timer
+buckets, which would take thousands of interpreted lambda calls per row, is a
+vectorised pandas UDF.  Merging is an ordinary partial + final sum.
 Quantiles collect at most one entry per bucket bound per group.
 """
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -110,21 +113,47 @@ def bucket_stats(df: DataFrame, counts: str = "counts", name: str = "stats") ->
     return d.withColumn(name, result).drop("_c", "_n", "_body", "_offs", "_run", "_tot", "_nonempty")
 
 
+def rebucketable(offsets: Column, counts: Column) -> Column:
+    """True where ``rebucket`` gives a result: both arrays present, equal lengths."""
+    return offsets.isNotNull() & counts.isNotNull() & (F.size(offsets) == F.size(counts))
+
+
+def _rebucket_udf(limits_ns: tuple[int, ...]):
+    limits = np.array(limits_ns, dtype=np.float64)
+
+    def one(o, c):
+        if o is None or c is None or len(o) != len(c):
+            return None
+        off = np.asarray(o, dtype=np.float64)
+        cnt = np.asarray(c, dtype=np.float64)
+        cnt = np.where(np.isnan(cnt), 0.0, cnt).astype(np.int64)
+        # a null offset matches no finite bound (NaN compares false) but counts in the total
+        inside = off[None, :] <= limits[:, None]
+        finite = (inside * cnt[None, :]).sum(axis=1)
+        return np.append(finite, cnt.sum()).tolist()
+
+    @F.pandas_udf("array<bigint>")
+    def rebucket_arrays(offsets: pd.Series, counts: pd.Series) -> pd.Series:
+        return pd.Series([one(o, c) for o, c in zip(offsets, counts)], dtype=object)
+
+    return rebucket_arrays
+
+
 def rebucket(offsets: Column, counts: Column, bounds_us=LATENCY_BOUNDS_US) -> Column:
     """Fine nanosecond buckets to cumulative microsecond buckets plus infinity.
 
-    Bucket b is the sum of counts whose offset is at most ``1000 * b``; the last
-    entry is the total.  Null when the arrays differ in length.  One lambda
-    runs over the bound array, so the expression size does not grow with the
-    number of bounds.
+    Bucket b is the sum of counts whose offset is at most ``1000 * b`` (null
+    counts count as 0); the last entry is the total.  Null when the arrays
+    differ in length or either is null.
+
+    Timers carry up to 165 fine buckets and there are 26 bounds; Spark's
+    higher-order functions run that interpreted, one lambda call per pair.
+    An Arrow-batched pandas UDF does one numpy comparison per row instead.
+    Filter with ``rebucketable`` rather than on this column being null, so the
+    UDF is not evaluated twice.
     """
-    zero = F.lit(0).cast("long")
-    pairs = F.arrays_zip(offsets.alias("o"), counts.alias("c"))
-    limits = F.array(*[F.lit(1000 * b).cast("long") for b in bounds_us] + [F.lit(None).cast("long")])
-    cum = F.transform(limits, lambda lim: F.aggregate(
-        pairs, zero,
-        lambda a, p: a + F.when(lim.isNull() | (p["o"] <= lim), F.coalesce(p["c"], zero)).otherwise(zero)))
-    return F.when(offsets.isNotNull() & counts.isNotNull() & (F.size(offsets) == F.size(counts)), cum)
+    udf = _rebucket_udf(tuple(1000 * b for b in bounds_us))
+    return F.when(rebucketable(offsets, counts), udf(offsets, counts))
 
 
 def bound_labels(bounds_us=LATENCY_BOUNDS_US) -> list[str]:

@@ -22,9 +22,20 @@ SECONDS_PER_UNIT = {"seconds": 1.0, "minutes": 60.0, "hours": 3600.0, "days": 86
 HIST_FIELDS = ("count", "max", "mean", "min", "stddev", "p50", "p75", "p90", "p95", "p98", "p99", "p999")
 
 
+SNAPSHOT_COLUMNS = ("host", "ts", "tick", "name", "kind", "value", "count", "stats", "rates", "offsets", "counts",
+                    "removed", "shutting_down")
+
+
 def dedupe_snapshots(df: DataFrame) -> DataFrame:
-    """Exactly repeated snapshot rows kept once."""
-    return df.distinct()
+    """Exactly repeated snapshot rows kept once.
+
+    Rows are compared on the snapshot columns only; columns derived from them
+    (such as ``clean_name`` and ``route``) do not change the result.  Input that
+    was deduplicated before keeps its partitioning on those columns, so a
+    second call needs no shuffle.
+    """
+    cols = [c for c in SNAPSHOT_COLUMNS if c in df.columns]
+    return df.dropDuplicates(cols)
 
 
 def _d(c) -> Column:
@@ -96,13 +107,22 @@ def shape_timers(snapshots: DataFrame, rate_unit: str = "seconds", duration_unit
     """
     t = dedupe_snapshots(snapshots.filter(F.col("kind") == "timer"))
     scale = NANOS_PER_UNIT[duration_unit]
-    hist = _value_list(t, "histogram", histogram_values(F.col("count"), F.col("stats"), scale))
-    meter = _value_list(t, "meter", meter_values(F.col("count"), F.col("rates"), SECONDS_PER_UNIT[rate_unit]))
     buckets = H.rebucket(F.col("offsets"), F.col("counts"))
     total = _d(F.col("stats")["mean"]) / F.lit(1000.0) * _d(F.col("count"))
     micros_vals = F.concat(F.array(_d(F.col("count")), total), F.transform(buckets, lambda b: b.cast("double")))
-    micros = _value_list(t.filter(buckets.isNotNull()), "micros", micros_vals)
-    return hist.unionByName(meter).unionByName(micros)
+
+    def entry(type_: str, values: Column) -> Column:
+        return F.struct(F.lit(type_).alias("type"), values.alias("values"))
+
+    # all lists of a row come from one projection: one pass, one shuffle
+    lists = F.array(
+        entry("histogram", histogram_values(F.col("count"), F.col("stats"), scale)),
+        entry("meter", meter_values(F.col("count"), F.col("rates"), SECONDS_PER_UNIT[rate_unit])),
+        F.when(H.rebucketable(F.col("offsets"), F.col("counts")), entry("micros", micros_vals)),
+    )
+    out = t.select("host", "ts", clean_name_of(t).alias("name"),
+                   F.explode(F.filter(lists, lambda e: e.isNotNull())).alias("_l"))
+    return out.select("host", "ts", "name", F.col("_l.type").alias("type"), F.col("_l.values").alias("values"))
 
 
 def convert_units(timers: DataFrame, rate_unit: str = "seconds", duration_unit: str = "microseconds") -> DataFrame:
@@ -168,10 +188,10 @@ def timer_records(snapshots: DataFrame, rate_unit: str = "seconds", duration_uni
     )
     buckets = H.rebucket(F.col("offsets"), F.col("counts"))
     keys = F.array(*[F.lit("bucket_" + str(b)) for b in H.LATENCY_BOUNDS_US] + [F.lit("bucket_inf")])
-    bucket_tags = F.when(buckets.isNotNull(),
-                         F.map_from_arrays(keys, F.transform(buckets, lambda b: b.cast("string"))))
+    t = t.withColumn("_buckets", buckets)
+    bucket_tags = F.map_from_arrays(keys, F.transform(F.col("_buckets"), lambda b: b.cast("string")))
     base = F.create_map(F.lit("host"), F.col("host"))
-    tags = F.when(bucket_tags.isNull(), base).otherwise(F.map_concat(base, bucket_tags))
+    tags = F.when(F.col("_buckets").isNull(), base).otherwise(F.map_concat(base, bucket_tags))
     return _record(t, "TIMER", data, tags)
 
 

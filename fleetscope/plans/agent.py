@@ -74,7 +74,8 @@ def run_bucket_stats(spark: SparkSession, base: str) -> DataFrame:
 def run_rebucket_latency(spark: SparkSession, base: str) -> DataFrame:
     t = S.dedupe_snapshots(snapshots(spark, base).filter(F.col("kind") == "timer").select(
         "host", "ts", "name", "offsets", "counts"))
-    b = t.withColumn("_b", H.rebucket(F.col("offsets"), F.col("counts"))).filter(F.col("_b").isNotNull())
+    b = t.filter(H.rebucketable(F.col("offsets"), F.col("counts"))).withColumn(
+        "_b", H.rebucket(F.col("offsets"), F.col("counts")))
     labels = F.array(*[F.lit(x) for x in H.bound_labels()])
     z = F.arrays_zip(labels.alias("le"), F.col("_b").alias("count"))
     return b.select("host", "ts", "name", F.inline(z)).select("host", "ts", "name", "le", "count")
