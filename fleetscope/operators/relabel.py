@@ -11,8 +11,8 @@ Rules run top to bottom, each on the result of the previous one:
 
 Relabelling depends only on the label set, so :func:`relabel_series` applies
 the rules once per distinct label set and joins the result back: the regex
-work scales with the number of series, not samples.  Each rule is its own
-projection, so the plan grows linearly with the rule count.
+work scales with the number of series, not samples.  Rules fold into a few
+projections whose size grows linearly with the rule count.
 """
 
 from __future__ import annotations
@@ -45,44 +45,69 @@ def _once(m: Column, f) -> Column:
     return F.get(F.transform(F.array(m), f), 0)
 
 
-def apply_rule(df: DataFrame, rule: RelabelRule, labels: str = "labels") -> DataFrame:
+def rule_expr(m: Column, rule: RelabelRule) -> Column:
+    """The label map after ``rule``; null when the rule drops the row.
+
+    A null map stays null through later rules, so a whole rule list is one
+    expression and dropped rows are removed by a single filter at the end.
+    """
     pattern = anchored(rule.regex)
+    none = F.lit(None).cast("map<string,string>")
 
-    def text(m):
+    def text(x):
         if not rule.source_labels:
             return F.lit("")
-        return F.concat_ws(rule.separator, *[F.coalesce(m[s], F.lit("")) for s in rule.source_labels])
+        return F.concat_ws(rule.separator, *[F.coalesce(x[s], F.lit("")) for s in rule.source_labels])
 
-    m0 = F.col(labels)
     if rule.action == "replace":
         if not rule.target_label:
             raise ValueError("replace needs a target label")
         target = rule.target_label
 
-        def rewrite(m):
-            value = F.regexp_replace(text(m), pattern, rule.replacement)
-            without = F.map_filter(m, lambda k, v: k != F.lit(target))
+        def rewrite(x):
+            value = F.regexp_replace(text(x), pattern, rule.replacement)
+            without = F.map_filter(x, lambda k, v: k != F.lit(target))
             updated = F.when(value == "", without).otherwise(
                 F.map_concat(without, F.create_map(F.lit(target), value)))
-            return F.when(text(m).rlike(pattern), updated).otherwise(m)
+            return F.when(x.isNull(), none).when(text(x).rlike(pattern), updated).otherwise(x)
 
-        return df.withColumn(labels, _once(m0, rewrite))
+        return _once(m, rewrite)
     if rule.action == "drop":
-        return df.filter(~F.exists(F.array(m0), lambda m: text(m).rlike(pattern)))
+        return _once(m, lambda x: F.when(text(x).rlike(pattern), none).otherwise(x))
     if rule.action == "keep":
-        return df.filter(F.exists(F.array(m0), lambda m: text(m).rlike(pattern)))
+        return _once(m, lambda x: F.when(x.isNotNull() & text(x).rlike(pattern), x))
     if rule.action == "labeldrop":
-        return df.withColumn(labels, F.map_filter(m0, lambda k, v: ~k.rlike(pattern)))
+        return F.map_filter(m, lambda k, v: ~k.rlike(pattern))
     if rule.action == "labelkeep":
-        return df.withColumn(labels, F.map_filter(m0, lambda k, v: k.rlike(pattern)))
+        return F.map_filter(m, lambda k, v: k.rlike(pattern))
     raise ValueError(f"unknown relabel action {rule.action!r}")
 
 
+def apply_rule(df: DataFrame, rule: RelabelRule, labels: str = "labels") -> DataFrame:
+    """Apply one rule to every row's label map, removing dropped rows."""
+    return relabel(df, [rule], labels)
+
+
+# rules folded into one projection; Spark's analyzer resolves nested lambdas one
+# level per pass, so a projection holds a bounded number of them
+RULES_PER_PROJECTION = 16
+
+
 def relabel(df: DataFrame, rules, labels: str = "labels") -> DataFrame:
-    """Apply ``rules`` in order to every row's label map."""
-    for rule in rules:
-        df = apply_rule(df, rule, labels)
-    return df
+    """Apply ``rules`` in order to every row's label map.
+
+    Consecutive rules fold into one expression (each references the previous
+    map once, so its size is linear in the rule count).  A long list becomes
+    a few projections instead of one per rule, which keeps plan analysis
+    cheap, and dropped rows are removed by one filter at the end.
+    """
+    rules = list(rules)
+    for i in range(0, len(rules), RULES_PER_PROJECTION):
+        m = F.col(labels)
+        for rule in rules[i:i + RULES_PER_PROJECTION]:
+            m = rule_expr(m, rule)
+        df = df.withColumn(labels, m)
+    return df.filter(F.col(labels).isNotNull())
 
 
 def with_name_label(samples: DataFrame, name: str = "metric", labels: str = "labels") -> DataFrame:
@@ -103,6 +128,9 @@ def relabel_series(samples: DataFrame, rules, labels: str = "labels") -> DataFra
     out = relabel(distinct, rules, labels)
     out = out.select("_lk", F.col(labels)["__name__"].alias("_metric"),
                      F.map_filter(labels, lambda k, v: k != "__name__").alias("_labels"))
+    # closing aggregate on the clustered key (no shuffle): later filters on the
+    # result stay above it instead of carrying the rule expressions onto every sample
+    out = out.groupBy("_lk").agg(F.first("_metric").alias("_metric"), F.first("_labels").alias("_labels"))
     joined = s.join(out, "_lk", "inner").drop("_lk", labels, "metric")
     return joined.withColumnRenamed("_metric", "metric").withColumnRenamed("_labels", labels)
 
