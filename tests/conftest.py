@@ -1,3 +1,5 @@
+import datetime
+import decimal
 import math
 import os
 import tempfile
@@ -30,18 +32,25 @@ def sf001(data_root):
 
 
 def duck(base, sql, tables):
+    """Rows of ``sql`` over the stored tables, as dicts; NULL stays None and NaN stays NaN."""
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
     for t in tables:
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{base}/{t}.parquet')")
-    return con.execute(sql).fetch_df()
+    cur = con.execute(sql)
+    names = [d[0] for d in cur.description]
+    return [dict(zip(names, row)) for row in cur.fetchall()]
 
 
 def _norm(v):
     if v is None:
         return None
-    if hasattr(v, "timestamp"):
+    if isinstance(v, datetime.datetime):
+        if v.tzinfo is None:
+            v = v.replace(tzinfo=datetime.timezone.utc)
         return int(round(v.timestamp() * 1000))
+    if isinstance(v, decimal.Decimal):
+        v = float(v)
     if isinstance(v, float):
         if math.isnan(v):
             return "nan"
@@ -56,10 +65,10 @@ def rows_of(records, columns):
     return out
 
 
-def assert_same(spark_df, duck_df, columns, rel=1e-6):
+def assert_same(spark_df, duck_rows, columns, rel=1e-6):
     got = sorted(rows_of([r.asDict() for r in spark_df.select(*columns).collect()], columns),
                  key=repr)
-    want = sorted(rows_of(duck_df[columns].to_dict("records"), columns), key=repr)
+    want = sorted(rows_of(duck_rows, columns), key=repr)
     assert len(got) == len(want), (len(got), len(want))
     for g, w in zip(got, want):
         for a, b in zip(g, w):

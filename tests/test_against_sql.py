@@ -4,6 +4,7 @@ import pytest
 
 from fleetscope.operators import observations as O
 from fleetscope.plans import observations as PO
+from fleetscope.plans import agent as A
 from fleetscope.plans import latency as L
 from fleetscope.plans import overview as OV
 from fleetscope.plans import series_reports as SR
@@ -65,6 +66,11 @@ CASES = [
     ("rank_series", SR.run_rank_series, ["prom_samples"], ["cluster", "instance", "labels_text", "value", "rank"]),
     ("topology_rollup", SR.run_topology_rollup, ["prom_samples"], ["level", "value", "sum"]),
     ("label_values", SR.run_label_values, ["prom_samples"], ["label", "value"]),
+    ("add_topology", A.run_add_topology, ["metric_snapshots", "fleet_nodes"], ["host", "cluster", "dc", "rack", "rows"]),
+    ("thin_archive", A.run_thin_archive, ["metric_snapshots"], ["host", "tick", "name", "ts"]),
+    ("union_sources", A.run_union_sources, ["metric_snapshots", "request_events"], ["name", "kind", "rows"]),
+    ("summarize_observations", PO.run_summarize_observations, ["request_events"],
+     ["host", "name", "window_start", "n", "count", "min", "max", "mean", "p50", "p99", "b35", "binf"]),
 ]
 
 # the per-table metrics appear from sf0.1 on, so these run there as well
