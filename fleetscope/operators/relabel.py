@@ -101,13 +101,18 @@ def relabel(df: DataFrame, rules, labels: str = "labels") -> DataFrame:
     a few projections instead of one per rule, which keeps plan analysis
     cheap, and dropped rows are removed by one filter at the end.
     """
+    return _relabelled_maps(df, rules, labels).filter(F.col(labels).isNotNull())
+
+
+def _relabelled_maps(df: DataFrame, rules, labels: str) -> DataFrame:
+    """Label maps after ``rules``; null where a rule drops the row."""
     rules = list(rules)
     for i in range(0, len(rules), RULES_PER_PROJECTION):
         m = F.col(labels)
         for rule in rules[i:i + RULES_PER_PROJECTION]:
             m = rule_expr(m, rule)
         df = df.withColumn(labels, m)
-    return df.filter(F.col(labels).isNotNull())
+    return df
 
 
 def with_name_label(samples: DataFrame, name: str = "metric", labels: str = "labels") -> DataFrame:
@@ -125,12 +130,19 @@ def relabel_series(samples: DataFrame, rules, labels: str = "labels") -> DataFra
     key = F.array_sort(F.map_entries(F.col(labels)))
     s = samples.withColumn("_lk", key)
     distinct = s.select("_lk").distinct().withColumn(labels, F.map_from_entries("_lk"))
-    out = relabel(distinct, rules, labels)
+    out = _relabelled_maps(distinct, rules, labels)
     out = out.select("_lk", F.col(labels)["__name__"].alias("_metric"),
                      F.map_filter(labels, lambda k, v: k != "__name__").alias("_labels"))
     # closing aggregate on the clustered key (no shuffle): later filters on the
-    # result stay above it instead of carrying the rule expressions onto every sample
-    out = out.groupBy("_lk").agg(F.first("_metric").alias("_metric"), F.first("_labels").alias("_labels"))
+    # result stay above it instead of carrying the rule expressions onto every
+    # sample; the row count keeps the distinct below it (first alone would let
+    # the optimizer drop the distinct and relabel every sample)
+    seen = F.count(F.lit(1)) > 0
+    out = out.groupBy("_lk").agg(F.when(seen, F.first("_metric")).alias("_metric"),
+                                 F.when(seen, F.first("_labels")).alias("_labels"))
+    # dropped label sets are removed here, above the aggregate, so the filter is
+    # not pushed down as a second copy of the rule expressions
+    out = out.filter(F.col("_labels").isNotNull())
     joined = s.join(out, "_lk", "inner").drop("_lk", labels, "metric")
     return joined.withColumnRenamed("_metric", "metric").withColumnRenamed("_labels", labels)
 

@@ -29,6 +29,11 @@ def snapshots(spark: SparkSession, base: str) -> DataFrame:
     return read_table(spark, base, "metric_snapshots")
 
 
+def named_snapshots(spark: SparkSession, base: str) -> DataFrame:
+    """Snapshots with ``clean_name``, cleaned once per distinct raw name."""
+    return R.with_clean_names(snapshots(spark, base))
+
+
 def rules(spark: SparkSession, base: str, version: int = RULE_VERSION, strict: bool = True):
     return R.load_rules(read_table(spark, base, "filter_rule_versions"), version, strict)[0]
 
@@ -86,11 +91,11 @@ def _lists(df: DataFrame) -> DataFrame:
 
 
 def run_shape_counters(spark: SparkSession, base: str) -> DataFrame:
-    return _lists(S.shape_counters(snapshots(spark, base)))
+    return _lists(S.shape_counters(named_snapshots(spark, base)))
 
 
 def run_shape_gauges(spark: SparkSession, base: str) -> DataFrame:
-    return _lists(S.shape_gauges(snapshots(spark, base)))
+    return _lists(S.shape_gauges(named_snapshots(spark, base)))
 
 
 def _with_records(spark, job: str, lists: DataFrame, records: DataFrame) -> DataFrame:
@@ -102,17 +107,17 @@ def _with_records(spark, job: str, lists: DataFrame, records: DataFrame) -> Data
 
 
 def run_shape_meters(spark: SparkSession, base: str) -> DataFrame:
-    snaps = snapshots(spark, base)
+    snaps = named_snapshots(spark, base)
     return _with_records(spark, "shape_meters", S.shape_meters(snaps), S.meter_records(snaps))
 
 
 def run_shape_histograms(spark: SparkSession, base: str) -> DataFrame:
-    snaps = snapshots(spark, base)
+    snaps = named_snapshots(spark, base)
     return _with_records(spark, "shape_histograms", S.shape_histograms(snaps), S.histogram_records(snaps))
 
 
 def run_shape_timers(spark: SparkSession, base: str) -> DataFrame:
-    snaps = snapshots(spark, base)
+    snaps = named_snapshots(spark, base)
     return _with_records(spark, "shape_timers", S.shape_timers(snaps), S.timer_records(snaps))
 
 
@@ -143,7 +148,7 @@ def build_records(snaps: DataFrame, nodes: DataFrame, now: datetime) -> DataFram
 
 
 def run_build_records(spark: SparkSession, base: str) -> DataFrame:
-    recs = build_records(snapshots(spark, base), read_table(spark, base, "fleet_nodes"), FIXED_NOW)
+    recs = build_records(named_snapshots(spark, base), read_table(spark, base, "fleet_nodes"), FIXED_NOW)
     return recs.select("host", "name", "ts", "record_type", F.col("dc").alias("datacenter"), "rack")
 
 
@@ -209,7 +214,7 @@ def run_custom_metrics(spark: SparkSession, base: str) -> DataFrame:
                        [F.col("ts"), F.col("event_id")], F.lit(1).cast("long"), "count")
     user = custom_metrics(ev, "counter", F.col("host"), F.col("ts"), F.col("name"), count=F.col("count"))
     snaps = snapshots(spark, base).unionByName(user, allowMissingColumns=True)
-    shaped = S.shape_counters(snaps)
+    shaped = S.shape_counters(R.with_clean_names(snaps))
     return shaped.select("host", "name", "ts", F.col("values")[0].cast("long").alias("count"))
 
 
