@@ -5,6 +5,8 @@ import pytest
 from fleetscope.operators import observations as O
 from fleetscope.plans import observations as PO
 from fleetscope.plans import agent as A
+from fleetscope.plans import condensed as C
+from fleetscope.plans import host as HO
 from fleetscope.plans import latency as L
 from fleetscope.plans import overview as OV
 from fleetscope.plans import series_reports as SR
@@ -71,6 +73,12 @@ CASES = [
     ("union_sources", A.run_union_sources, ["metric_snapshots", "request_events"], ["name", "kind", "rows"]),
     ("summarize_observations", PO.run_summarize_observations, ["request_events"],
      ["host", "name", "window_start", "n", "count", "min", "max", "mean", "p50", "p99", "b35", "binf"]),
+    ("cpu_modes", HO.run_cpu_modes, ["prom_samples"], ["instance", "mode", "t", "share"]),
+    ("network_rates", HO.run_network_rates, ["prom_samples"], ["instance", "interface", "measure", "t", "value"]),
+    ("disk_rates", HO.run_disk_rates, ["prom_samples"], ["instance", "disk", "measure", "t", "value"]),
+    ("disk_pressure", HO.run_disk_pressure, ["prom_samples"], ["instance", "disk", "t", "queue"]),
+    ("requests_served", C.run_requests_served, ["prom_samples"], ["level_value", "measure", "request_type", "t", "value"]),
+    ("nodes_up_down", C.run_nodes_up_down, ["prom_samples"], ["t", "up", "down"]),
 ]
 
 # the per-table metrics appear from sf0.1 on, so these run there as well
