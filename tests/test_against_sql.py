@@ -79,12 +79,15 @@ CASES = [
     ("disk_pressure", HO.run_disk_pressure, ["prom_samples"], ["instance", "disk", "t", "queue"]),
     ("requests_served", C.run_requests_served, ["prom_samples"], ["level_value", "measure", "request_type", "t", "value"]),
     ("nodes_up_down", C.run_nodes_up_down, ["prom_samples"], ["t", "up", "down"]),
+    ("host_database", HO.run_host_database, ["prom_samples"], ["instance", "measure", "t", "value", "band"]),
+    ("host_utilization", HO.run_host_utilization, ["prom_samples"],
+     ["instance", "t", "cpu_busy", "mem_used", "root_used", "load1"]),
 ]
 
 # the per-table metrics appear from sf0.1 on, so these run there as well
 TABLE_METRIC_CASES = [c for c in CASES if c[0] in (
     "align_to_grid", "aggregate_vector", "sample_idelta", "table_latency", "data_size", "sstable_counts",
-    "pending_compactions", "classify_bands", "rank_series", "topology_rollup")]
+    "pending_compactions", "classify_bands", "rank_series", "topology_rollup", "host_database")]
 
 
 @pytest.mark.parametrize("name,run,tables,cols", CASES, ids=[c[0] for c in CASES])
