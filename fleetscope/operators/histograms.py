@@ -178,8 +178,10 @@ def histogram_quantile(buckets: DataFrame, qs, by, le: str = "le", value: str =
     One row per group and q.  A group holds one entry per bucket bound.
     """
     by = list(by)
-    g = buckets.withColumn("_b", bound_number(F.col(le))).filter(F.col("_b").isNotNull())
-    entry = F.struct(F.col("_b").alias("b"), F.col(value).cast("double").alias("v"))
+    g = buckets.withColumn("_b", bound_number(F.col(le)))
+    # rows without a numeric bound are not buckets, but their group still gets
+    # a (NaN) result; collect_list leaves the nulls out
+    entry = F.when(F.col("_b").isNotNull(), F.struct(F.col("_b").alias("b"), F.col(value).cast("double").alias("v")))
     g = g.groupBy(*by).agg(F.array_sort(F.collect_list(entry)).alias("_bk"))
     g = g.select(
         *by,

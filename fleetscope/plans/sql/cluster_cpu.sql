@@ -37,7 +37,7 @@ WITH s AS (
                      + CASE WHEN to_end < gap * 1.1 THEN to_end ELSE gap / 2 END) / span / 60 AS value
   FROM x
 ), per AS (
-  SELECT cluster, instance, t, sum(value) FILTER (WHERE labels['type'] = 'idle') AS idle, sum(value) AS total
+  SELECT cluster, instance, t, sum(value) FILTER (WHERE coalesce(labels['type'], '') = 'idle') AS idle, sum(value) AS total
   FROM sr GROUP BY cluster, instance, t
 )
 SELECT cluster, t, coalesce(min(1 - idle / total) FILTER (WHERE NOT isnan(1 - idle / total)), 'nan'::DOUBLE) AS min, coalesce(avg(1 - idle / total) FILTER (WHERE NOT isnan(1 - idle / total)), 'nan'::DOUBLE) AS avg, coalesce(max(1 - idle / total) FILTER (WHERE NOT isnan(1 - idle / total)), 'nan'::DOUBLE) AS max

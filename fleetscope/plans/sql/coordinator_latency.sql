@@ -28,20 +28,23 @@ WITH s AS (
                      + CASE WHEN to_end < gap * 1.1 THEN to_end ELSE gap / 2 END) / span / 300 AS value
   FROM rx
 ), m AS (
-  SELECT cluster AS level_value, labels['request_type'] AS request_type, labels['le'] AS le, t, sum(value) AS rate
+  SELECT cluster AS level_value, coalesce(labels['request_type'], '') AS request_type, coalesce(labels['le'], '') AS le, t, sum(value) AS rate
   FROM rt GROUP BY ALL
 ), b AS (
   SELECT *, CASE WHEN le = '+Inf' THEN 'inf'::DOUBLE ELSE try_cast(le AS DOUBLE) END AS bound FROM m
 ), c AS (
   SELECT *, max(rate) OVER (PARTITION BY level_value, request_type, t ORDER BY bound ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS cnt
-  FROM b
+  FROM b WHERE bound IS NOT NULL
 ), c2 AS (
   SELECT *, lag(bound) OVER (PARTITION BY level_value, request_type, t ORDER BY bound) AS lo, lag(cnt) OVER (PARTITION BY level_value, request_type, t ORDER BY bound) AS clo
   FROM c
-), gs AS (
+), gv AS (
   SELECT level_value, request_type, t, count(*) AS nb, bool_or(isinf(bound)) AS has_inf, max(cnt) AS total,
          max(bound) FILTER (WHERE NOT isinf(bound)) AS top
   FROM c GROUP BY ALL
+), gs AS (
+  SELECT gk.*, coalesce(gv.nb, 0) AS nb, coalesce(gv.has_inf, false) AS has_inf, gv.total, gv.top
+  FROM (SELECT DISTINCT level_value, request_type, t FROM b) AS gk LEFT JOIN gv USING (level_value, request_type, t)
 ), qs AS (
   SELECT unnest([0.95]) AS q
 ), hit AS (

@@ -17,7 +17,7 @@ WITH s AS (
 ), ir AS (
   SELECT metric, cluster, dc, rack, instance, labels_text, labels, t, CASE WHEN lv < pv THEN lv ELSE lv - pv END / ((lus - pus) / 1e6) AS value FROM p
 ), m AS (
-  SELECT instance, CASE WHEN labels['type'] IN ('system', 'user', 'wait', 'softirq', 'idle') THEN labels['type']
+  SELECT instance, CASE WHEN coalesce(labels['type'], '') IN ('system', 'user', 'wait', 'softirq', 'idle') THEN coalesce(labels['type'], '')
                         ELSE 'other' END AS mode, t, sum(value) AS v
   FROM ir GROUP BY ALL
 ), x AS (

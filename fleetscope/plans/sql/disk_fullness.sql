@@ -10,8 +10,8 @@ WITH s AS (
   FROM s JOIN g ON s.ts > g.t - INTERVAL 300 SECOND AND s.ts <= g.t
   GROUP BY metric, cluster, dc, rack, instance, labels_text, g.t
 ), p AS (
-  SELECT instance, labels['df'] AS df, sum(value) FILTER (WHERE labels['type'] = 'used') AS used,
-         sum(value) FILTER (WHERE labels['type'] = 'reserved') AS reserved, sum(value) FILTER (WHERE labels['type'] = 'free') AS free
+  SELECT instance, coalesce(labels['df'], '') AS df, sum(value) FILTER (WHERE coalesce(labels['type'], '') = 'used') AS used,
+         sum(value) FILTER (WHERE coalesce(labels['type'], '') = 'reserved') AS reserved, sum(value) FILTER (WHERE coalesce(labels['type'], '') = 'free') AS free
   FROM a GROUP BY ALL
 ), f AS (
   SELECT instance, df, 1 - free / (used + reserved + free) AS fullness FROM p

@@ -1,7 +1,7 @@
 -- Per instance and step: summed SSTables, pending compactions, clients (with bands) and heap used.
 WITH s AS (
   SELECT metric, cluster, dc, rack, instance, labels, array_to_string(list_transform(list_sort(map_entries(labels)), lambda e: e.key || '=' || e.value), ',') AS labels_text, ts, min(value) AS value
-  FROM prom_samples WHERE metric IN ('db_table_live_ss_table_count', 'db_table_pending_compactions', 'db_client_connected_native_clients') OR (metric = 'db_jvm_memory_used' AND labels['memory_type'] = 'heap')
+  FROM prom_samples WHERE metric IN ('db_table_live_ss_table_count', 'db_table_pending_compactions', 'db_client_connected_native_clients') OR (metric = 'db_jvm_memory_used' AND coalesce(labels['memory_type'], '') = 'heap')
   GROUP BY ALL
 ), g AS (
   SELECT unnest(generate_series(TIMESTAMPTZ '2026-02-02 10:05:00+00', TIMESTAMPTZ '2026-02-02 12:00:00+00',

@@ -17,8 +17,8 @@ WITH s AS (
 ), ir AS (
   SELECT metric, cluster, dc, rack, instance, labels_text, labels, t, CASE WHEN lv < pv THEN lv ELSE lv - pv END / ((lus - pus) / 1e6) AS value FROM p
 ), cpu AS (
-  SELECT instance, t, 100 * (1 - CASE WHEN sum(value) <> 0 THEN sum(value) FILTER (WHERE labels['type'] = 'idle') / sum(value) WHEN isnan(sum(value) FILTER (WHERE labels['type'] = 'idle')) OR sum(value) FILTER (WHERE labels['type'] = 'idle') = 0 THEN 'nan'::DOUBLE
-            WHEN sum(value) FILTER (WHERE labels['type'] = 'idle') > 0 THEN 'inf'::DOUBLE ELSE '-inf'::DOUBLE END) AS v
+  SELECT instance, t, 100 * (1 - CASE WHEN sum(value) <> 0 THEN sum(value) FILTER (WHERE coalesce(labels['type'], '') = 'idle') / sum(value) WHEN isnan(sum(value) FILTER (WHERE coalesce(labels['type'], '') = 'idle')) OR sum(value) FILTER (WHERE coalesce(labels['type'], '') = 'idle') = 0 THEN 'nan'::DOUBLE
+            WHEN sum(value) FILTER (WHERE coalesce(labels['type'], '') = 'idle') > 0 THEN 'inf'::DOUBLE ELSE '-inf'::DOUBLE END) AS v
   FROM ir GROUP BY instance, t
 ), s2 AS (
   SELECT metric, cluster, dc, rack, instance, labels, array_to_string(list_transform(list_sort(map_entries(labels)), lambda e: e.key || '=' || e.value), ',') AS labels_text, ts, min(value) AS value
@@ -29,22 +29,22 @@ WITH s AS (
   FROM s2 AS s JOIN g ON s.ts > g.t - INTERVAL 300 SECOND AND s.ts <= g.t
   GROUP BY metric, cluster, dc, rack, instance, labels_text, g.t
 ), mem AS (
-  SELECT instance, t, sum(value) AS total, sum(value) FILTER (WHERE labels['memory'] = 'free') AS free,
-         sum(value) FILTER (WHERE labels['memory'] = 'cached') AS cached,
-         sum(value) FILTER (WHERE labels['memory'] = 'buffered') AS buffered
+  SELECT instance, t, sum(value) AS total, sum(value) FILTER (WHERE coalesce(labels['memory'], '') = 'free') AS free,
+         sum(value) FILTER (WHERE coalesce(labels['memory'], '') = 'cached') AS cached,
+         sum(value) FILTER (WHERE coalesce(labels['memory'], '') = 'buffered') AS buffered
   FROM al WHERE metric = 'collectd_memory' GROUP BY instance, t
 ), memp AS (
   SELECT instance, t, 100 * CASE WHEN total <> 0 THEN (total - free - cached - buffered) / total WHEN isnan((total - free - cached - buffered)) OR (total - free - cached - buffered) = 0 THEN 'nan'::DOUBLE
             WHEN (total - free - cached - buffered) > 0 THEN 'inf'::DOUBLE ELSE '-inf'::DOUBLE END AS v FROM mem
 ), df AS (
-  SELECT instance, t, sum(value) FILTER (WHERE labels['type'] = 'used') AS used,
-         sum(value) FILTER (WHERE labels['type'] = 'free') AS free, sum(value) FILTER (WHERE labels['type'] = 'reserved') AS reserved
-  FROM al WHERE metric = 'collectd_df_df_complex' AND labels['df'] = 'root' GROUP BY instance, t
+  SELECT instance, t, sum(value) FILTER (WHERE coalesce(labels['type'], '') = 'used') AS used,
+         sum(value) FILTER (WHERE coalesce(labels['type'], '') = 'free') AS free, sum(value) FILTER (WHERE coalesce(labels['type'], '') = 'reserved') AS reserved
+  FROM al WHERE metric = 'collectd_df_df_complex' AND coalesce(labels['df'], '') = 'root' GROUP BY instance, t
 ), dfp AS (
   SELECT instance, t, 100 * CASE WHEN (used + free + reserved) <> 0 THEN used / (used + free + reserved) WHEN isnan(used) OR used = 0 THEN 'nan'::DOUBLE
             WHEN used > 0 THEN 'inf'::DOUBLE ELSE '-inf'::DOUBLE END AS v FROM df
 ), cores AS (
-  SELECT instance, t, count(DISTINCT labels['cpu']) AS n FROM al WHERE metric = 'collectd_cpu_total' GROUP BY instance, t
+  SELECT instance, t, count(DISTINCT coalesce(labels['cpu'], '')) AS n FROM al WHERE metric = 'collectd_cpu_total' GROUP BY instance, t
 ), load AS (
   SELECT instance, t, sum(value) AS v FROM al WHERE metric = 'collectd_load_shortterm' GROUP BY instance, t
 ), loadp AS (

@@ -1,7 +1,7 @@
 -- Distinct non-empty keyspace and table labels of SSTable counts, and cluster, dc, rack and instance of all samples.
-SELECT DISTINCT 'keyspace' AS label, labels['keyspace'] AS value FROM prom_samples
+SELECT DISTINCT 'keyspace' AS label, coalesce(labels['keyspace'], '') AS value FROM prom_samples
 WHERE metric = 'db_table_live_ss_table_count' AND coalesce(labels['keyspace'], '') <> ''
-UNION SELECT DISTINCT 'table', labels['table'] FROM prom_samples
+UNION SELECT DISTINCT 'table', coalesce(labels['table'], '') FROM prom_samples
 WHERE metric = 'db_table_live_ss_table_count' AND coalesce(labels['table'], '') <> ''
 UNION SELECT DISTINCT 'cluster', cluster FROM prom_samples WHERE coalesce(cluster, '') <> ''
 UNION SELECT DISTINCT 'dc', dc FROM prom_samples WHERE coalesce(dc, '') <> ''

@@ -11,7 +11,7 @@ WITH s AS (
 ), chg AS (
   WITH s AS (
   SELECT metric, cluster, dc, rack, instance, labels, array_to_string(list_transform(list_sort(map_entries(labels)), lambda e: e.key || '=' || e.value), ',') AS labels_text, ts, min(value) AS value
-  FROM prom_samples WHERE metric = 'db_thread_pools_completed_tasks_total' AND labels['pool_name'] IN ('gossip_stage', 'native_transport_requests')
+  FROM prom_samples WHERE metric = 'db_thread_pools_completed_tasks_total' AND coalesce(labels['pool_name'], '') IN ('gossip_stage', 'native_transport_requests')
   GROUP BY ALL
 ), g AS (
   SELECT unnest(generate_series(TIMESTAMPTZ '2026-02-02 10:05:00+00', TIMESTAMPTZ '2026-02-02 12:00:00+00',
@@ -31,7 +31,7 @@ WITH s AS (
          count(*) FILTER (WHERE pv IS NOT NULL AND value IS DISTINCT FROM pv) AS value
   FROM w GROUP BY metric, cluster, dc, rack, instance, labels_text, t
 )
-  SELECT cluster, dc, instance, t, labels['pool_name'] AS pool, max(value) AS v FROM sc GROUP BY ALL
+  SELECT cluster, dc, instance, t, coalesce(labels['pool_name'], '') AS pool, max(value) AS v FROM sc GROUP BY ALL
 )
 SELECT rep.cluster, rep.dc, rep.t, count(DISTINCT rep.instance) AS reporting,
        count(DISTINCT rep.instance) FILTER (WHERE nat.v > 0) AS native,

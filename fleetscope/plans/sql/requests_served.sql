@@ -21,7 +21,7 @@ WITH s AS (
   FROM s JOIN g ON s.ts > g.t - INTERVAL 300 SECOND AND s.ts <= g.t
   GROUP BY metric, cluster, dc, rack, instance, labels_text, g.t
 )
-SELECT cluster AS level_value, 'requests' AS measure, labels['request_type'] AS request_type, t, sum(value) AS value
+SELECT cluster AS level_value, 'requests' AS measure, coalesce(labels['request_type'], '') AS request_type, t, sum(value) AS value
 FROM ir WHERE metric = 'db_client_request_latency_total' GROUP BY ALL
 UNION ALL
 SELECT cluster AS level_value, 'clients' AS measure, NULL AS request_type, t, sum(value) AS value

@@ -11,7 +11,7 @@ WITH s AS (
   FROM s JOIN g ON s.ts > g.t - INTERVAL 300 SECOND AND s.ts <= g.t
   GROUP BY metric, cluster, dc, rack, instance, labels_text, g.t
 )
-SELECT 'table' AS scope, cluster, labels['keyspace'] AS keyspace, labels['table'] AS "table", t,
+SELECT 'table' AS scope, cluster, coalesce(labels['keyspace'], '') AS keyspace, coalesce(labels['table'], '') AS "table", t,
        coalesce(max(value) FILTER (WHERE NOT isnan(value)), 'nan'::DOUBLE) AS max
 FROM a GROUP BY ALL
 UNION ALL

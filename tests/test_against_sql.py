@@ -105,6 +105,18 @@ def test_table_metrics_match_reference_sql(spark, data_root, name, run, tables,
     assert_same(got, duck(base, load(name), tables), cols)
 
 
+# series without some labels (missing request_type, le or cpu) live only in the odd tables
+ODD_CASES = [c for c in CASES if c[0] in (
+    "merge_histograms", "histogram_quantile", "request_latency_percentiles", "coordinator_latency", "other_latency",
+    "count_distinct_label", "request_throughput", "request_errors", "dropped_messages", "host_utilization")]
+
+
+@pytest.mark.parametrize("name,run,tables,cols", ODD_CASES, ids=[c[0] for c in ODD_CASES])
+def test_missing_labels_match_reference_sql(spark, data_root, name, run, tables, cols):
+    base = f"{data_root}/odd"
+    assert_same(run(spark, base), duck(base, load(name), tables), cols)
+
+
 def test_odd_tables_run(spark, data_root):
     odd = f"{data_root}/odd"
     assert SR.run_counter_rate(spark, odd).count() >= 0
