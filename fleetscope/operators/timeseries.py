@@ -29,7 +29,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fleetscope.functions import ieee
-from fleetscope.functions.series import SERIES, anchored, label, labels_text, with_label_key
+from fleetscope.functions.series import SERIES, TOPOLOGY, anchored, label, labels_text, with_label_key
 
 MICROS = 1_000_000
 
@@ -98,9 +98,14 @@ def select_series(samples: DataFrame, metric: str | list | None = None, matchers
     if metric is not None:
         names = [metric] if isinstance(metric, str) else list(metric)
         df = df.filter(F.col("metric") == names[0]) if len(names) == 1 else df.filter(F.col("metric").isin(names))
-    df = prepare(df)
+    # on raw samples the matchers read the label map directly, so rows are
+    # filtered before their sorted label key is built (a plain map lookup)
+    raw = "lkey" not in df.columns and "labels" in df.columns
     for name, op, value in matchers:
-        col = label(name)
+        if raw and name not in ("__name__", "metric") and name not in TOPOLOGY:
+            col = F.coalesce(F.try_element_at(F.col("labels"), F.lit(name)), F.lit(""))
+        else:
+            col = label(name)
         if op == "=":
             cond = col == F.lit(value)
         elif op == "!=":
@@ -112,7 +117,7 @@ def select_series(samples: DataFrame, metric: str | list | None = None, matchers
         else:
             raise ValueError(f"unknown matcher operator {op!r}")
         df = df.filter(cond)
-    return df
+    return prepare(df)
 
 
 def by_series(df: DataFrame) -> DataFrame:
