@@ -82,6 +82,7 @@ CASES = [
     ("host_database", HO.run_host_database, ["prom_samples"], ["instance", "measure", "t", "value", "band"]),
     ("host_utilization", HO.run_host_utilization, ["prom_samples"],
      ["instance", "t", "cpu_busy", "mem_used", "root_used", "load1"]),
+    ("retain_by_age", SR.run_retain_by_age, ["prom_samples"], ["metric", "kept", "dropped"]),
 ]
 
 # the per-table metrics appear from sf0.1 on, so these run there as well
