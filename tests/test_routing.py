@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from fleetscope.operators import routing as R
 
-NS = "org.apache.cassandra.metrics"
+NS = "org.example.db.metrics"
 
 NAMES = [
     (f"{NS}.Table.LiveSSTableCount", f"{NS}.table.live_ss_table_count"),
@@ -83,3 +83,11 @@ def test_thinning_factor():
     from fleetscope.operators.shaping import thinning_factor
 
     assert [thinning_factor(a, b) for a, b in [(30, 300), (10, 20), (45, 600), (30, 10)]] == [10, 2, 6, 1]
+
+
+def test_clean_names_joined_per_distinct_name_equal_per_row(spark):
+    rows = [("a.B/c d",), ("a.B/c d",), ("jvm.fd-usage",), (None,), ("x , y",)]
+    df = spark.createDataFrame(rows, "name string").withColumn("i", F.monotonically_increasing_id())
+    joined = {r["i"]: r["clean_name"] for r in R.with_clean_names(df).collect()}
+    per_row = {r["i"]: r["c"] for r in df.select("i", R.normalize_name(F.col("name")).alias("c")).collect()}
+    assert joined == per_row and len(joined) == 5
