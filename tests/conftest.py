@@ -2,7 +2,6 @@ import datetime
 import decimal
 import math
 import os
-import tempfile
 
 import duckdb
 import pytest
@@ -14,10 +13,6 @@ from fleetscope.session import build_session
 def spark():
     s = build_session("local[4]", shuffle_partitions=8)
     s.sparkContext.setLogLevel("ERROR")
-    if not s.conf.get("spark.checkpoint.dir", None):
-        folder = tempfile.mkdtemp(prefix="fleetscope-test-")
-        s.conf.set("spark.checkpoint.dir", folder)
-        s.sparkContext.setCheckpointDir(folder)
     yield s
 
 
