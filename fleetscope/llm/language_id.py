@@ -17,7 +17,6 @@ further columns are ignored.
 from __future__ import annotations
 
 import sys
-from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -31,25 +30,28 @@ DIMENSIONS = 1024
 UNKNOWN = "und"
 _CHUNK_CHARS = 1 << 20
 _CHUNK_TEXTS = 256
+_CHUNK_VECTORS = 4096
 _SPACE = 32
 
 
-@lru_cache(maxsize=1)
-def _letters() -> np.ndarray:
-    """Lower-case letter of every code point; other characters become a space."""
-    folded = (ch.lower() if (ch := chr(i)).isalpha() else " " for i in range(0x110000))
-    return np.fromiter((ord(ch[0]) for ch in folded), np.int32, 0x110000)
-
-
-@lru_cache(maxsize=1 << 16)
 def _letter_vector(letter: int) -> np.ndarray:
     return (2 * np.random.default_rng(letter).integers(0, 2, DIMENSIONS) - 1).astype(np.int8)
 
 
+def _fold(codes: np.ndarray) -> np.ndarray:
+    """Lower-case letters of a text's code points; other characters become a space."""
+    used = np.zeros(0x110000, bool)
+    used[codes] = True
+    table = np.zeros(0x110000, np.int32)
+    for code in np.flatnonzero(used).tolist():
+        table[code] = ord(chr(code).lower()[0]) if chr(code).isalpha() else _SPACE
+    return table[codes]
+
+
 def _triples(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Letter triples of some texts: their vectors, and for each occurrence its text and its vector's row."""
     codes = np.frombuffer(" ".join(["", *texts, ""]).encode("utf-32-le", "surrogatepass"), "<u4")
-    letters = _letters()[codes]
+    letters = _fold(codes)
     owner = np.repeat(np.arange(len(texts)), [len(t) + 1 for t in texts])
     owner = np.append(owner, len(texts) - 1)
     keep = np.append(True, (letters[1:] != _SPACE) | (letters[:-1] != _SPACE) | (owner[1:] != owner[:-1]))
@@ -71,7 +73,7 @@ def _triples(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     vectors = np.array([_letter_vector(int(x)) for x in alphabet])
     first, second = np.roll(vectors, 2, axis=1), np.roll(vectors, 1, axis=1)
     bound = first[distinct // (size * size)] * second[distinct // size % size] * vectors[distinct % size]
-    return bound.astype(np.float32), owner[:-2][inner], rows
+    return bound, owner[:-2][inner], rows
 
 
 def bundle(texts: list[str], group: np.ndarray, groups: int) -> np.ndarray:
@@ -83,7 +85,10 @@ def bundle(texts: list[str], group: np.ndarray, groups: int) -> np.ndarray:
             continue
         names, own = np.unique(own, return_inverse=True)
         counts = np.bincount(own[owner] * len(vectors) + rows, minlength=len(names) * len(vectors))
-        total[names] += counts.reshape(len(names), -1).astype(np.float32) @ vectors
+        counts = counts.reshape(len(names), -1).astype(np.float32)
+        for start in range(0, len(vectors), _CHUNK_VECTORS):
+            block = slice(start, start + _CHUNK_VECTORS)
+            total[names] += counts[:, block] @ vectors[block].astype(np.float32)
     return total
 
 
@@ -131,7 +136,11 @@ def identify_languages(docs: DataFrame, prototypes: dict[str, np.ndarray], text_
 
     @F.pandas_udf("lang string, score double")
     def predict(texts: pd.Series) -> pd.DataFrame:
-        profiles = bundle(texts.fillna("").tolist(), np.arange(len(texts)), len(texts))
+        parts = [best_match(texts.iloc[i:i + _CHUNK_TEXTS].fillna("").tolist()) for i in range(0, len(texts), _CHUNK_TEXTS)]
+        return pd.concat(parts, ignore_index=True) if parts else best_match([])
+
+    def best_match(texts: list[str]) -> pd.DataFrame:
+        profiles = bundle(texts, np.arange(len(texts)), len(texts))
         length = np.linalg.norm(profiles, axis=1)
         if not names:
             return pd.DataFrame({"lang": [UNKNOWN] * len(texts), "score": 0.0})

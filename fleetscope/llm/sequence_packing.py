@@ -21,7 +21,6 @@ import string
 import sys
 from array import array
 from bisect import bisect_left, insort
-from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -73,7 +72,7 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, max_tokens: int, end_id:
 
     def cut(batches):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core
-        words = _word_encoder(definition)
+        words = WordEncoder(definition)
         for batch in batches:
             rows = []
             for i, text in zip(batch["id"], batch["text"]):
@@ -131,11 +130,6 @@ def _stem_and_tail(word: str) -> tuple[str, str]:
     return stem.lower() if stem.isascii() else stem, word[len(stem):]
 
 
-@lru_cache(maxsize=1)
-def _word_encoder(definition: str) -> WordEncoder:
-    return WordEncoder(definition)
-
-
 def pack(items: DataFrame, capacity: int) -> DataFrame:
     """Pack rows (item, length), ``item`` unique, into few sequences: (item, sequence_id, offset)."""
     spark = items.sparkSession
@@ -158,7 +152,7 @@ def _evolve(items: DataFrame, capacity: int, level: int) -> DataFrame:
     """Pack every region on its islands and keep the best: region, item, length, sequence_id, offset, filled."""
     rows = "region long, island int, origin int, item long, length long, bin int"
 
-    def epoch(key, group: pd.DataFrame) -> pd.DataFrame:
+    def epoch(key: tuple, group: pd.DataFrame) -> pd.DataFrame:
         group = group.sort_values(["origin", "item"], ignore_index=True)
         packings = group["bin"].to_numpy().reshape(group["origin"].nunique(), -1)
         first = group.iloc[:packings.shape[1]].copy()
@@ -166,7 +160,7 @@ def _evolve(items: DataFrame, capacity: int, level: int) -> DataFrame:
         first["bin"] = evolve(first["length"].to_numpy(), [p for p in packings if p[0] >= 0], capacity, seed)
         return first.assign(origin=first["island"])
 
-    def best(key, group: pd.DataFrame) -> pd.DataFrame:
+    def best(key: tuple, group: pd.DataFrame) -> pd.DataFrame:
         group = group.sort_values(["island", "item"], ignore_index=True)
         packings = group["bin"].to_numpy().reshape(group["island"].nunique(), -1)
         first = group.iloc[:packings.shape[1]]
