@@ -153,7 +153,8 @@ def extract_main_text(pages: DataFrame, model: MainTextModel, html_col: str = "h
             found += model.extract(pages.iloc[start:start + 200].fillna("").tolist())
         return pd.Series(found, dtype=object)
 
-    return pages.withColumn("main_text", extract(F.col(html_col)))
+    # Otherwise Spark would extract once more for every further use of the text.
+    return pages.withColumn("main_text", extract.asNondeterministic()(F.col(html_col)))
 
 
 def run_main_text(spark: SparkSession, base: str) -> DataFrame:

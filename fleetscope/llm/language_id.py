@@ -28,9 +28,9 @@ from fleetscope.sources.tables import read_table
 
 DIMENSIONS = 1024
 UNKNOWN = "und"
-_CHUNK_CHARS = 1 << 20
-_CHUNK_TEXTS = 256
-_CHUNK_VECTORS = 4096
+_CHUNK_CHARS = 1 << 19
+_CHUNK_TEXTS = 128
+_CHUNK_VECTORS = 2048
 _SPACE = 32
 
 
@@ -149,7 +149,8 @@ def identify_languages(docs: DataFrame, prototypes: dict[str, np.ndarray], text_
         lang = np.where(length > 0, np.array(names, object)[best], UNKNOWN)
         return pd.DataFrame({"lang": lang, "score": np.where(length > 0, cosine.max(axis=1).clip(0, 1), 0.0)})
 
-    return docs.withColumn("language", predict(F.col(text_col)))
+    # Otherwise a filter on the result would make Spark predict twice.
+    return docs.withColumn("language", predict.asNondeterministic()(F.col(text_col)))
 
 
 def learned_rows(id_col: str = "doc_id") -> Column:

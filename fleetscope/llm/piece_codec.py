@@ -30,8 +30,8 @@ from fleetscope.sources.tables import read_table
 SPACE = "▁"
 _WORDS = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
 _BREAK = re.compile(f"[^{SPACE}]{SPACE}")
-_PART_CHARS = 1 << 20
-_CACHED_CHARS = 1 << 23
+_PART_CHARS = 1 << 19
+_CACHED_CHARS = 1 << 22
 
 
 class PieceCodec:

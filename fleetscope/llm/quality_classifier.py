@@ -131,7 +131,8 @@ def score_quality(docs: DataFrame, model: QualityModel, text_col: str = "text")
     def score(texts: pd.Series) -> pd.Series:
         return texts.fillna("").map(model.score).astype(float)
 
-    return docs.withColumn("quality_score", score(F.col(text_col)))
+    # Otherwise a filter on the score would make Spark compute it twice.
+    return docs.withColumn("quality_score", score.asNondeterministic()(F.col(text_col)))
 
 
 def learned_rows(id_col: str = "doc_id") -> Column:

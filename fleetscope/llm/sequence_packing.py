@@ -37,7 +37,7 @@ EPOCHS = 2
 POPULATION = 4
 GENERATIONS = 12
 SETTLED = 0.999
-_CACHED_CHARS = 1 << 22
+_CACHED_CHARS = 3 << 20
 _PART_CHARS = 1 << 22
 
 
