@@ -17,6 +17,7 @@ an empty table gives an empty result; further columns are ignored.
 from __future__ import annotations
 
 import os
+import re
 import string
 import sys
 from array import array
@@ -26,7 +27,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, normalizers, pre_tokenizers
 
 from fleetscope.session import run_folder, ship_by_value
 from fleetscope.sources.tables import read_table
@@ -39,6 +40,7 @@ GENERATIONS = 12
 SETTLED = 0.999
 _CACHED_CHARS = 3 << 20
 _PART_CHARS = 1 << 22
+_LATIN = re.compile("[a-zß-öø-ɏ]+")
 
 
 def pack_documents(docs: DataFrame, tokenizer_file: str, max_tokens: int = 4096, end_id: int = 1,
@@ -95,6 +97,10 @@ class WordEncoder:
     def __init__(self, definition: str):
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.encode_special_tokens = True
+        # Lower-case Latin words need neither normalising nor splitting.
+        self.plain = Tokenizer.from_str(definition)
+        self.plain.normalizer = normalizers.Sequence([])
+        self.plain.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
         self.known: dict[str, bytes] = {}
         self.stems: dict[str, bytes] = {}
         self.chars = 0
@@ -113,9 +119,11 @@ class WordEncoder:
         if self.chars > _CACHED_CHARS:
             self.known, self.stems, self.chars = {}, {}, 0
         new = {word: _stem_and_tail(word) for word in set(words).difference(self.known)}
-        stems = list({stem for pair in new.values() for stem in pair}.difference(self.stems))
-        for stem, found in zip(stems, self.tokenizer.encode_batch_fast(stems, add_special_tokens=False)):
-            self.stems[stem] = array("I", found.ids).tobytes()
+        stems = {stem for pair in new.values() for stem in pair}.difference(self.stems)
+        latin = set(filter(_LATIN.fullmatch, stems))
+        for tokenizer, own in ((self.plain, list(latin)), (self.tokenizer, list(stems - latin))):
+            for stem, found in zip(own, tokenizer.encode_batch_fast(own, add_special_tokens=False)):
+                self.stems[stem] = array("I", found.ids).tobytes()
         for word, (stem, tail) in new.items():
             self.known[word] = self.stems[stem] + self.stems[tail]
             self.chars += len(word)
@@ -127,7 +135,8 @@ def _stem_and_tail(word: str) -> tuple[str, str]:
     stem = word.rstrip(string.punctuation)
     if not stem or not stem[-1].isalnum():
         stem = word
-    return stem.lower() if stem.isascii() else stem, word[len(stem):]
+    lower = stem.lower()
+    return lower if _LATIN.fullmatch(lower) else stem, word[len(stem):]
 
 
 def pack(items: DataFrame, capacity: int) -> DataFrame:
