@@ -58,3 +58,9 @@ def nan_free(x) -> Column:
     """NaN turned into null, so min/max/avg leave it out."""
     x = _c(x)
     return F.when(~F.isnan(x), x)
+
+
+def number(text: Column) -> Column:
+    """Double written in ``text``, or null; unlike a cast, type suffixes such as ``5d`` are no numbers."""
+    written = text.rlike(r"^[+-]?((\d+\.?\d*|\.\d+)([eE][+-]?\d+)?|(?i)nan|(?i)inf(inity)?)$")
+    return F.when(written, text.try_cast("double"))

@@ -32,17 +32,15 @@ def _at(arr: Column, i) -> Column:
     return F.try_element_at(arr, i if isinstance(i, Column) else F.lit(i))
 
 
-def standard_offsets(n: int) -> list[int]:
-    """Bucket offsets of a bucket-count array: 1, then max(prev + 1, round(1.2 * prev))."""
+def standard_offsets() -> list[int]:
+    """All bucket offsets that fit in a long: 1, then max(prev + 1, round(1.2 * prev))."""
     out = [1]
-    while len(out) < n:
-        prev = out[-1]
-        out.append(max(prev + 1, int(prev * 1.2 + 0.5)))
-    return out[:n]
+    while (after := max(out[-1] + 1, int(out[-1] * 1.2 + 0.5))) < 2 ** 63:
+        out.append(after)
+    return out
 
 
-_MAX_OFFSETS = 220
-_OFFSETS = standard_offsets(_MAX_OFFSETS)
+_OFFSETS = standard_offsets()
 
 
 def bound_number(le: Column) -> Column:

@@ -147,60 +147,111 @@ def relabel_series(samples: DataFrame, rules, labels: str = "labels") -> DataFra
     return joined.withColumnRenamed("_metric", "metric").withColumnRenamed("_labels", labels)
 
 
+#: Label that holds the exported name while rules run.
 HELPER_LABEL = "exported_name"
 
-
-def agent_rules(namespace: str = "org.example.db.metrics", plugin: str = "dbagent", prefix: str = "db_",
-                helper: str = HELPER_LABEL) -> list[RelabelRule]:
-    """The shipped rule set that names and labels the agent's exported metrics.
-
-    Agent samples arrive as ``collectd_<plugin>_<kind>...`` with the cleaned
-    dotted metric name in label ``<plugin>``.  The rules drop rates the query
-    layer can compute, derive ``le`` and ``quantile`` from the exported name,
-    drop all-table totals, turn each dotted-name family into a named metric
-    with labels, append the exported kind suffix, and remove the helper label.
+#: How the parts of an agent metric's dotted name become a metric name and labels.
+#: ``*`` is the measure, which ends the new name; ``<x>`` is the value of label x,
+#: and ``<x+>`` takes all parts that are left.  Parts end at ``.`` or ``-``.
+DATABASE_NAMES = {
+    "table.*.<keyspace>.<table>": "table",
+    "keyspace.*.<keyspace>": "keyspace",
+    "thread_pools.*.<pool_type>.<pool_name>": "thread_pools",
+    "client_request.*.<request_type>": "client_request",
+    "client_request.*.<request_type>.<cl>": "client_request",
+    "cache.*.<cache_name>": "cache",
+    "cql.*": "cql",
+    "commit_log.*": "commit_log",
+    "compaction.*": "compaction",
+    "storage.*": "storage",
+    "batch.*": "batch",
+    "client.*": "client",
+    "buffer_pool.*": "buffer_pool",
+    "memtable_pool.*": "memtable_pool",
+    "index.*": "sstable_index",
+    "dropped_message.*.<message_type>": "dropped_message",
+    "streaming.*": "streaming",
+    "streaming.*.<peer_ip+>": "streaming",
+    "hinted_hand_off_manager.*": "hints",
+    "hinted_hand_off_manager.*.<peer_ip+>": "hints",
+    "hints_service.*": "hints",
+    "hints_service.*.<peer_ip+>": "hints",
+    "cql_slow_log.*": "cql_slow_log",
+    "read_coordination.<read_type+>": "read_coordination_requests",
+}
+JVM_NAMES = {
+    "gc.<collector_type>.*": "jvm_gc",
+    "memory.<memory_type>.*": "jvm_memory",
+    "memory.pools.<pool_name>.*": "jvm_memory_pool",
+    "fd.*": "jvm_fd",
+    "buffers.<buffer_type>.*": "jvm_buffer",
+}
+#: Kinds of exported series that stay visible at the end of a new name.
+SUFFIXES = ("_bucket", "_total", "_sum", "_stddev")
+
+
+def _named(parts: Column, layouts: dict[str, str], prefix: str) -> Column:
+    """Struct (name, labels) by the first layout that fits the parts; null if none does."""
+    found = None
+    for layout, family in layouts.items():
+        words = layout.split(".")
+        open_ended = words[-1].endswith("+>")
+        fits = F.size(parts) >= len(words) if open_ended else F.size(parts) == len(words)
+        name, labels = F.lit(prefix + family), []
+        for i, word in enumerate(words):
+            value = F.get(parts, i)
+            if word == "*":
+                name = F.concat(name, F.lit("_"), value)
+            elif word.startswith("<"):
+                value = F.array_join(F.slice(parts, i + 1, F.size(parts)), ".") if word.endswith("+>") else value
+                labels += [F.lit(word.strip("<+>")), value]
+            else:
+                fits = fits & (value == word)
+        if "<cl>" in words:
+            name = F.concat(name, F.lit("_cl"))
+        made = F.struct(name.alias("name"), (F.create_map(*labels) if labels else _empty()).alias("labels"))
+        found = F.when(fits, made) if found is None else found.when(fits, made)
+    return found
+
+
+def name_agent_series(samples: DataFrame, namespace: str = "org.example.db.metrics", plugin: str = "dbagent",
+                      prefix: str = "db_") -> DataFrame:
+    """Name and label the agent's exported metrics; other series stay as they are.
+
+    Agent samples arrive as ``collectd_<plugin>_<kind>...`` with the clean
+    dotted metric name in label ``<plugin>``.  That name is split once and
+    looked up by its parts.  Rates that queries can compute and totals over all
+    tables are dropped; buckets and percentiles get ``le`` and ``quantile``
+    labels.  The columns ``renamed`` and ``exported`` hold the name without its
+    suffix and the exported name, both null for other series.
     """
-    ns = namespace.replace(".", r"\.")
-    w = r"(\w+)"
-    dotted = (plugin,)
-    r: list[RelabelRule] = [
-        RelabelRule("drop", ("__name__",), r".*rate_(mean|1m|5m|15m)"),
-        RelabelRule("replace", ("__name__",), f"(collectd_{plugin}_.+)", helper, "$1"),
-        RelabelRule("replace", (helper,), r".+_bucket_(\d+)", "le", "$1"),
-        RelabelRule("replace", (helper,), r".+_bucket_inf", "le", "+Inf"),
-        RelabelRule("replace", (helper,), r".*_histogram_p(\d+)", "quantile", ".$1"),
-        RelabelRule("replace", (helper,), r".*_histogram_min", "quantile", "0"),
-        RelabelRule("replace", (helper,), r".*_histogram_max", "quantile", "1"),
-        RelabelRule("drop", dotted, f"{ns}\\.table\\.{w}"),
-    ]
-
-    def family(regex: str, name: str, labels: dict[str, str]):
-        for lbl, rep in labels.items():
-            r.append(RelabelRule("replace", dotted, regex, lbl, rep))
-        r.append(RelabelRule("replace", dotted, regex, "__name__", prefix + name))
-
-    family(f"{ns}\\.table\\.{w}\\.{w}\\.{w}", "table_$1", {"keyspace": "$2", "table": "$3"})
-    family(f"{ns}\\.keyspace\\.{w}\\.{w}", "keyspace_$1", {"keyspace": "$2"})
-    family(f"{ns}\\.thread_pools\\.{w}\\.{w}\\.{w}.*", "thread_pools_$1", {"pool_type": "$2", "pool_name": "$3"})
-    family(f"{ns}\\.client_request\\.{w}\\.{w}", "client_request_$1", {"request_type": "$2"})
-    family(f"{ns}\\.client_request\\.{w}\\.{w}\\.{w}", "client_request_$1_cl", {"request_type": "$2", "cl": "$3"})
-    family(f"{ns}\\.cache\\.{w}\\.{w}", "cache_$1", {"cache_name": "$2"})
-    for fam in ("cql", "commit_log", "compaction", "storage", "batch", "client", "buffer_pool", "memtable_pool"):
-        family(f"{ns}\\.{fam}\\.{w}", f"{fam}_$1", {})
-    family(f"{ns}\\.index\\.{w}", "sstable_index_$1", {})
-    family(f"{ns}\\.dropped_message\\.{w}\\.{w}", "dropped_message_$1", {"message_type": "$2"})
-    family(f"{ns}\\.streaming\\.{w}", "streaming_$1", {})
-    family(f"{ns}\\.streaming\\.{w}\\.(.+)", "streaming_$1", {"peer_ip": "$2"})
-    family(f"{ns}\\.(?:hinted_hand_off_manager|hints_service)\\.{w}", "hints_$1", {})
-    family(f"{ns}\\.(?:hinted_hand_off_manager|hints_service)\\.{w}-(.+)", "hints_$1", {"peer_ip": "$2"})
-    family(f"{ns}\\.cql_slow_log\\.query_latency", "cql_slow_log_query_latency", {})
-    family(f"{ns}\\.read_coordination\\.(.+)", "read_coordination_requests", {"read_type": "$1"})
-    family(r"jvm\.gc\.(\w+)\.(\w+)", "jvm_gc_$2", {"collector_type": "$1"})
-    family(r"jvm\.memory\.(\w+)\.(\w+)", "jvm_memory_$2", {"memory_type": "$1"})
-    family(r"jvm\.memory\.pools\.(\w+)\.(\w+)", "jvm_memory_pool_$2", {"pool_name": "$1"})
-    family(r"jvm\.fd\.usage", "jvm_fd_usage", {})
-    family(r"jvm\.buffers\.(\w+)\.(\w+)", "jvm_buffer_$2", {"buffer_type": "$1"})
-    r.append(RelabelRule("replace", ("__name__", helper),
-                         f"({prefix}.*);.*(_bucket|_total|_sum|_stddev).*", "__name__", "$1$2"))
-    r.append(RelabelRule("labeldrop", (), helper))
-    return r
+    labels = F.coalesce("labels", _empty())
+    series = samples.select("metric", F.array_sort(F.map_entries(labels)).alias("_lk")).distinct()
+    series = series.withColumn("labels", F.map_from_entries("_lk")).withColumn("dotted", F.col("labels")[plugin])
+    database = F.col("dotted").startswith(namespace + ".")
+    series = series.withColumn("parts", F.split(F.when(database, F.substring("dotted", len(namespace) + 2, 1 << 30)).when(
+        F.col("dotted").startswith("jvm."), F.substring("dotted", 5, 1 << 30)), r"[.-]"))
+    series = series.withColumn("found", F.when(database, _named(F.col("parts"), DATABASE_NAMES, prefix)).otherwise(
+        _named(F.col("parts"), JVM_NAMES, prefix)))
+    ours = F.col("metric").startswith(f"collectd_{plugin}_")
+    last = F.element_at(F.split("metric", "_"), -1)
+    le = F.when(last == "inf", "+Inf").when(last.rlike("^[0-9]+$"), last)
+    quantile = F.when(last == "min", "0").when(last == "max", "1").when(last.rlike("^p[0-9]+$"), F.concat(F.lit("."), F.substring(last, 2, 9)))
+    extra = F.when(ours & F.col("metric").contains("_bucket_") & le.isNotNull(), F.create_map(F.lit("le"), le)).when(
+        ours & F.col("metric").contains("_histogram_") & quantile.isNotNull(), F.create_map(F.lit("quantile"), quantile)).otherwise(_empty())
+    suffix = F.coalesce(*[F.when(F.col("metric").contains(s), F.lit(s)) for s in SUFFIXES], F.lit(""))
+    derived = F.col("metric").rlike("rate_(mean|1m|5m|15m)$")
+    total = database & (F.size("parts") == 2) & (F.get("parts", 0) == "table")
+    added = F.map_concat(F.coalesce("found.labels", _empty()), extra)
+    kept = F.map_filter("labels", lambda k, v: ~F.array_contains(F.map_keys("added"), k))
+    named = series.withColumn("added", added).select(
+        F.col("metric").alias("_metric"), "_lk", (derived | F.coalesce(total, F.lit(False))).alias("_dropped"),
+        F.when(ours, F.col("found.name")).alias("renamed"), F.when(ours, F.col("metric")).alias("exported"),
+        F.concat("found.name", F.when(ours, suffix).otherwise("")).alias("_name"), F.map_concat(kept, "added").alias("_labels"))
+    # The aggregate keeps later filters from running the lookup on every sample.
+    columns = ["_dropped", "renamed", "exported", "_name", "_labels"]
+    seen = F.count(F.lit(1)) > 0
+    named = named.groupBy("_metric", "_lk").agg(*[F.when(seen, F.first(c)).alias(c) for c in columns]).filter("not _dropped")
+    keyed = samples.withColumn("_metric", F.col("metric")).withColumn("_lk", F.array_sort(F.map_entries(labels)))
+    return keyed.join(named, ["_metric", "_lk"]).withColumns({
+        "metric": F.coalesce("_name", "metric"), "labels": F.col("_labels")}).drop("_metric", "_lk", "_dropped", "_name", "_labels")

@@ -29,7 +29,10 @@ def running_total(df: DataFrame, keys, bucket: Column, order, value: Column, nam
     before = Window.partitionBy(*keys).orderBy(border).rowsBetween(Window.unboundedPreceding, -1)
     per = per.withColumn("_before", F.coalesce(F.sum("_bsum").over(before), F.lit(0)))
     inner = Window.partitionBy(*keys, "_bucket").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    out = d.join(per.select(*keys, "_bucket", "_before"), keys + ["_bucket"], "inner")
+    # Null keys and null slices are groups like any other.
+    per = per.select(*[F.col(c).alias(f"_of_{c}") for c in [*keys, "_bucket"]], "_before")
+    same = [F.col(c).eqNullSafe(F.col(f"_of_{c}")) for c in [*keys, "_bucket"]]
+    out = d.join(per, same, "inner").drop(*[f"_of_{c}" for c in [*keys, "_bucket"]])
     out = out.withColumn(name, F.col("_before") + F.sum("_v").over(inner))
     return out.drop("_bucket", "_v", "_before")
 

@@ -141,6 +141,12 @@ def _series_window() -> Window:
     return Window.partitionBy(*SERIES).orderBy("ts_us")
 
 
+def _in_reach(samples: DataFrame, grid: Grid, reach_us: int) -> DataFrame:
+    """Samples that some step of the grid can see; the bounds reach the scan of stored samples."""
+    low, high = (F.timestamp_micros(F.lit(us)) for us in (grid.start_us - reach_us, grid.end_us))
+    return samples.filter((F.col("ts") >= low) & (F.col("ts") <= high))
+
+
 def align_to_grid(samples: DataFrame, grid: Grid, lookback_s: float = 300.0) -> DataFrame:
     """As-of join of every series to the grid.
 
@@ -150,7 +156,7 @@ def align_to_grid(samples: DataFrame, grid: Grid, lookback_s: float = 300.0) ->
     """
     lb = int(round(lookback_s * MICROS))
     w = _series_window()
-    s = samples.withColumn("ts_us", F.unix_micros("ts")).withColumn("next_us", F.lead("ts_us").over(w))
+    s = _in_reach(samples, grid, lb).withColumn("ts_us", F.unix_micros("ts")).withColumn("next_us", F.lead("ts_us").over(w))
     hi = F.least(F.col("ts_us") + F.lit(lb - 1), F.coalesce(F.col("next_us") - 1, F.col("ts_us") + F.lit(lb - 1)))
     out = s.select(*SERIES, "value", F.explode(grid.index_range(F.col("ts_us"), hi)).alias("k"))
     return out.select(*SERIES, grid.time_of(F.col("k")).alias("t"), "value")
@@ -169,7 +175,7 @@ def _edges(samples: DataFrame, grid: Grid, range_s: float, left_open: bool) -> D
     value = F.col("value")
     prev_v = F.lag("value").over(w)
     s = (
-        samples.withColumn("ts_us", F.unix_micros("ts"))
+        _in_reach(samples, grid, r).withColumn("ts_us", F.unix_micros("ts"))
         .withColumn("idx", F.row_number().over(w))
         .withColumn("prev_us", F.lag("ts_us").over(w))
         .withColumn("prev_v", prev_v)

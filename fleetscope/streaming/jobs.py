@@ -16,6 +16,7 @@ from __future__ import annotations
 import sys
 
 import pandas as pd
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupStateTimeout
@@ -205,8 +206,10 @@ def ingest_with_lateness(spark: SparkSession, stream: DataFrame, sink: str, chec
     def write(batch: DataFrame, batch_id: int) -> None:
         try:
             seen = spark.read.parquet(f"{sink}/seen").filter(F.col("batch") < batch_id).agg(F.max("max_ts")).first()[0]
-        except Exception:
-            seen = None
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
+            seen = None  # the first batch
         bound = F.lit(None).cast("timestamp") if seen is None else F.lit(seen).cast("timestamp") - F.expr(
             f"INTERVAL {int(lateness_s)} SECONDS")
         late = F.coalesce(F.col("ts") < bound, F.lit(False))

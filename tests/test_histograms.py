@@ -7,7 +7,7 @@ from fleetscope.operators import histograms as H
 
 
 def test_standard_offsets_every_third_from_35_are_latency_bounds():
-    offs = H.standard_offsets(120)
+    offs = H.standard_offsets()[:120]
     start = offs.index(35)
     assert offs[start::3][:25] == H.LATENCY_BOUNDS_US
 

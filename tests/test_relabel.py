@@ -60,3 +60,22 @@ def test_per_label_set_equals_per_row(spark):
         "metric", labels_text(label_key("labels")).alias("l"), "value").collect())
     assert per_set == per_row
     assert len(per_set) == 4
+
+
+def test_agent_series_are_named_by_their_parts(spark):
+    ns = "org.example.db.metrics."
+    cases = [  # exported name, dotted name, expected name and labels
+        ("collectd_dbagent_micros_bucket_103", ns + "client_request.latency.read.one", "db_client_request_latency_cl_bucket", "cl=one,le=103,request_type=read"),
+        ("collectd_dbagent_histogram_p99", ns + "table.read_latency.ks.t1", "db_table_read_latency", "keyspace=ks,quantile=.99,table=t1"),
+        ("collectd_dbagent_counter_total", ns + "streaming.out.10.0.0.7", "db_streaming_out_total", "peer_ip=10.0.0.7"),
+        ("collectd_dbagent_gauge", "jvm.memory.pools.eden.used", "db_jvm_memory_pool_used", "pool_name=eden"),
+        ("collectd_dbagent_gauge", ns + "table.read_latency", None, None),
+        ("collectd_dbagent_meter_rate_1m", ns + "cql.count", None, None),
+        ("collectd_dbagent_gauge", ns + "unknown.thing", "collectd_dbagent_gauge", ""),
+        ("collectd_load", None, "collectd_load", ""),
+    ]
+    rows = [(name, {"dbagent": dotted} if dotted else None, float(i)) for i, (name, dotted, _, _) in enumerate(cases)]
+    got = RL.name_agent_series(spark.createDataFrame(rows + rows[:1], SCHEMA)).select(
+        "metric", labels_text(label_key(F.map_filter("labels", lambda k, v: k != "dbagent"))).alias("l"), "value").collect()
+    assert sorted((r["value"], r["metric"], r["l"]) for r in got) == sorted(
+        [(float(i), n, l) for i, (_, _, n, l) in enumerate(cases) if n] + [(0.0, *cases[0][2:])])

@@ -41,14 +41,18 @@ def winner(spark, spec, name):
 
 
 def test_last_matching_rule_wins(spark):
-    assert winner(spark, [("deny", NS, "global"), ("allow", f"{NS}.metric1", "global")], f"{NS}.metric1") == (2, "allow")
-    assert winner(spark, [("allow", f"{NS}.metric1", "global"), ("deny", NS, "global")], f"{NS}.metric1") == (2, "deny")
-    four = [("allow", "unrelated", "global"), ("allow", f"{NS}.metric1", "global"), ("deny", NS, "global"),
-            ("allow", f"{NS}.metric2", "global")]
-    assert winner(spark, four, f"{NS}.metric1") == (3, "deny")
-    assert winner(spark, four, f"{NS}.metric2") == (4, "allow")
-    assert winner(spark, four, f"{NS}.metric3") == (3, "deny")
-    assert winner(spark, four, "other") == (0, "allow")
+    spec = [("deny", "cache", "global"), ("allow", r"cache\.key", "datalog"), ("deny", "HITS$", "global")]
+    assert winner(spark, spec, "cache.row.size") == (0, "deny")
+    assert winner(spark, spec, "cache.key.size") == (1, "allow")
+    assert winner(spark, spec, "cache.key.hits") == (2, "deny")
+    assert winner(spark, spec, "storage.load") == (0, "allow")
+    assert winner(spark, [], "storage.load") == (0, "allow")
+
+
+def test_patterns_are_checked_in_the_dialect_that_runs_them(spark):
+    assert winner(spark, [("deny", "x", "global"), ("deny", r"\p{Lu}x", "global")], "Ax") == (1, "deny")
+    with pytest.raises(R.InvalidRule, match="pattern"):
+        winner(spark, [("deny", "(?P<a>x)", "global")], "x")
 
 
 def test_invalid_rule_fails_with_clear_error(spark):
@@ -77,6 +81,9 @@ def test_routes(spark):
                    f"{NS}.Table.LiveSSTableCount.foo.bar": "both", f"{NS}.keyspace.WriteLatency.foo": "both"}
     assert routes_for(spark, [("deny", "a_b", "global")], ["x.aB"]) == {"x.aB": "drop"}
     assert routes_for(spark, [("allow", "x", "datalog")], ["x.aB"]) == {"x.aB": "live_only"}
+    # the first rule ties with "no match", and global beats datalog
+    assert routes_for(spark, [("allow", "a_b", "datalog")], ["x.aB"]) == {"x.aB": "both"}
+    assert routes_for(spark, [("allow", "none", "global"), ("allow", "a_b", "datalog")], ["x.aB"]) == {"x.aB": "live_only"}
 
 
 def test_thinning_factor():
