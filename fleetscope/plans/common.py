@@ -14,15 +14,20 @@ DASHBOARD_GRID = ts.Grid.of("2026-02-02T10:05:00+00:00", "2026-02-02T12:00:00+00
 LOOKBACK_S = 300.0
 
 
-def samples(spark: SparkSession, base: str) -> DataFrame:
-    return read_table(spark, base, "prom_samples").select(
+def samples(spark: SparkSession, base: str, table: str = "prom_samples") -> DataFrame:
+    return read_table(spark, base, table).select(
         "metric", "cluster", "dc", "rack", "instance", "labels", "ts", "value"
     )
 
 
-def series(spark: SparkSession, base: str, metric, matchers=()) -> DataFrame:
+def series(spark: SparkSession, base: str, metric, matchers=(), table: str = "prom_samples") -> DataFrame:
     """Deduplicated samples of the selected series."""
-    return ts.dedupe_samples(ts.select_series(samples(spark, base), metric, matchers))
+    return ts.dedupe_samples(ts.select_series(samples(spark, base, table), metric, matchers))
+
+
+def named_by(column: str, names: dict):
+    """The value of ``names`` for the text in ``column``; null for other text."""
+    return F.create_map(*[F.lit(x) for pair in names.items() for x in pair])[F.col(column)]
 
 
 def with_text(df: DataFrame) -> DataFrame:
@@ -39,4 +44,4 @@ def col_label(name: str):
     return label(name)
 
 
-__all__ = ["DASHBOARD_GRID", "LOOKBACK_S", "samples", "series", "with_text", "aligned", "col_label", "F"]
+__all__ = ["DASHBOARD_GRID", "LOOKBACK_S", "samples", "series", "named_by", "with_text", "aligned", "col_label", "F"]

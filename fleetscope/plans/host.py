@@ -14,7 +14,7 @@ from fleetscope.functions.series import label
 from fleetscope.operators import timeseries as ts
 from fleetscope.operators import vectors as V
 from fleetscope.plans.common import DASHBOARD_GRID as GRID
-from fleetscope.plans.common import LOOKBACK_S, series
+from fleetscope.plans.common import LOOKBACK_S, named_by, samples, series
 from fleetscope.plans.overview import sum_by
 
 IRATE_RANGE_S = 120.0
@@ -172,3 +172,60 @@ def run_host_database(spark: SparkSession, base: str) -> DataFrame:
         v = v.withColumn("band", bandc)
         out = v if out is None else out.unionByName(v)
     return out.select("instance", "measure", "t", "value", "band")
+
+
+def run_disk_used(spark: SparkSession, base: str) -> DataFrame:
+    s = series(spark, base, "collectd_df_df_complex", [("type", "=", "used")])
+    return sum_by(ts.align_to_grid(s, GRID, LOOKBACK_S), ["instance", "df"], name="used_bytes").select(
+        "instance", "df", "t", "used_bytes")
+
+
+DISK_TIMES = {
+    "collectd_disk_disk_time_read_total": "disk_read_time",
+    "collectd_disk_disk_time_write_total": "disk_write_time",
+}
+
+
+def host_details(samples_df: DataFrame, grid: ts.Grid = GRID) -> DataFrame:
+    """Swap use, 5-minute load per core, disk times, protocol counters and further JVM memory per host.
+
+    One long table of (measure, item) values; a measure that lacks a part has no row.
+    """
+    def select(metric, matchers=()):
+        return ts.dedupe_samples(ts.select_series(samples_df, metric, matchers))
+
+    def amount(metric, name=None, value=None):
+        wanted = F.col("metric") == metric
+        return F.sum(F.when(wanted if name is None else wanted & (label(name) == value), F.col("value")))
+
+    levels = ts.align_to_grid(select(["collectd_swap", "collectd_load_midterm", "collectd_cpu_total",
+                                      "db_jvm_memory_used", "db_jvm_memory_max"]), grid, LOOKBACK_S)
+    hosts = levels.groupBy("instance", "t").agg(
+        amount("collectd_swap", "swap", "used").alias("swap"), amount("collectd_swap").alias("all_swap"),
+        amount("collectd_load_midterm").alias("load"),
+        F.count_distinct(F.when(F.col("metric") == "collectd_cpu_total", label("cpu"))).alias("cores"),
+        amount("db_jvm_memory_used", "memory_type", "non_heap").alias("non_heap_used"),
+        amount("db_jvm_memory_max", "memory_type", "total").alias("memory_limit"))
+    measures = {
+        "swap_used": F.lit(100.0) * ieee.div(F.col("swap"), F.col("all_swap")),
+        "load5": F.when(F.col("cores") > 0, F.lit(100.0) * ieee.div(F.col("load"), F.col("cores"))),
+        "non_heap_used": F.col("non_heap_used"),
+        "memory_limit": F.col("memory_limit"),
+    }
+    pairs = F.array(*[F.struct(F.lit(m).alias("measure"), F.lit("").alias("item"), v.alias("value"))
+                      for m, v in measures.items()])
+    out = hosts.select("instance", "t", F.inline(pairs)).filter(F.col("value").isNotNull())
+
+    disks = sum_by(ts.counter_irate(select(list(DISK_TIMES), [DISK_WITH_NUMBER]), grid, IRATE_RANGE_S),
+                   ["instance", "metric", "disk"])
+    out = out.unionByName(disks.select("instance", "t", named_by("metric", DISK_TIMES).alias("measure"),
+                                       F.col("disk").alias("item"), "value"))
+    protocols = sum_by(ts.counter_rate(select("collectd_protocols_protocol_counter_total"), grid, IRATE_RANGE_S),
+                       ["instance", "protocols", "type"])
+    return out.unionByName(protocols.groupBy("instance", "t", F.concat_ws(" - ", "protocols", "type").alias("item")).agg(
+        F.sum("value").alias("value")).withColumn("measure", F.lit("protocol")))
+
+
+def run_host_details(spark: SparkSession, base: str) -> DataFrame:
+    both = samples(spark, base).unionByName(samples(spark, base, "further_samples"))
+    return host_details(both).select("instance", "measure", "item", "t", "value")

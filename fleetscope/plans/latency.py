@@ -14,7 +14,10 @@ from pyspark.sql import functions as F
 from fleetscope.functions.series import label
 from fleetscope.operators import histograms as H
 from fleetscope.operators import timeseries as ts
-from fleetscope.plans.common import DASHBOARD_GRID, series
+from fleetscope.operators import routing as R
+from fleetscope.operators import shaping as S
+from fleetscope.plans.common import DASHBOARD_GRID, named_by, series
+from fleetscope.sources.tables import read_table
 
 LATENCY_BUCKETS = "db_client_request_latency_bucket"
 
@@ -88,25 +91,89 @@ def run_other_latency(spark: SparkSession, base: str) -> DataFrame:
     return other_latency(load(spark, base), DASHBOARD_GRID)
 
 
+def latency_by_operation(samples: DataFrame, operations: dict, grid: ts.Grid, by, quantile: float = 0.95,
+                         range_s: float = 300.0, irate: bool = False, matchers=()) -> DataFrame:
+    """The chosen quantile per ``by`` labels and operation; ``operations`` maps a bucket metric to its name.
+
+    All operations come from one scan and one shuffle of their series.
+    """
+    by = list(by)
+    sel = ts.dedupe_samples(ts.select_series(samples, list(operations), matchers))
+    merged = merged_bucket_rates(sel, grid, ["metric", *by], range_s, irate=irate)
+    q = H.histogram_quantile(merged, [quantile], ["metric", *by, "t"], value="rate", name="latency_us")
+    return q.select(*by, named_by("metric", operations).alias("op"), "t", "latency_us")
+
+
+def _of_table(keyspace: str | None, table: str | None) -> list:
+    return [(name, "=", value) for name, value in (("keyspace", keyspace), ("table", table)) if value is not None]
+
+
+TABLE_OPERATIONS = {"db_table_read_latency_bucket": "read", "db_table_write_latency_bucket": "write"}
+
+
 def table_latency(samples: DataFrame, grid: ts.Grid, keyspace: str | None = None, table: str | None = None,
-                  quantile: float = 0.95, range_s: float = 300.0) -> DataFrame:
-    """Chosen quantile of local read and write latency per table, from irate of buckets."""
-    outs = []
-    for op in ("read", "write"):
-        matchers = []
-        if keyspace is not None:
-            matchers.append(("keyspace", "=", keyspace))
-        if table is not None:
-            matchers.append(("table", "=", table))
-        sel = ts.dedupe_samples(ts.select_series(samples, f"db_table_{op}_latency_bucket", matchers))
-        merged = merged_bucket_rates(sel, grid, ["cluster", "keyspace", "table"], range_s, irate=True)
-        q = H.histogram_quantile(merged, [quantile], ["cluster", "keyspace", "table", "t"], value="rate",
-                                 name="latency_us")
-        outs.append(q.select("cluster", "keyspace", "table", F.lit(op).alias("op"), "t", "latency_us"))
-    return outs[0].unionByName(outs[1])
+                  quantile: float = 0.95, range_s: float = 300.0, operations: dict = TABLE_OPERATIONS) -> DataFrame:
+    """Chosen latency quantile per table and operation (local reads and writes), from irate of buckets."""
+    return latency_by_operation(samples, operations, grid, ["cluster", "keyspace", "table"], quantile, range_s,
+                                irate=True, matchers=_of_table(keyspace, table))
 
 
 def run_table_latency(spark: SparkSession, base: str) -> DataFrame:
     from fleetscope.plans.common import samples as load
 
     return table_latency(load(spark, base), DASHBOARD_GRID)
+
+
+COORDINATOR_OPERATIONS = {
+    "db_table_range_latency_bucket": "range",
+    "db_table_coordinator_read_latency_bucket": "coordinator_read",
+    "db_table_coordinator_scan_latency_bucket": "coordinator_scan",
+}
+
+
+def run_table_coordinator_latency(spark: SparkSession, base: str) -> DataFrame:
+    from fleetscope.plans.common import samples as load
+
+    return table_latency(load(spark, base, "further_samples"), DASHBOARD_GRID, operations=COORDINATOR_OPERATIONS)
+
+
+KEYSPACE_OPERATIONS = {"db_keyspace_read_latency_bucket": "read", "db_keyspace_write_latency_bucket": "write"}
+
+
+def keyspace_latency(samples: DataFrame, grid: ts.Grid, keyspace: str | None = None, quantile: float = 0.95,
+                     range_s: float = 300.0) -> DataFrame:
+    """Chosen quantile of read and write latency per keyspace."""
+    return latency_by_operation(samples, KEYSPACE_OPERATIONS, grid, ["cluster", "keyspace"], quantile, range_s,
+                                matchers=_of_table(keyspace, None))
+
+
+def run_keyspace_latency(spark: SparkSession, base: str) -> DataFrame:
+    from fleetscope.plans.common import samples as load
+
+    return keyspace_latency(load(spark, base, "further_samples"), DASHBOARD_GRID)
+
+
+def snapshot_buckets(snapshots: DataFrame, nodes: DataFrame, timers: dict) -> DataFrame:
+    """Timer snapshots as samples of cumulative latency buckets.
+
+    ``timers`` maps a clean timer name to its request type.  Names are cleaned
+    once per distinct name, and only the wanted timers are rebucketed.
+    """
+    rows = R.with_clean_names(snapshots.filter(F.col("kind") == "timer").select(
+        "host", "ts", "name", "offsets", "counts")).filter(F.col("clean_name").isin(*timers))
+    rows = rows.filter(H.rebucketable(F.col("offsets"), F.col("counts"))).withColumn(
+        "_counts", H.rebucket(F.col("offsets"), F.col("counts")))
+    bounds = F.array(*[F.lit(b) for b in H.bound_labels()])
+    rows = S.add_topology(rows.select("host", "ts", named_by("clean_name", timers).alias("request_type"),
+                                      F.inline(F.arrays_zip(bounds.alias("le"), F.col("_counts").alias("count")))), nodes)
+    labels = F.create_map(F.lit("request_type"), F.col("request_type"), F.lit("le"), F.col("le"))
+    return rows.select(F.lit(LATENCY_BUCKETS).alias("metric"), "cluster", "dc", "rack", F.col("host").alias("instance"),
+                       labels.alias("labels"), "ts", F.col("count").cast("double").alias("value"))
+
+
+def run_snapshot_latency_report(spark: SparkSession, base: str) -> DataFrame:
+    """Read and write percentiles from the nodes' own snapshots, without scraped samples."""
+    request = "org.example.db.metrics.client_request.latency."
+    buckets = snapshot_buckets(read_table(spark, base, "metric_snapshots"), read_table(spark, base, "fleet_nodes"),
+                               {request + "read": "read", request + "write": "write"})
+    return request_latency_percentiles(buckets, DASHBOARD_GRID).select("cluster", "request_type", "t", "q", "latency_us")

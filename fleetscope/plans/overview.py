@@ -16,7 +16,7 @@ from fleetscope.functions.series import label
 from fleetscope.operators import timeseries as ts
 from fleetscope.operators import vectors as V
 from fleetscope.plans.common import DASHBOARD_GRID as GRID
-from fleetscope.plans.common import LOOKBACK_S, samples, series
+from fleetscope.plans.common import LOOKBACK_S, named_by, samples, series
 
 SUB_RANGE_S = 60.0
 SUB_RES_S = 30.0
@@ -247,3 +247,60 @@ def run_cluster_resource_bands(spark: SparkSession, base: str) -> DataFrame:
         b = band(v).withColumn("measure", F.lit(measure))
         out = b if out is None else out.unionByName(b)
     return out.select("cluster", "measure", "t", "min", "avg", "max")
+
+
+def cluster_memory(samples_df: DataFrame, grid: ts.Grid = GRID) -> DataFrame:
+    """Smallest node total (``min_total``) and largest node amount of each memory kind (``max_kind``).
+
+    Each node's amounts are added up once per kind and once over all kinds
+    (null ``memory``) in the same aggregation.
+    """
+    a = ts.align_to_grid(ts.dedupe_samples(ts.select_series(samples_df, "collectd_memory")), grid, LOOKBACK_S)
+    kinds = F.explode(F.array(label("memory"), F.lit(None).cast("string")))
+    nodes = a.select("cluster", "dc", "rack", "instance", "t", "value", kinds.alias("memory")).groupBy(
+        "cluster", "dc", "rack", "instance", "memory", "t").agg(ieee.nan_free(F.sum("value")).alias("x"))
+    total = F.col("memory").isNull()
+    g = nodes.groupBy("cluster", "memory", "t").agg(F.when(total, F.min("x")).otherwise(F.max("x")).alias("value"))
+    return g.filter(F.col("value").isNotNull()).select(
+        "cluster", F.when(total, "min_total").otherwise("max_kind").alias("measure"), "memory", "t", "value")
+
+
+def run_cluster_memory(spark: SparkSession, base: str) -> DataFrame:
+    return cluster_memory(samples(spark, base))
+
+
+def run_gc_time(spark: SparkSession, base: str) -> DataFrame:
+    """Band of collection milliseconds per second over single collectors, not over nodes."""
+    return V.spread(sub_rate(series(spark, base, "db_jvm_gc_time_total"))).select("cluster", "t", "min", "avg", "max")
+
+
+def run_hints_in_progress(spark: SparkSession, base: str) -> DataFrame:
+    """Hints being handed off; the metric is a level although its name ends like a counter's."""
+    s = series(spark, base, "db_storage_total_hints_in_progress_total", table="further_samples")
+    return sum_by(ts.align_to_grid(s, GRID, LOOKBACK_S), ["cluster"], name="hints").select("cluster", "t", "hints")
+
+
+COORDINATION_ERRORS = {
+    "db_client_request_unavailables_total": "unavailables",
+    "db_client_request_unfinished_commit_total": "unfinished_commits",
+    "db_client_request_condition_not_met_total": "conditions_not_met",
+    "db_client_request_contention_histogram_total": "contention",
+}
+
+
+def run_coordination_errors(spark: SparkSession, base: str) -> DataFrame:
+    r = sub_rate(series(spark, base, list(COORDINATION_ERRORS), table="further_samples"))
+    g = sum_by(r, ["cluster", "request_type", "metric"], name="rate")
+    return g.select("cluster", "request_type", named_by("metric", COORDINATION_ERRORS).alias("measure"), "t", "rate")
+
+
+PROCESS_IO = {
+    "collectd_processes_disk_octets_read_total": "read",
+    "collectd_processes_disk_octets_write_total": "write",
+}
+
+
+def run_process_disk_io(spark: SparkSession, base: str) -> DataFrame:
+    """Band of disk bytes per second over single process groups, not over nodes."""
+    g = V.spread(sub_rate(series(spark, base, list(PROCESS_IO), table="further_samples")), ["cluster", "metric"])
+    return g.select("cluster", named_by("metric", PROCESS_IO).alias("direction"), "t", "min", "avg", "max")

@@ -15,8 +15,16 @@ from fleetscope.functions.series import label_key
 
 def write_samples(samples: DataFrame, path: str) -> None:
     """Store samples by ``date``; a rerun overwrites only the dates it holds."""
-    d = samples.withColumn("date", F.to_date(F.col("ts")))
-    d = d.repartition("date").sortWithinPartitions("metric", "instance", label_key("labels"), "ts")
+    write_by_date(samples, path, "ts", ["metric", "instance", label_key("labels"), "ts"])
+
+
+def write_by_date(rows: DataFrame, path: str, at: str, order) -> None:
+    """Store rows by the UTC date of column ``at``, each file sorted by ``order``.
+
+    Rebalancing gives a small day one task and splits a large one over many.
+    """
+    d = rows.withColumn("date", F.to_date(F.col(at)))
+    d = d.hint("rebalance", F.col("date")).sortWithinPartitions("date", *order)
     d.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("date").parquet(path)
 
 
