@@ -6,6 +6,7 @@ from fleetscope.operators import observations as O
 from fleetscope.plans import observations as PO
 from fleetscope.plans import agent as A
 from fleetscope.plans import condensed as C
+from fleetscope.plans import history as HI
 from fleetscope.plans import host as HO
 from fleetscope.plans import latency as L
 from fleetscope.plans import overview as OV
@@ -83,6 +84,26 @@ CASES = [
     ("host_utilization", HO.run_host_utilization, ["prom_samples"],
      ["instance", "t", "cpu_busy", "mem_used", "root_used", "load1"]),
     ("retain_by_age", SR.run_retain_by_age, ["prom_samples"], ["metric", "kept", "dropped"]),
+    ("hints_in_progress", OV.run_hints_in_progress, ["further_samples"],
+     ["cluster", "t", "hints"]),
+    ("disk_used", HO.run_disk_used, ["prom_samples"],
+     ["instance", "df", "t", "used_bytes"]),
+    ("cluster_memory", OV.run_cluster_memory, ["prom_samples"],
+     ["cluster", "measure", "memory", "t", "value"]),
+    ("gc_time", OV.run_gc_time, ["prom_samples"],
+     ["cluster", "t", "min", "avg", "max"]),
+    ("process_disk_io", OV.run_process_disk_io, ["further_samples"],
+     ["cluster", "direction", "t", "min", "avg", "max"]),
+    ("coordination_errors", OV.run_coordination_errors, ["further_samples"],
+     ["cluster", "request_type", "measure", "t", "rate"]),
+    ("table_coordinator_latency", L.run_table_coordinator_latency, ["further_samples"],
+     ["cluster", "keyspace", "table", "op", "t", "latency_us"]),
+    ("keyspace_latency", L.run_keyspace_latency, ["further_samples"],
+     ["cluster", "keyspace", "op", "t", "latency_us"]),
+    ("series_cardinality", HI.run_series_cardinality, ["prom_samples"],
+     ["cluster", "metric", "series", "samples", "max_per_instance", "share", "widest_label", "widest_values"]),
+    ("rollup_sample_history", HI.run_rollup_sample_history, ["prom_samples"],
+     ["metric", "cluster", "dc", "rack", "instance", "labels_text", "hour", "samples", "min", "max", "avg", "last", "increase"]),
 ]
 
 # the per-table metrics appear from sf0.1 on, so these run there as well
@@ -109,7 +130,9 @@ def test_table_metrics_match_reference_sql(spark, data_root, name, run, tables,
 # series without some labels (missing request_type, le or cpu) live only in the odd tables
 ODD_CASES = [c for c in CASES if c[0] in (
     "merge_histograms", "histogram_quantile", "request_latency_percentiles", "coordinator_latency", "other_latency",
-    "count_distinct_label", "request_throughput", "request_errors", "dropped_messages", "host_utilization")]
+    "count_distinct_label", "request_throughput", "request_errors", "dropped_messages", "host_utilization",
+    "gc_time", "cluster_memory", "disk_used", "coordination_errors", "keyspace_latency", "table_coordinator_latency",
+    "series_cardinality", "rollup_sample_history")]
 
 
 @pytest.mark.parametrize("name,run,tables,cols", ODD_CASES, ids=[c[0] for c in ODD_CASES])
