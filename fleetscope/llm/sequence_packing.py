@@ -16,6 +16,7 @@ an empty table gives an empty result; further columns are ignored.
 
 from __future__ import annotations
 
+import codecs
 import os
 import re
 import string
@@ -40,7 +41,13 @@ GENERATIONS = 12
 SETTLED = 0.999
 _CACHED_CHARS = 3 << 20
 _PART_CHARS = 1 << 22
-_LATIN = re.compile("[a-zß-öø-ɏ]+")
+_JOINED_WORDS = 1000
+# Latin letters whose small form is one letter of the same Unicode blocks.
+_LATIN = "".join(c for c in map(chr, range(0x41, 0x250)) if len(c.lower()) == 1 and c.lower().islower() and c.lower() < "\u0250")
+_LATIN_WORD = re.compile(f"([{_LATIN}]+)([{re.escape(string.punctuation)}]*)")
+# Byte-level vocabularies write the bytes 128 to 160 and 173, which do not print, as letters from U+0122 on.
+_UNPRINTED = [*range(128, 161), 173]
+_BYTE_LETTERS = "".join(chr(0x122 + _UNPRINTED.index(b) if b in _UNPRINTED else b) for b in range(256))
 
 
 def pack_documents(docs: DataFrame, tokenizer_file: str, max_tokens: int = 4096, end_id: int = 1,
@@ -97,10 +104,14 @@ class WordEncoder:
     def __init__(self, definition: str):
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.encode_special_tokens = True
-        # Lower-case Latin words need neither normalising nor splitting.
+        # Lower-case Latin words need no normalising, and many of them are encoded in one call:
+        # their last tokens carry the word end and show where each word's ids stop.
         self.plain = Tokenizer.from_str(definition)
         self.plain.normalizer = normalizers.Sequence([])
-        self.plain.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
+        self.plain.pre_tokenizer = pre_tokenizers.WhitespaceSplit()
+        vocabulary = self.plain.get_vocab()
+        self.ends = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.ends[[i for token, i in vocabulary.items() if token.endswith(self.plain.model.end_of_word_suffix)]] = True
         self.known: dict[str, bytes] = {}
         self.stems: dict[str, bytes] = {}
         self.chars = 0
@@ -118,25 +129,27 @@ class WordEncoder:
         words = text.replace("\n", " ").split(" ")
         if self.chars > _CACHED_CHARS:
             self.known, self.stems, self.chars = {}, {}, 0
-        new = {word: _stem_and_tail(word) for word in set(words).difference(self.known)}
-        stems = {stem for pair in new.values() for stem in pair}.difference(self.stems)
-        latin = set(filter(_LATIN.fullmatch, stems))
-        for tokenizer, own in ((self.plain, list(latin)), (self.tokenizer, list(stems - latin))):
-            for stem, found in zip(own, tokenizer.encode_batch_fast(own, add_special_tokens=False)):
-                self.stems[stem] = array("I", found.ids).tobytes()
-        for word, (stem, tail) in new.items():
-            self.known[word] = self.stems[stem] + self.stems[tail]
-            self.chars += len(word)
+        new = set(words).difference(self.known)
+        self.chars += sum(map(len, new))
+        # Closing punctuation is tokenised apart from the letters before it.
+        latin = {word: (match[1].lower(), match[2]) for word, match in zip(new, map(_LATIN_WORD.fullmatch, new)) if match}
+        self._encode_stems(list({stem for stem, _ in latin.values()}.difference(self.stems)))
+        other = list(new.difference(latin).union({tail for _, tail in latin.values()}).difference(self.known))
+        for word, found in zip(other, self.tokenizer.encode_batch_fast(other, add_special_tokens=False)):
+            self.known[word] = array("I", found.ids).tobytes()
+        for word, (stem, tail) in latin.items():
+            self.known[word] = self.stems[stem] + self.known[tail] if tail else self.stems[stem]
         return b"".join(map(self.known.__getitem__, words))
 
-
-def _stem_and_tail(word: str) -> tuple[str, str]:
-    """A word without its closing punctuation, which is always tokenised apart from a letter or digit."""
-    stem = word.rstrip(string.punctuation)
-    if not stem or not stem[-1].isalnum():
-        stem = word
-    lower = stem.lower()
-    return lower if _LATIN.fullmatch(lower) else stem, word[len(stem):]
+    def _encode_stems(self, stems: list[str]) -> None:
+        for i in range(0, len(stems), _JOINED_WORDS):
+            some = stems[i:i + _JOINED_WORDS]
+            text, _ = codecs.charmap_decode(" ".join(some).encode(), "strict", _BYTE_LETTERS)
+            ids = np.array(self.plain.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
+            stops = (4 * (np.flatnonzero(self.ends[ids]) + 1)).tolist()
+            data = ids.tobytes()
+            for stem, start, stop in zip(some, [0, *stops[:-1]], stops, strict=True):
+                self.stems[stem] = data[start:stop]
 
 
 def pack(items: DataFrame, capacity: int) -> DataFrame:

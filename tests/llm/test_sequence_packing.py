@@ -20,6 +20,7 @@ def plain_ids(text):
 
 TEXTS = ["", None, " ", "It's a test's  test\n\tof WORDS\x0b\x1c\x85end", "ΣΑΣ Σ é é ́ x́",
          "<|endoftext|> a<|startoftext|>b", "漢字 かな 12345  wide   no-break", "word " * 9000, "x" * 30_000,
+         "ƁƏƆ, Ɓa. ɓ ǅ İstanbul ŸÉÎ!",
          "Don't (stop)... i'LL, x'S. 3.5% €. é., ½! a_b_ dogs' é́, a\u0301."]
 
 
