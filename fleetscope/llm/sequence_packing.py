@@ -39,7 +39,7 @@ EPOCHS = 2
 POPULATION = 4
 GENERATIONS = 12
 SETTLED = 0.999
-_CACHED_CHARS = 3 << 20
+_CACHED_CHARS = 6 << 20
 _PART_CHARS = 1 << 22
 _JOINED_WORDS = 1000
 # Latin letters whose small form is one letter of the same Unicode blocks.
