@@ -59,17 +59,19 @@ def run_export_records_json(spark: SparkSession, base: str) -> DataFrame:
 
 
 def run_write_datalog_segments(spark: SparkSession, base: str) -> DataFrame:
-    segs = D.segment_files(ingested(spark, base), D.DEFAULT_SEGMENT_BYTES, gzipped=False)
+    """Write the archive as framed files, a folder per host, and list them."""
     out = run_folder(spark, "write_datalog_segments")
-    segs.write.mode("overwrite").partitionBy("host").parquet(out)
-    back = spark.read.parquet(out)
-    return back.select("host", "segment", "frames", "bytes", "first_ts", "last_ts")
+    written = D.write_segments(D.segment_files(ingested(spark, base)), f"{out}/files")
+    written.write.parquet(f"{out}/index")
+    return spark.read.parquet(f"{out}/index").select("host", "segment", "frames", "bytes", "first_ts", "last_ts")
 
 
 def run_batch_records(spark: SparkSession, base: str) -> DataFrame:
-    d = D.batch_records(ingested(spark, base), 300)
+    d = D.batch_records(ingested(spark, base), 300).withColumn("bytes", D.payload_bytes())
     out = run_folder(spark, "batch_records")
-    d.withColumn("bytes", D.payload_bytes()).write.mode("overwrite").partitionBy("host", "batch_start").parquet(out)
+    # Folder names turn '' into null and digits into numbers, so both values stay in the rows as well.
+    d = d.withColumn("host_folder", F.col("host")).withColumn("batch_folder", F.col("batch_start"))
+    d.write.mode("overwrite").partitionBy("host_folder", "batch_folder").parquet(out)
     back = spark.read.parquet(out)
     return back.groupBy("host", "batch_start").agg(F.count(F.lit(1)).alias("records"), F.sum("bytes").alias("bytes"))
 

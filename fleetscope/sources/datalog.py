@@ -17,9 +17,11 @@ from __future__ import annotations
 import gzip
 import struct
 import sys
+import uuid
 import zlib
 
 import pyarrow as pa
+from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -43,14 +45,14 @@ FRAME_SCHEMA = T.StructType([
 ])
 
 RECORD_SCHEMA = (
-    "struct<metadata: struct<name: string, timestamp: bigint, tags: map<string,string>, "
+    "struct<metadata: struct<name: variant, timestamp: bigint, tags: map<string,string>, "
     "insightType: string, insightMappingId: string>, data: variant>"
 )
 
 
 def read_datalog(spark: SparkSession, path: str) -> DataFrame:
-    """Datalog files under ``path`` as ``path, modified, length, content`` rows."""
-    df = spark.read.format("binaryFile").load(path)
+    """Datalog files in ``path`` and its subfolders as ``path, modified, length, content`` rows."""
+    df = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path)
     return df.select("path", F.col("modificationTime").alias("modified"), "length", "content")
 
 
@@ -109,24 +111,28 @@ def decode_records(frames: DataFrame) -> DataFrame:
 
     A payload is accepted when it is exactly one JSON object (no trailing
     text), has an object ``metadata`` and a non-empty string ``metadata.name``.
+    JSON white space may surround it; strings in single quotes are not JSON.
     Adds ``ok, reason, name, ts, record_type, mapping_id, tags, n_tags, data,
     data_null``; rejected rows have null record columns.
     """
     f = frames.filter(F.col("error").isNull())
-    p = F.col("payload")
+    p = F.btrim("payload", F.lit(" \t\r\n"))
+    json = {"allowSingleQuotes": "false"}
     strict = (
-        F.ltrim(p).startswith("{")
-        & F.rtrim(p).endswith("}")
+        p.startswith("{")
+        & p.endswith("}")
         & (F.json_array_length(F.concat(F.lit("["), p, F.lit("]"))) == 1)
+        & F.from_json(p, "map<string,string>", json).isNotNull()
     )
     r = f.withColumn("_valid", F.coalesce(strict, F.lit(False))).withColumn(
-        "_r", F.when(F.col("_valid"), F.from_json(p, RECORD_SCHEMA))
+        "_r", F.when(F.col("_valid"), F.from_json(p, RECORD_SCHEMA, json))
     )
     meta = F.col("_r.metadata")
+    name = F.when(F.schema_of_variant(meta["name"]) == "STRING", F.try_variant_get(meta["name"], "$", "string"))
     reason = (
         F.when(~F.col("_valid") | F.col("_r").isNull(), F.lit("invalid_json"))
         .when(meta.isNull(), F.lit("no_metadata"))
-        .when(F.coalesce(meta["name"], F.lit("")) == "", F.lit("no_name"))
+        .when(F.coalesce(name, F.lit("")) == "", F.lit("no_name"))
     )
     r = r.withColumn("reason", reason).withColumn("ok", F.col("reason").isNull())
 
@@ -136,7 +142,7 @@ def decode_records(frames: DataFrame) -> DataFrame:
     stamp = meta["timestamp"]
     r = r.select(
         "file", "seq", "payload", "ok", "reason",
-        keep(meta["name"]).alias("name"),
+        keep(name).alias("name"),
         keep(F.when(stamp > 0, F.timestamp_millis(stamp))).alias("ts"),
         keep(F.coalesce(meta["insightType"], F.lit("EVENT"))).alias("record_type"),
         keep(meta["insightMappingId"]).alias("mapping_id"),
@@ -301,9 +307,9 @@ def segment_files(records: DataFrame, max_bytes: int = DEFAULT_SEGMENT_BYTES, gz
         F.max("ts").alias("last_ts"),
         F.array_sort(F.collect_list(F.struct("_rk", "_frame"))).alias("_frames"),
     )
-    content = F.aggregate(F.col("_frames"), F.lit(b"").cast("binary"), lambda acc, x: F.concat(acc, x["_frame"]))
+    content = F.unhex(F.array_join(F.transform("_frames", lambda x: F.hex(x["_frame"])), ""))
     suffix = ".bin.gz" if gzipped else ".bin"
-    path = F.concat(F.col("host"), F.lit("/segment-"), F.lpad(F.col("segment").cast("string"), 6, "0"), F.lit(suffix))
+    path = F.concat(F.lit("host-"), F.url_encode("host"), F.lit("/segment-"), F.lpad(F.col("segment").cast("string"), 6, "0"), F.lit(suffix))
     out = g.select(path.alias("path"), "host", "segment", "frames", "bytes", "first_ts", "last_ts",
                    content.alias("content"))
     if gzipped:
@@ -311,6 +317,28 @@ def segment_files(records: DataFrame, max_bytes: int = DEFAULT_SEGMENT_BYTES, gz
     return out
 
 
+def write_segments(segments: DataFrame, folder: str) -> DataFrame:
+    """Write the files of ``segment_files`` under ``folder``; one row per file, without its content.
+
+    The files are written when the result is evaluated.  Each appears under its
+    name only when it is whole, so a repeated task replaces it and never appends.
+    """
+    described = segments.drop("content")
+
+    def write(batches):
+        for batch in batches:
+            for path, content in zip(batch["path"], batch["content"]):
+                store, target = FileSystem.from_uri(f"{folder}/{path.as_py()}")
+                store.create_dir(target.rpartition("/")[0])
+                unfinished = f"{target}.{uuid.uuid4().hex}.tmp"
+                with store.open_output_stream(unfinished, compression=None) as out:
+                    out.write(content.as_buffer())
+                store.move(unfinished, target)
+            yield batch.drop_columns(["content"])
+
+    return segments.select(*described.columns, "content").mapInArrow(write, described.schema)
+
+
 @F.pandas_udf(T.BinaryType())
 def _gzip(col):
     return col.map(lambda b: gzip.compress(bytes(b)) if b is not None else None)

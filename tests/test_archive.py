@@ -65,6 +65,16 @@ def test_records_and_rejects(spark):
     assert recs[("/f/plain.bin", 1)]["data_null"]
 
 
+# Made-up payloads at the border of what counts as a JSON record.
+def test_only_strict_json_with_a_text_name_is_a_record(spark):
+    payloads = [b'\n\t {"metadata":{"name":"padded"}}\r\n', b"{'metadata':{'name':'single'}}", b'{"metadata":{"name":123}}',
+                b'{"metadata":{"name":null}}', b'{"metadata":"text"}', b'{"metadata":{"name":"a"}},{"metadata":{"name":"b"}}']
+    frames = D.decode_frames(files_df(spark, {"/j.bin": b"".join(map(frame, payloads))}))
+    got = [(r["name"], r["reason"]) for r in D.decode_records(frames).orderBy("seq").collect()]
+    assert got == [("padded", None), (None, "invalid_json"), (None, "no_name"), (None, "no_name"), (None, "no_metadata"),
+                   (None, "invalid_json")]
+
+
 def test_dedupe_ignores_tag_order_and_repeats(spark):
     p1 = b'{"metadata":{"name":"n","timestamp":5,"tags":{"a":"1","b":"2"}},"data":{"x":2}}'
     p2 = b'{"metadata":{"name":"n","timestamp":5,"tags":{"b":"2","a":"1","a":"1"}},"data":{"x":1}}'
@@ -97,6 +107,19 @@ def test_segments_roll_and_read_back(spark):
     assert back.filter(F.col("error").isNull()).count() == 20
 
 
+def test_written_segments_are_files_that_hold_every_record_once(spark, tmp_path):
+    # Made-up hosts whose names need care in paths; one record has no host.
+    payloads = [rec("m", 1000 + i, tags={"host": h} if h else {"zone": "z"}) for i in range(4) for h in ("a/b ü", "10", "")]
+    records, _ = D.ingest_archive(files_df(spark, {"/s.bin": b"".join(map(frame, payloads))}))
+    for gzipped in (False, True):
+        folder = f"{tmp_path}/{gzipped}"
+        segments = D.write_segments(D.segment_files(records, 200, gzipped), folder)
+        hosts = [{r["host"] for r in segments.collect()} for _ in range(2)]
+        assert hosts == [{"a/b ü", "10", ""}] * 2
+        back = D.decode_frames(D.read_datalog(spark, folder)).collect()
+        assert sorted(r["payload"].encode() for r in back) == sorted(payloads)
+
+
 def test_retain_by_size_keeps_newest(spark):
     payloads = [rec("m", 1000 + i) for i in range(5)]
     records, _ = D.ingest_archive(files_df(spark, {"/k.bin": b"".join(frame(p) for p in payloads)}))
