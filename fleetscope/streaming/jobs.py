@@ -105,7 +105,7 @@ _THIN_STATE = "last_value double"
 
 
 def _final_values_state(key, pdfs, state):
-    """Per host and metric: remember the latest value; emit it on removal."""
+    """Per host and metric: remember the latest value; emit it on every removal, as 'shutdown' when the node shuts down."""
     last = state.get[0] if state.exists else None
     out = []
     for pdf in pdfs:
@@ -114,8 +114,8 @@ def _final_values_state(key, pdfs, state):
             v = row.value if row.kind == "gauge" else row.count
             if v is not None and not pd.isna(v):
                 last = float(v)
-            if bool(row.removed) and not bool(row.shutting_down) and row.route != "drop":
-                out.append((row.host, row.name, row.ts, "final", last))
+            if bool(row.removed) and row.route != "drop":
+                out.append((row.host, row.name, row.ts, "shutdown" if row.shutting_down else "final", last))
     state.update((last,))
     if out:
         yield pd.DataFrame(out, columns=["host", "name", "ts", "source", "last_value"])
@@ -123,7 +123,8 @@ def _final_values_state(key, pdfs, state):
 
 def stream_thin(routed_snapshots: DataFrame, k: int = 10) -> DataFrame:
     """Archive thinning (every k-th tick of a host) plus final values of removed
-    metrics, kept in per-metric state across micro-batches."""
+    metrics, kept in per-metric state across micro-batches.  ``thinned_rows``
+    turns what the stream has written into its result."""
     ticks = routed_snapshots.filter(F.col("tick") % F.lit(k) == 0).select(
         "host", "name", "ts", F.lit("tick").alias("source"), F.lit(None).cast("double").alias("last_value"))
     finals = routed_snapshots.select("host", "name", "ts", "tick", "kind", "value", "count", "removed",
@@ -132,6 +133,17 @@ def stream_thin(routed_snapshots: DataFrame, k: int = 10) -> DataFrame:
     return ticks.unionByName(finals)
 
 
+def thinned_rows(written: DataFrame) -> DataFrame:
+    """Rows written by ``stream_thin``, each once, with only the latest removal of a metric.
+
+    A metric whose latest removal came with a shutdown has no final row.
+    """
+    written = written.select("host", "name", "ts", "source", "last_value")
+    removal = F.max_by(F.struct("ts", "source", "last_value"), "ts").alias("r")
+    latest = written.filter("source != 'tick'").groupBy("host", "name").agg(removal).select("host", "name", "r.*")
+    return written.filter("source = 'tick'").distinct().unionByName(latest.filter("source = 'final'"))
+
+
 _SESSION_KEY = ["metric", "cluster", "dc", "rack", "instance", "labels_json"]
 _SESSION_OUT = ("metric string, cluster string, dc string, rack string, instance string, labels_json string, "
                 "start timestamp, end timestamp")
