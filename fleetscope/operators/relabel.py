@@ -152,11 +152,12 @@ HELPER_LABEL = "exported_name"
 
 #: How the parts of an agent metric's dotted name become a metric name and labels.
 #: ``*`` is the measure, which ends the new name; ``<x>`` is the value of label x,
-#: and ``<x+>`` takes all parts that are left.  Parts end at ``.`` or ``-``.
+#: and ``<x+>`` takes all parts that are left.  A closing ``+`` ignores any
+#: parts that are left.  Parts end at ``.`` or ``-``.
 DATABASE_NAMES = {
     "table.*.<keyspace>.<table>": "table",
     "keyspace.*.<keyspace>": "keyspace",
-    "thread_pools.*.<pool_type>.<pool_name>": "thread_pools",
+    "thread_pools.*.<pool_type>.<pool_name>.+": "thread_pools",
     "client_request.*.<request_type>": "client_request",
     "client_request.*.<request_type>.<cl>": "client_request",
     "cache.*.<cache_name>": "cache",
@@ -194,8 +195,8 @@ def _named(parts: Column, layouts: dict[str, str], prefix: str) -> Column:
     """Struct (name, labels) by the first layout that fits the parts; null if none does."""
     found = None
     for layout, family in layouts.items():
-        words = layout.split(".")
-        open_ended = words[-1].endswith("+>")
+        words = layout.removesuffix(".+").split(".")
+        open_ended = layout.endswith((".+", "+>"))
         fits = F.size(parts) >= len(words) if open_ended else F.size(parts) == len(words)
         name, labels = F.lit(prefix + family), []
         for i, word in enumerate(words):

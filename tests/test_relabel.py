@@ -68,6 +68,8 @@ def test_agent_series_are_named_by_their_parts(spark):
         ("collectd_dbagent_micros_bucket_103", ns + "client_request.latency.read.one", "db_client_request_latency_cl_bucket", "cl=one,le=103,request_type=read"),
         ("collectd_dbagent_histogram_p99", ns + "table.read_latency.ks.t1", "db_table_read_latency", "keyspace=ks,quantile=.99,table=t1"),
         ("collectd_dbagent_counter_total", ns + "streaming.out.10.0.0.7", "db_streaming_out_total", "peer_ip=10.0.0.7"),
+        ("collectd_dbagent_gauge", ns + "thread_pools.pending_tasks.request.mutation", "db_thread_pools_pending_tasks", "pool_name=mutation,pool_type=request"),
+        ("collectd_dbagent_gauge", ns + "thread_pools.pending_tasks.transport.native.transport.requests", "db_thread_pools_pending_tasks", "pool_name=native,pool_type=transport"),
         ("collectd_dbagent_gauge", "jvm.memory.pools.eden.used", "db_jvm_memory_pool_used", "pool_name=eden"),
         ("collectd_dbagent_gauge", ns + "table.read_latency", None, None),
         ("collectd_dbagent_meter_rate_1m", ns + "cql.count", None, None),
