@@ -17,9 +17,6 @@ from fleetscope.llm import exact_dedup, language_id, quality_classifier, sequenc
 from fleetscope.session import run_folder
 from fleetscope.sources.tables import read_table
 
-#: A profile with no relation to any known language has a cosine within 0.1 of zero.
-LEAST_COSINE = 0.1
-
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that resemble texts labelled bad."""
@@ -29,9 +26,13 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents in no known language; ``lang`` becomes the language found in the text."""
+    """Drop documents in no known language; ``lang`` becomes the language found in the text.
+
+    The score does not count: a clean text of one word has few letter triples,
+    so its cosine can be as low as that of an unrelated text.
+    """
     found = language_id.identify_languages(docs, language_id.learn_prototypes(docs.filter(language_id.learned_rows())))
-    kept = found.filter((F.col("language.lang") != language_id.UNKNOWN) & (F.col("language.score") >= LEAST_COSINE))
+    kept = found.filter(F.col("language.lang") != language_id.UNKNOWN)
     return kept.withColumn("lang", F.col("language.lang")).select(*docs.columns)
 
 
