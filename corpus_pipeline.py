@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetscope.llm import exact_dedup, language_id, quality_classifier, sequence_packing, simhash_dedup
@@ -38,12 +38,14 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def drop_exact_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each text."""
-    return _without(docs, exact_dedup.mark_exact_duplicates(docs).filter("not kept"))
+    marked = exact_dedup.mark_exact_duplicates(docs)
+    return _kept_once(docs, marked.select(_document_key(F.col("digest")), "kept"))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the first document of each group of near copies."""
-    return _without(docs, simhash_dedup.link_near_duplicates(docs).filter("doc_id != component_id"))
+    linked = simhash_dedup.link_near_duplicates(_keyed(docs), id_col="document_key")
+    return _kept_once(docs, linked.select("document_key", (F.col("document_key") == F.col("component_id")).alias("kept")))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -60,11 +62,30 @@ STAGES = [
 ]
 
 
-def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
-    """``docs`` without the ids of ``dropped``, written first so that Spark knows their size for the join."""
+def _document_key(digest: Column) -> Column:
+    """Key of an id and a text, in the order of the ids; rows without an id come last."""
+    name = F.coalesce(F.lpad(F.col("doc_id").cast("string"), 20, "0"), F.lit("~"))
+    return F.concat(name, digest).alias("document_key")
+
+
+def _keyed(docs: DataFrame) -> DataFrame:
+    return docs.select("*", _document_key(exact_dedup.sha256_hex(F.coalesce("text", F.lit("")))))
+
+
+def _kept_once(docs: DataFrame, marked: DataFrame) -> DataFrame:
+    """One row of every document that ``marked`` (document_key, kept) keeps.
+
+    Ids may be missing, repeated or shared by different texts.  The documents
+    to drop and those with several rows are written first, so that Spark knows
+    their size for the joins.
+    """
     folder = run_folder(docs.sparkSession, "dropped")
-    dropped.select("doc_id").write.parquet(folder)
-    return docs.join(docs.sparkSession.read.parquet(folder), "doc_id", "left_anti").select(*docs.columns)
+    found = marked.groupBy("document_key").agg(F.bool_or("kept").alias("kept"), F.count("*").alias("copies"))
+    found.filter("not kept or copies > 1").select("document_key", "kept").write.parquet(folder)
+    listed = docs.sparkSession.read.parquet(folder)
+    single = _keyed(docs).join(listed, "document_key", "left_anti")
+    repeated = _keyed(docs).join(listed.filter("kept"), "document_key", "left_semi").dropDuplicates(["document_key"])
+    return single.unionByName(repeated).select(*docs.columns)
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:

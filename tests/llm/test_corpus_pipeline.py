@@ -16,3 +16,13 @@ def test_documents_of_one_word_have_a_language(spark):
     kept = corpus_pipeline.keep_known_languages(spark, docs, "")
     assert kept.columns == docs.columns
     assert {r.doc_id for r in kept.collect()} == {i for i, _, _ in long + short}
+
+
+def test_dedup_keeps_one_row_of_each_text_whatever_the_ids(spark):
+    # Invented documents: a repeated row, missing ids, and an id with two texts of which one is a copy.
+    a, b, c, d = (" ".join(f"{word}{i}" for i in range(50)) for word in ("red", "green", "blue", "white"))
+    docs = documents(spark, [(i, text, "en") for i, text in [(1, a), (1, a), (None, b), (None, b), (2, c), (3, c), (2, d), (None, d)]])
+    for stage in (corpus_pipeline.drop_exact_duplicates, corpus_pipeline.drop_near_duplicates):
+        kept = stage(spark, docs, "")
+        assert kept.columns == docs.columns
+        assert sorted(r.text for r in kept.collect()) == sorted([a, b, c, d])
