@@ -9,6 +9,9 @@ from html.parser import HTMLParser
 import numpy as np
 
 HIDDEN = {"head", "script", "style", "template", "noscript", "svg", "iframe", "object"}
+#: Tags that can stand in a head, without and with content; anything else ends it, as its end tag may be left out.
+HEAD_TAGS = {"html", "head", "base", "basefont", "bgsound", "link", "meta"}
+HEAD_ELEMENTS = {"title", "noframes", "noscript", "script", "style", "template"}
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
 INLINE = {
     "a", "abbr", "acronym", "b", "bdi", "bdo", "big", "cite", "code", "data", "del", "dfn", "em", "font", "i", "ins", "kbd",
@@ -37,7 +40,7 @@ class PageTree(HTMLParser):
         self.text: list[list[str]] = [[]]
         self.linked = [0]
         self._open, self._run, self._links = [0], None, 0
-        self._hidden: str | None = None
+        self._hidden: list[str] = []  # the open hidden element, and in a head the open element in it
         self.feed(html)
         self.close()
 
@@ -52,12 +55,14 @@ class PageTree(HTMLParser):
         return len(self.tag) - 1
 
     def handle_starttag(self, tag, attrs):
+        if self._hidden == ["head"] and tag in HEAD_ELEMENTS:
+            self._hidden.append(tag)
+        elif self._hidden == ["head"] and tag not in HEAD_TAGS or self._hidden[:1] == ["head"] and tag == "body":
+            self._hidden = []
         if self._hidden:
-            if self._hidden != "head" or tag != "body":
-                return
-            self._hidden = None
+            return
         if tag in HIDDEN:
-            self._hidden = tag
+            self._hidden = [tag]
         elif tag in VOID:
             if tag == "hr":
                 self._run = None
@@ -84,7 +89,8 @@ class PageTree(HTMLParser):
 
     def handle_endtag(self, tag):
         if self._hidden:
-            self._hidden = None if tag == self._hidden else self._hidden
+            if tag in self._hidden:
+                del self._hidden[self._hidden.index(tag):]
         elif tag == "a":
             self._links = max(0, self._links - 1)
         elif tag not in INLINE and tag not in VOID:
@@ -95,6 +101,8 @@ class PageTree(HTMLParser):
             self._run, self._links = None, 0
 
     def handle_data(self, data):
+        if self._hidden == ["head"] and data.strip():
+            self._hidden = []
         if self._hidden or self._run is None and not data.strip():
             return
         if self._run is None:

@@ -32,6 +32,12 @@ def test_page_with_broken_markup(model):
     assert model.extract([page]) == [f"A & B\n{SENTENCES[3]} next line <3\n{SENTENCES[5]}"]
 
 
+def test_head_ends_without_its_end_tag():
+    head = "<head><meta charset=utf-8><title>T</title><noscript><img src=x><p>no</p></noscript><style>p {}</style>"
+    for rest in ("<article><p>Some text.</article>", "Some text.", "</head><p>Some text.", "<body><p>Some text."):
+        assert [b for b in PageTree(head + rest).blocks() if b] == ["Some text."]
+
+
 def test_decoding_finds_the_best_choice_without_contradictions():
     rng = random.Random(1)
     for _ in range(200):
