@@ -54,14 +54,16 @@ def read_final(spark: SparkSession, sink: str, keys) -> DataFrame:
     return g.select(*keys, "_r.*")
 
 
-def stream_sample(snapshots: DataFrame, every: str = "30 seconds", lateness: str = "1 hour") -> DataFrame:
+def stream_sample(readings: DataFrame, every: str = "30 seconds") -> DataFrame:
     """Tumbling sample: per host, raw name and window the reading with the
-    greatest ts (ties: greatest tick, then count, then value)."""
+    greatest ts (ties: greatest tick, then count, then value).
+
+    Samples each micro-batch by itself.  Applied again to everything the
+    batches have written it merges them, so a reading counts however late it
+    arrives, and the stream keeps no state."""
     pick = F.max(F.struct("ts", "tick", "count", "value"))
-    g = snapshots.withWatermark("ts", lateness).groupBy(F.window("ts", every).alias("w"), "host", "name").agg(
-        pick.alias("r"))
-    return g.select("host", "name", F.col("w.start").alias("window_start"), F.col("r.ts").alias("ts"),
-                    F.col("r.value").alias("value"), F.col("r.count").alias("count"))
+    g = readings.groupBy(F.window("ts", every).alias("w"), "host", "name").agg(pick.alias("r"))
+    return g.select("host", "name", F.col("w.start").alias("window_start"), "r.*")
 
 
 def _version_of(ts, versions) -> "F.Column":
