@@ -60,6 +60,23 @@ def _combine(keyed: DataFrame, salts: int) -> DataFrame:
         F.max("keep_id").alias("keep_id"), F.sum("group_size").alias("group_size"))
 
 
+def keep_distinct_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", salts: int = SALTS) -> DataFrame:
+    """One whole row of ``docs`` for every distinct text: that with the largest id.
+
+    The other columns travel with the text through the same steps, so documents
+    are never joined back.  Of rows that are equal in id and text, any one stays.
+    """
+    others = [c for c in docs.columns if c != text_col]
+    row = F.struct(F.struct(F.col(id_col).alias("id")).alias("order"), F.col(text_col).isNull().alias("missing"),
+                   *(F.col(c).alias(f"c{i}") for i, c in enumerate(others)))
+    keyed = docs.select(F.coalesce(F.col(text_col), F.lit("")).alias("text"), row.alias("row"))
+    keyed = keyed.select(F.xxhash64("text").alias("digest"), "text", F.pmod(F.xxhash64("row.order"), F.lit(salts)).alias("salt"), "row")
+    largest = F.max_by("row", "row.order").alias("row")
+    kept = keyed.groupBy("digest", "text", "salt").agg(largest).groupBy("digest", "text").agg(largest)
+    text = F.when(~F.col("row.missing"), F.col("text")).alias(text_col)
+    return kept.select(*(text if c == text_col else F.col(f"row.c{others.index(c)}").alias(c) for c in docs.columns))
+
+
 def run_exact_duplicates(spark: SparkSession, base: str) -> DataFrame:
     """Exact duplicates among the whole texts of ``documents``."""
     return mark_exact_duplicates(read_table(spark, base, "documents")).withColumnRenamed("digest", "text_sha256")

@@ -129,8 +129,8 @@ def learn_prototypes(docs: DataFrame, text_col: str = "text", lang_col: str = "l
     return {str(lang): own.sort_values("pos")["x"].to_numpy() for lang, own in found.groupby("lang") if own["x"].any()}
 
 
-def identify_languages(docs: DataFrame, prototypes: dict[str, np.ndarray], text_col: str = "text") -> DataFrame:
-    """``docs`` with the struct column ``language`` (lang, score) predicted from every whole text."""
+def identify_languages(docs: DataFrame, prototypes: dict[str, np.ndarray], text_col: str = "text", result_col: str = "language") -> DataFrame:
+    """``docs`` with the struct column ``result_col`` (lang, score) predicted from every whole text."""
     names = sorted(prototypes)
     unit = np.array([prototypes[n] / np.linalg.norm(prototypes[n]) for n in names]).reshape(-1, DIMENSIONS)
 
@@ -150,7 +150,7 @@ def identify_languages(docs: DataFrame, prototypes: dict[str, np.ndarray], text_
         return pd.DataFrame({"lang": lang, "score": np.where(length > 0, cosine.max(axis=1).clip(0, 1), 0.0)})
 
     # Otherwise a filter on the result would make Spark predict twice.
-    return docs.withColumn("language", predict.asNondeterministic()(F.col(text_col)))
+    return docs.withColumn(result_col, predict.asNondeterministic()(F.col(text_col)))
 
 
 def learned_rows(id_col: str = "doc_id") -> Column:

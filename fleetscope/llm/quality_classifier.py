@@ -8,8 +8,10 @@ on labelled texts that the dictionaries have not seen.  Whole texts are
 compressed in short windows, so that a dictionary counts as much at the end of
 a long text as at its start.
 
-Learning reads a bounded sample of labelled rows (``SAMPLE_ROWS``), one window
-from a random place of each; scoring reads every text.
+Learning reads a bounded sample of labelled rows (``SAMPLE_ROWS``).  Two thirds
+of them build the dictionaries, which hold 64 KB each: one window from a random
+place of every text is enough for that.  The curve is fitted on the others'
+whole texts, as scoring reads whole texts too.
 
 Defined cases: a null text counts as empty; an empty text gets the score of a
 zero difference; rows without a label or with a null id are not learned from;
@@ -28,6 +30,7 @@ import zstandard
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fleetscope.llm.sampling import sample_by_id
 from fleetscope.session import ship_by_value
 from fleetscope.sources.tables import read_table
 
@@ -71,24 +74,6 @@ def _compressor(content: bytes) -> zstandard.ZstdCompressor:
     return zstandard.ZstdCompressor(dict_data=words, write_checksum=False, write_content_size=False, write_dict_id=False)
 
 
-def fit_quality(samples: list[tuple[bytes, int]]) -> QualityModel:
-    """Model from labelled samples; two thirds build the dictionaries and the rest the curve."""
-    labels = [label for _, label in samples]
-    if len(set(labels)) < 2:
-        share = np.clip(np.mean(labels) if labels else 0.5, 1e-6, 1 - 1e-6)
-        return QualityModel(offset=float(np.log(share / (1 - share))))
-    build, check = [], []
-    for label in (0, 1):
-        own = [s for s in samples if s[1] == label]
-        cut = max(1, 2 * len(own) // 3)
-        build.append(_dictionary([text for text, _ in own[:cut]]))
-        check += own[cut:] or own
-    model = QualityModel(good=build[1], bad=build[0])
-    x = np.array([model.difference(text) for text, _ in check])
-    model.slope, model.offset = fit_logistic(x, np.array([label for _, label in check], float))
-    return model
-
-
 def _dictionary(texts: list[bytes]) -> bytes:
     windows = [t[i:i + WINDOW] for t in texts for i in range(0, len(t), WINDOW)]
     try:
@@ -116,23 +101,43 @@ def train_quality(docs: DataFrame, labels: DataFrame, learn: Column, id_col: str
     """Fit a model on at most ``sample_rows`` labelled documents for which ``learn`` holds."""
     chosen = labels.filter(learn & F.col(label_col).isNotNull() & F.col(id_col).isNotNull()).select(
         F.col(id_col).alias("id"), (F.col(label_col) > 0).cast("int").alias("label"))
-    chosen = chosen.orderBy(F.xxhash64("id"), "id", "label").limit(sample_rows)
     texts = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col), F.lit("")).cast("binary").alias("text"))
+    rows = texts.join(F.broadcast(sample_by_id(chosen, sample_rows)), "id").withColumn("builds", F.pmod(F.xxhash64("id", F.lit(1)), F.lit(3)) > 0)
     # A window at a place drawn from the id, so that no part of long texts is preferred.
     place = F.pmod(F.xxhash64("id"), F.greatest(F.lit(1), F.octet_length("text") - SAMPLE_BYTES)).cast("int") + 1
-    rows = texts.join(F.broadcast(chosen), "id").select("id", F.substring("text", place, F.lit(SAMPLE_BYTES)).alias("text"), "label")
-    found = sorted((zlib.crc32(str(r.id).encode()), bytes(r.text), r.label) for r in rows.collect())
-    return fit_quality([(text, label) for _, text, label in found])
+    windows = rows.filter("builds").select("id", F.substring("text", place, F.lit(SAMPLE_BYTES)).alias("text"), "label")
+    found = sorted((zlib.crc32(str(r.id).encode()), bytes(r.text), r.label) for r in windows.collect())
+    model = QualityModel(*(_dictionary([text for _, text, label in found if label == wanted]) for wanted in (1, 0)))
+
+    @F.pandas_udf("double")
+    def difference(texts: pd.Series) -> pd.Series:
+        return texts.map(model.difference).astype(float)
+
+    measured = rows.select("id", "label", "builds", difference("text").alias("difference"))
+    checked = measured.filter("not builds").collect()
+    if len({r.label for r in checked}) < 2:  # too few rows to hold any back
+        checked = measured.collect()
+    return calibrated(model, sorted((r.difference, r.label) for r in checked))
+
+
+def calibrated(model: QualityModel, measured: list[tuple[float, int]]) -> QualityModel:
+    """``model`` with the curve that turns differences into shares of good labels."""
+    x, y = np.array(measured, float).reshape(-1, 2).T
+    if len(set(y)) < 2:
+        share = np.clip(y.mean() if len(y) else 0.5, 1e-6, 1 - 1e-6)
+        return QualityModel(offset=float(np.log(share / (1 - share))))
+    model.slope, model.offset = fit_logistic(x, y)
+    return model
 
 
-def score_quality(docs: DataFrame, model: QualityModel, text_col: str = "text") -> DataFrame:
-    """``docs`` with the model's score of every whole text in a column ``quality_score``."""
+def score_quality(docs: DataFrame, model: QualityModel, text_col: str = "text", score_col: str = "quality_score") -> DataFrame:
+    """``docs`` with the model's score of every whole text in a column ``score_col``."""
     @F.pandas_udf("double")
     def score(texts: pd.Series) -> pd.Series:
         return texts.fillna("").map(model.score).astype(float)
 
     # Otherwise a filter on the score would make Spark compute it twice.
-    return docs.withColumn("quality_score", score.asNondeterministic()(F.col(text_col)))
+    return docs.withColumn(score_col, score.asNondeterministic()(F.col(text_col)))
 
 
 def learned_rows(id_col: str = "doc_id") -> Column:

@@ -30,6 +30,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fleetscope.llm.sampling import sample_by_id
 from fleetscope.session import ship_by_value
 from fleetscope.sources.tables import read_table
 
@@ -151,14 +152,13 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, learn: Column, id_col: st
     """
     chosen = labels.filter(learn & F.col(label_col).isNotNull() & F.col(id_col).isNotNull()).select(
         F.col(id_col).alias("id"), (F.col(label_col) > 0).cast("int").alias("label"))
-    chosen = chosen.orderBy(F.xxhash64("id"), "id", "label").limit(sample_rows)
 
     @F.pandas_udf("binary")
     def terms(texts: pd.Series) -> pd.Series:
         return texts.map(lambda text: np.sort(np.fromiter(hashed_terms(text), np.uint32)).tobytes())
 
     texts = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
-    rows = texts.join(F.broadcast(chosen), "id").select("id", terms("text").alias("terms"), "label").collect()
+    rows = texts.join(F.broadcast(sample_by_id(chosen, sample_rows)), "id").select("id", terms("text").alias("terms"), "label").collect()
     found = sorted((zlib.crc32(str(r.id).encode()), bytes(r.terms), r.label) for r in rows)
     return fit_toxicity((np.frombuffer(terms, np.uint32), label) for _, terms, label in found)
 

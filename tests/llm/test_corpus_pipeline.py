@@ -1,3 +1,5 @@
+from pyspark.sql import functions as F
+
 import corpus_pipeline
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long"
@@ -26,3 +28,30 @@ def test_dedup_keeps_one_row_of_each_text_whatever_the_ids(spark):
         kept = stage(spark, docs, "")
         assert kept.columns == docs.columns
         assert sorted(r.text for r in kept.collect()) == sorted([a, b, c, d])
+
+
+def test_columns_of_any_name_pass_the_filtering_stages(spark, sf001):
+    docs = spark.read.parquet(f"{sf001}/documents.parquet")
+    taken = ("quality_score", "language", "document_key", "row", "digest", "kept", "id", "component_id", "Salt")
+    wide = docs.select("*", *(F.col("doc_id").alias(name) for name in taken), F.create_map("lang", "source").alias("tags"))
+    for _, stage in corpus_pipeline.STAGES[:-1]:
+        kept = stage(spark, wide, sf001)
+        assert kept.columns == wide.columns
+        rows = kept.select("doc_id", *taken).collect()
+        assert 0 < len(rows) <= 1000 and all(set(r) == {r.doc_id} for r in rows)
+
+
+def test_whole_run_packs_what_the_stages_keep(spark, sf001):
+    docs = spark.read.parquet(f"{sf001}/documents.parquet")
+    pieces = corpus_pipeline.run(spark, sf001)
+    for _, stage in corpus_pipeline.STAGES[:-1]:
+        docs = stage(spark, docs, sf001)
+    kept = {r.doc_id for r in docs.select("doc_id").collect()}
+    rows = pieces.collect()
+    assert {r.doc_id for r in rows} == kept and 0.7 < len(kept) / 1000 < 1
+    filled = {}
+    for r in rows:
+        filled.setdefault(r.sequence_id, []).append((r.offset, r.length))
+    for parts in filled.values():  # pieces follow each other without gaps
+        assert [start for start, _ in sorted(parts)] == [sum(n for _, n in sorted(parts)[:i]) for i in range(len(parts))]
+        assert sum(n for _, n in parts) <= 4096

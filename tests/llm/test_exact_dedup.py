@@ -2,7 +2,7 @@ import hashlib
 
 from pyspark.sql import functions as F
 
-from fleetscope.llm.exact_dedup import mark_exact_duplicates
+from fleetscope.llm.exact_dedup import keep_distinct_texts, mark_exact_duplicates
 
 SCHEMA = "doc_id long, text string, digest string, kept int"
 
@@ -45,3 +45,12 @@ def test_empty_table(spark):
 def test_null_ids_lose_to_others(spark):
     got = mark_exact_duplicates(spark.createDataFrame([(None, "a", "", 0), (3, "a", "", 0)], SCHEMA)).collect()
     assert {(r.doc_id, r.keep_id, r.kept) for r in got} == {(None, 3, False), (3, 3, True)}
+
+
+def test_whole_rows_of_distinct_texts(spark):
+    rows = [(1, "a", 10), (5, "a", 50), (3, "b", 30), (None, "b", 0), (None, "c", 7), (8, None, 80), (2, "", 20), (9, "d", 1), (9, "d", 1)]
+    docs = spark.createDataFrame([(n, text, i) for i, text, n in rows], "digest int, text string, doc_id long")
+    kept = keep_distinct_texts(docs)
+    assert kept.columns == docs.columns
+    assert {tuple(r) for r in kept.collect()} == {(50, "a", 5), (30, "b", 3), (7, "c", None), (80, None, 8), (1, "d", 9)}
+    assert kept.count() == 5 and keep_distinct_texts(docs.limit(0)).count() == 0
