@@ -21,8 +21,8 @@ from fleetscope.sources.tables import read_table
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that resemble texts labelled bad."""
     model = quality_classifier.train_quality(docs, read_table(spark, sf_dir, "labels"), quality_classifier.learned_rows())
-    scored = quality_classifier.score_quality(docs, model)
-    return scored.filter(F.col("quality_score") >= quality_classifier.THRESHOLD).select(*docs.columns)
+    scored = quality_classifier.score_quality(docs, model, score_col=(score := _unused(docs, "quality_score")))
+    return scored.filter(F.col(score) >= quality_classifier.THRESHOLD).select(*docs.columns)
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -31,21 +31,37 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     The score does not count: a clean text of one word has few letter triples,
     so its cosine can be as low as that of an unrelated text.
     """
-    found = language_id.identify_languages(docs, language_id.learn_prototypes(docs.filter(language_id.learned_rows())))
-    kept = found.filter(F.col("language.lang") != language_id.UNKNOWN)
-    return kept.withColumn("lang", F.col("language.lang")).select(*docs.columns)
+    prototypes = language_id.learn_prototypes(docs.filter(language_id.learned_rows()))
+    found = language_id.identify_languages(docs, prototypes, result_col=(result := _unused(docs, "language")))
+    kept = found.filter(F.col(f"{result}.lang") != language_id.UNKNOWN)
+    return kept.withColumn("lang", F.col(f"{result}.lang")).select(*docs.columns)
 
 
 def drop_exact_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each text."""
-    marked = exact_dedup.mark_exact_duplicates(docs)
-    return _kept_once(docs, marked.select(_document_key(F.col("digest")), "kept"))
+    """Keep one document of each text, that with the largest id."""
+    return exact_dedup.keep_distinct_texts(docs)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each group of near copies."""
-    linked = simhash_dedup.link_near_duplicates(_keyed(docs), id_col="document_key")
-    return _kept_once(docs, linked.select("document_key", (F.col("document_key") == F.col("component_id")).alias("kept")))
+    """Keep the first document of each group of near copies.
+
+    Ids may be missing, repeated or shared by different texts, so a document's
+    key holds both its id and its text.  The keys to drop are written first:
+    Spark then knows their size, and documents are moved only where the keys
+    are too many to be sent to every task.
+    """
+    key = _unused(docs, "document_key")
+    keyed = docs.withColumn(key, _document_key())
+    linked = simhash_dedup.link_near_duplicates(keyed, id_col=key)
+    found = linked.groupBy(F.col(key)).agg(F.bool_or(F.col(key) == F.col("component_id")).alias("kept"), F.count("*").alias("rows"))
+    folder = run_folder(spark, "dropped")
+    found.filter("not kept or rows > 1").select(key, "kept").write.parquet(folder)
+    listed = spark.read.parquet(folder)
+    kept = keyed.join(listed, key, "left_anti")
+    repeated = listed.filter("kept").select(key)
+    if not repeated.isEmpty():
+        kept = kept.unionByName(keyed.join(repeated, key, "left_semi").dropDuplicates([key]))
+    return kept.select(*docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -62,30 +78,18 @@ STAGES = [
 ]
 
 
-def _document_key(digest: Column) -> Column:
-    """Key of an id and a text, in the order of the ids; rows without an id come last."""
-    name = F.coalesce(F.lpad(F.col("doc_id").cast("string"), 20, "0"), F.lit("~"))
-    return F.concat(name, digest).alias("document_key")
-
-
-def _keyed(docs: DataFrame) -> DataFrame:
-    return docs.select("*", _document_key(exact_dedup.sha256_hex(F.coalesce("text", F.lit("")))))
-
+def _unused(docs: DataFrame, name: str) -> str:
+    """``name``, made longer until ``docs`` has no such column."""
+    taken = {c.lower() for c in docs.columns}
+    while name in taken:
+        name += "_"
+    return name
 
-def _kept_once(docs: DataFrame, marked: DataFrame) -> DataFrame:
-    """One row of every document that ``marked`` (document_key, kept) keeps.
 
-    Ids may be missing, repeated or shared by different texts.  The documents
-    to drop and those with several rows are written first, so that Spark knows
-    their size for the joins.
-    """
-    folder = run_folder(docs.sparkSession, "dropped")
-    found = marked.groupBy("document_key").agg(F.bool_or("kept").alias("kept"), F.count("*").alias("copies"))
-    found.filter("not kept or copies > 1").select("document_key", "kept").write.parquet(folder)
-    listed = docs.sparkSession.read.parquet(folder)
-    single = _keyed(docs).join(listed, "document_key", "left_anti")
-    repeated = _keyed(docs).join(listed.filter("kept"), "document_key", "left_semi").dropDuplicates(["document_key"])
-    return single.unionByName(repeated).select(*docs.columns)
+def _document_key() -> Column:
+    """Key of an id and a text, in the order of the ids; rows without an id come last."""
+    name = F.coalesce(F.lpad(F.col("doc_id").cast("string"), 20, "0"), F.lit("~"))
+    return F.concat(name, exact_dedup.sha256_hex(F.coalesce("text", F.lit(""))))
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
