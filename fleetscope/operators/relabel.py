@@ -240,7 +240,7 @@ def name_agent_series(samples: DataFrame, namespace: str = "org.example.db.metri
     quantile = F.when(last == "min", "0").when(last == "max", "1").when(last.rlike("^p[0-9]+$"), F.concat(F.lit("."), F.substring(last, 2, 9)))
     extra = F.when(ours & F.col("metric").contains("_bucket_") & le.isNotNull(), F.create_map(F.lit("le"), le)).when(
         ours & F.col("metric").contains("_histogram_") & quantile.isNotNull(), F.create_map(F.lit("quantile"), quantile)).otherwise(_empty())
-    suffix = F.coalesce(*[F.when(F.col("metric").contains(s), F.lit(s)) for s in SUFFIXES], F.lit(""))
+    suffix = F.coalesce(F.regexp_extract("metric", f".*({'|'.join(SUFFIXES)})", 1), F.lit(""))  # the last one in the name
     derived = F.col("metric").rlike("rate_(mean|1m|5m|15m)$")
     total = database & (F.size("parts") == 2) & (F.get("parts", 0) == "table")
     added = F.map_concat(F.coalesce("found.labels", _empty()), extra)

@@ -47,9 +47,14 @@ def clean_name_of(df: DataFrame) -> Column:
     return F.col("clean_name") if "clean_name" in df.columns else normalize_name(F.col("name"))
 
 
+def _marks(df: DataFrame) -> list[str]:
+    """Column that value lists take over from their snapshot row, where it has one."""
+    return [c for c in ("archived",) if c in df.columns]
+
+
 def _value_list(df: DataFrame, type_: str, values: Column) -> DataFrame:
     return df.select("host", "ts", clean_name_of(df).alias("name"), F.lit(type_).alias("type"),
-                     values.alias("values"))
+                     values.alias("values"), *_marks(df))
 
 
 def shape_counters(snapshots: DataFrame) -> DataFrame:
@@ -120,9 +125,9 @@ def shape_timers(snapshots: DataFrame, rate_unit: str = "seconds", duration_unit
         entry("meter", meter_values(F.col("count"), F.col("rates"), SECONDS_PER_UNIT[rate_unit])),
         F.when(H.rebucketable(F.col("offsets"), F.col("counts")), entry("micros", micros_vals)),
     )
-    out = t.select("host", "ts", clean_name_of(t).alias("name"),
+    out = t.select("host", "ts", clean_name_of(t).alias("name"), *_marks(t),
                    F.explode(F.filter(lists, lambda e: e.isNotNull())).alias("_l"))
-    return out.select("host", "ts", "name", F.col("_l.type").alias("type"), F.col("_l.values").alias("values"))
+    return out.select("host", "ts", "name", F.col("_l.type").alias("type"), F.col("_l.values").alias("values"), *_marks(t))
 
 
 def convert_units(timers: DataFrame, rate_unit: str = "seconds", duration_unit: str = "microseconds") -> DataFrame:

@@ -236,14 +236,13 @@ def shape_and_route(snaps: DataFrame, nodes: DataFrame, rule_list, sample_s: flo
     rows = S.dedupe_snapshots(snaps).join(rt, "name").filter(F.col("route") != "drop")
     k = S.thinning_factor(sample_s, upload_s)
     archived = (F.col("route") == "both") & (F.col("tick") % F.lit(k) == 0)
-    marks = rows.select("host", "ts", F.col("clean_name").alias("name"), archived.alias("archived")).distinct()
+    rows = rows.withColumn("archived", archived)
     lists = (S.shape_counters(rows).unionByName(S.shape_gauges(rows)).unionByName(S.shape_meters(rows))
              .unionByName(S.shape_histograms(rows)).unionByName(S.shape_timers(rows)))
-    lists = lists.join(marks, ["host", "ts", "name"], "left")
     composite = F.col("type").isin("meter", "histogram", "micros")
-    lists = lists.withColumn("filtered", composite | ~F.coalesce(F.col("archived"), F.lit(False))).drop("archived")
+    lists = lists.withColumn("filtered", composite | ~F.col("archived")).drop("archived")
     lists = S.add_topology(lists, nodes)
-    to_archive = rows.filter(archived)
+    to_archive = rows.filter("archived").drop("archived")
     recs = (S.meter_records(to_archive).unionByName(S.histogram_records(to_archive))
             .unionByName(S.timer_records(to_archive)))
     plain = build_records(to_archive.filter(F.col("kind").isin("counter", "gauge")), nodes, FIXED_NOW)

@@ -73,6 +73,8 @@ def test_agent_series_are_named_by_their_parts(spark):
         ("collectd_dbagent_gauge", "jvm.memory.pools.eden.used", "db_jvm_memory_pool_used", "pool_name=eden"),
         ("collectd_dbagent_gauge", ns + "table.read_latency", None, None),
         ("collectd_dbagent_meter_rate_1m", ns + "cql.count", None, None),
+        ("collectd_dbagent_total_sum", ns + "cql.count", "db_cql_count_sum", ""),
+        ("collectd_dbagent_bucket_x_total", ns + "cql.count", "db_cql_count_total", ""),
         ("collectd_dbagent_gauge", ns + "unknown.thing", "collectd_dbagent_gauge", ""),
         ("collectd_load", None, "collectd_load", ""),
     ]

@@ -1,11 +1,15 @@
 """Name normalisation and allow/deny routing."""
 
+from datetime import datetime
+
 import pytest
 from pyspark.sql import functions as F
 
 from fleetscope.operators import routing as R
+from fleetscope.plans.agent import shape_and_route
 
 NS = "org.example.db.metrics"
+START = datetime(2026, 1, 1)
 
 NAMES = [
     (f"{NS}.Table.LiveSSTableCount", f"{NS}.table.live_ss_table_count"),
@@ -98,3 +102,15 @@ def test_clean_names_joined_per_distinct_name_equal_per_row(spark):
     joined = {r["i"]: r["clean_name"] for r in R.with_clean_names(df).collect()}
     per_row = {r["i"]: r["c"] for r in df.select("i", R.normalize_name(F.col("name")).alias("c")).collect()}
     assert joined == per_row and len(joined) == 5
+
+
+def test_value_lists_of_names_that_become_equal(spark):
+    # Both names become m.load; only the second may be archived.
+    rows = [("h", START, 10, name, "gauge", value, None, None, None, None, None, False, False) for name, value in (("m-load", 1.0), ("m.load", 2.0))]
+    snaps = spark.createDataFrame(rows, "host string, ts timestamp, tick long, name string, kind string, value double, count long, "
+                                  "stats struct<min:bigint,max:bigint,mean:double,stddev:double,p50:double,p75:double,p90:double,p95:double,p98:double,p99:double,p999:double>, "
+                                  "rates struct<mean:double,m1:double,m5:double,m15:double>, offsets array<bigint>, counts array<bigint>, removed boolean, shutting_down boolean")
+    nodes = spark.createDataFrame([], "host string, cluster string, dc string, rack string")
+    lists, records = shape_and_route(snaps, nodes, [R.Rule(1, "deny", "m-load", "datalog")])
+    assert sorted((r.name, r["values"], r.filtered) for r in lists.collect()) == [("m.load", [1.0], True), ("m.load", [2.0], False)]
+    assert records.count() == 1
