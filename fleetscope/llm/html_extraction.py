@@ -31,6 +31,7 @@ from pyspark.sql import functions as F
 from fleetscope.llm import boosted_trees, page_tree
 from fleetscope.llm.boosted_trees import BoostedTrees
 from fleetscope.llm.page_tree import PageTree
+from fleetscope.llm.sampling import sample_by_id
 from fleetscope.session import ship_by_value
 from fleetscope.sources.tables import read_table
 
@@ -138,8 +139,10 @@ def decode(parent: list[int], margin: list[float]) -> list[bool]:
 
 def fit_main_text(pages: DataFrame, id_col: str = "page_id", html_col: str = "html") -> MainTextModel:
     """Fit the trees on layouts made from the paragraphs of at most ``SAMPLE_PAGES`` pages."""
-    sample = pages.select(F.xxhash64(id_col).alias("key"), F.substring(html_col, 1, 1 << 16).alias("html"))
-    sample = sample.dropna().orderBy("key", "html").limit(SAMPLE_PAGES)
+    pages = pages.select(F.col(id_col).alias("id"), F.col(html_col).alias("html")).dropna()
+    # The ids are chosen first, so that no page travels but those of the sample.
+    chosen = sample_by_id(pages.select("id").distinct(), SAMPLE_PAGES)
+    sample = pages.join(F.broadcast(chosen), "id").orderBy(F.xxhash64("id"), "html").limit(SAMPLE_PAGES)
     blocks = [b for row in sample.collect() for b in PageTree(row.html).blocks() if b]
     return MainTextModel(sorted(set(blocks)))
 

@@ -9,7 +9,8 @@ The best of all groups are merged last.
 
 Defined cases: vectors that are null or hold a null or non-finite component,
 and rows without an id, take no part; missing components of shorter vectors
-count as zero; a query never finds rows of its own id; equal scores go to the
+count as zero; a query never finds rows of its own id; repeated rows count
+once, and a query id with several vectors asks for the smallest of them; equal scores go to the
 smaller id; an empty table gives an empty result; further columns are ignored.
 """
 
@@ -36,6 +37,7 @@ def search_top_k(vectors: DataFrame, queries: DataFrame, k: int) -> DataFrame:
     Both tables have columns (id, weights).  Scores are exact as long as they
     and their products are whole numbers below 2**53.
     """
+    vectors, queries = vectors.distinct(), queries.groupBy("id").agg(F.min("weights").alias("weights"))
     groups = max(1, -(-vectors.count() // GROUP_VECTORS))
     chunks = max(1, -(-queries.count() // GROUP_QUERIES))
     own = lambda parts: F.pmod(F.xxhash64("id"), F.lit(parts)).cast("int")

@@ -4,7 +4,8 @@ Every record is a gzip member of its own.  Pages with equal payloads of at
 least ``REVISIT_BYTES`` share one response record, that of the largest id; the
 others become revisit records that refer to it.  The reader decompresses an
 archive step by step, takes each record's block by its content length and
-checks its digest.
+checks its digest where it has one.  It also reads archives of other writers,
+which may leave out optional fields.
 
 Defined cases: a null page counts as empty; a null id is written as an empty
 field and read back as null; pages equal in id and payload are written as
@@ -36,11 +37,12 @@ PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
 def link_revisits(pages: DataFrame) -> DataFrame:
     """Pages (id, url, payload) with the id of the response that repeats their payload, if any."""
-    keys = pages.select("id", F.sha2("payload", 256).alias("digest"), F.octet_length("payload").alias("size"))
-    keys = keys.filter(F.col("size") >= REVISIT_BYTES)
+    pages = pages.withColumn("digest", F.sha2("payload", 256))
+    keys = pages.select("id", "digest").filter(F.octet_length("payload") >= REVISIT_BYTES)
     first = keys.groupBy("digest").agg(F.max("id").alias("refers_to"), F.count("*").alias("n")).filter("n > 1")
-    revisits = keys.join(first, "digest").filter("id < refers_to").select("id", "refers_to").distinct()
-    return pages.join(revisits, "id", "left")
+    revisits = keys.join(first, "digest").filter("id < refers_to").select("id", "digest", "refers_to").distinct()
+    # The digest tells pages apart that share an id.
+    return pages.join(revisits, ["id", "digest"], "left").drop("digest")
 
 
 def write_archives(pages: DataFrame, folder: str) -> DataFrame:
@@ -103,8 +105,14 @@ def _digest(data: bytes) -> str:
     return "sha1:" + b32encode(hashlib.sha1(data).digest()).decode()
 
 
+def _fits(digest: str, data: bytes) -> bool:
+    """Whether a SHA-1 digest in base32 or hexadecimal form is that of ``data``; other algorithms are not checked."""
+    algorithm, _, value = digest.lower().partition(":")
+    return algorithm != "sha1" or value in (_digest(data)[5:].lower(), hashlib.sha1(data).hexdigest())
+
+
 def read_records(source):
-    """Records of an open archive in order, as (headers, block); raises ``ValueError`` on damage.
+    """Records of an open archive in order, as (headers by lower-case name, block); raises ``ValueError`` on damage.
 
     Compressed bytes are read in small steps, and no more than one record is held.
     """
@@ -121,14 +129,14 @@ def read_records(source):
             data = member.unused_data if member.eof else source.read(_STEP)
         data = data or source.read(_STEP)
         head = plain.find(b"\r\n\r\n")
-        version, *fields = bytes(plain[:max(head, 0)]).decode("utf-8").split("\r\n")
-        headers = dict(field.split(": ", 1) for field in fields)
-        length = int(headers.get("Content-Length", -1))
+        version, *fields = bytes(plain[:max(head, 0)]).decode("utf-8", "replace").split("\r\n")
+        headers = {name.strip().lower(): value.strip() for name, _, value in (field.partition(":") for field in fields)}
+        length = int(headers.get("content-length", -1))
         block = bytes(plain[head + 4:head + 4 + length])
         if not version.startswith("WARC/") or length < 0 or plain[head + 4 + length:] != b"\r\n\r\n":
             raise ValueError("a record's length does not fit its content")
-        if _digest(block) != headers["WARC-Block-Digest"]:
-            raise ValueError(f"the digest of {headers['WARC-Record-ID']} does not fit its content")
+        if not _fits(headers.get("warc-block-digest", ""), block):
+            raise ValueError(f"the digest of {headers.get('warc-record-id')} does not fit its content")
         yield headers, block
 
 
@@ -145,24 +153,33 @@ def read_archives(archives: DataFrame, folder: str) -> DataFrame:
                             rows.append(_row(headers, block))
                             size += len(block)
                             if size >= ARCHIVE_BYTES // 8 or len(rows) == 1000:
-                                yield pd.DataFrame(rows)
+                                yield _table(rows)
                                 rows, size = [], 0
                     except ValueError as error:
                         raise ValueError(f"{path}: {error}") from None
                 if rows:
-                    yield pd.DataFrame(rows)
+                    yield _table(rows)
 
     return archives.select("path").mapInPandas(
         read, "id string, url string, record_type string, refers_to string, payload_sha1 string, payload_bytes long, payload binary")
 
 
+def _table(rows: list[dict]) -> pd.DataFrame:
+    return pd.DataFrame(rows).astype({"payload_bytes": "Int64"})
+
+
 def _row(headers: dict[str, str], block: bytes) -> dict:
-    name = lambda field: headers.get(field, "").removeprefix("<urn:page:").removesuffix(">") or None
-    algorithm, _, digest = headers["WARC-Payload-Digest"].partition(":")
+    """A record as a row.  Of a stored HTTP message the payload is what follows its header."""
+    name = lambda field: headers.get(field, "").strip("<>").removeprefix("urn:page:") or None
+    kind = headers.get("warc-type")
+    if headers.get("content-type", "").startswith("application/http"):
+        block = block.partition(b"\r\n\r\n")[2]
+    payload = None if kind == "revisit" else block
+    digest = headers.get("warc-payload-digest") or (None if payload is None else _digest(payload))
+    size = headers.get("x-payload-length", None if payload is None else len(payload))
     return {
-        "id": name("WARC-Record-ID"), "url": headers["WARC-Target-URI"], "record_type": headers["WARC-Type"],
-        "refers_to": name("WARC-Refers-To"), "payload_sha1": digest,
-        "payload_bytes": int(headers["X-Payload-Length"]), "payload": None if headers["WARC-Type"] == "revisit" else block,
+        "id": name("warc-record-id"), "url": headers.get("warc-target-uri"), "record_type": kind, "refers_to": name("warc-refers-to"),
+        "payload_sha1": digest and digest.partition(":")[2], "payload_bytes": None if size is None else int(size), "payload": payload,
     }
 
 
@@ -174,7 +191,9 @@ def archive_pages(pages: DataFrame, id_col: str = "page_id", url_col: str = "url
     rows = pages.select(F.col(id_col).alias("id"), F.col(url_col).alias("url"),
                         F.coalesce(F.col(html_col), F.lit("")).cast("binary").alias("payload"))
     write_archives(link_revisits(rows), f"{location}/archives").write.parquet(f"{folder}/index")
-    return read_archives(spark.read.parquet(f"{folder}/index").repartition("path"), f"{location}/archives")
+    archives = spark.read.parquet(f"{folder}/index")
+    # The paths alone are so small that Spark would read all archives in one task.
+    return read_archives(archives.repartition(max(1, archives.count())), f"{location}/archives")
 
 
 def base32_to_hex(digest: Column) -> Column:

@@ -43,4 +43,6 @@ def test_equals_brute_force(spark, monkeypatch):
 def test_fewer_candidates_than_asked_for(spark):
     rows = [(0, [1.0], 1), (7, [-1.0], 1), (8, [2.0], 1)]
     assert search(spark, rows, 5) == {(0, 1, 8, 131072), (0, 2, 7, -65536), (7, 1, 0, -65536), (7, 2, 8, -131072)}
+    assert search(spark, rows + rows, 5) == search(spark, rows, 5)
+    assert len(search(spark, rows + rows, 1)) == 2
     assert search(spark, [(0, [1.0], 1)], 5) == set() == search(spark, [], 5)
