@@ -48,6 +48,31 @@ def summarize_observations(events: DataFrame, every_s: int = 30, bounds_us=(35,)
     return g.withColumn("binf", F.col("count"))
 
 
+SKETCH_SIZE = 2000
+
+
+def summarize_latency(events: DataFrame, every_s: int = 300, sketch_size: int = SKETCH_SIZE) -> DataFrame:
+    """Mergeable summary of the durations per host, name and epoch-aligned window of ``every_s``.
+
+    ``latency`` is a quantile sketch of ``duration_ns``.  It holds at most a few
+    times ``sketch_size`` numbers however many events there were, and with the
+    default size a quantile's rank is off by about 0.15 % of the events.
+    Events without a duration are left out.
+    """
+    start = F.timestamp_seconds(F.floor(F.unix_seconds("ts") / every_s) * every_s)
+    timed = events.filter(F.col("duration_ns").isNotNull())
+    return timed.groupBy("host", "name", start.alias("window_start")).agg(F.kll_sketch_agg_bigint("duration_ns", sketch_size).alias("latency"))
+
+
+def latency_percentiles(summaries: DataFrame, by, qs=(0.5, 0.95, 0.99), sketch_size: int = SKETCH_SIZE) -> DataFrame:
+    """Quantiles ``qs`` per group ``by`` from summaries alone: ``q``, ``n`` (exact) and ``latency_us``."""
+    merged = summaries.groupBy(*by).agg(F.kll_merge_agg_bigint("latency", sketch_size).alias("latency"))
+    values = F.kll_sketch_get_quantile_bigint("latency", F.array(*map(F.lit, qs)))
+    each = F.explode(F.arrays_zip(F.array(*map(F.lit, qs)).alias("q"), values.alias("ns"))).alias("each")
+    found = merged.select(*by, F.kll_sketch_get_n_bigint("latency").alias("n"), each)
+    return found.select(*by, "each.q", "n", (F.col("each.ns") / 1000).alias("latency_us"))
+
+
 def meter_rates(events: DataFrame, at) -> DataFrame:
     """Mean rate and 1, 5 and 15 minute exponentially weighted rates at ``at``.
 

@@ -60,10 +60,8 @@ def run_export_records_json(spark: SparkSession, base: str) -> DataFrame:
 
 def run_write_datalog_segments(spark: SparkSession, base: str) -> DataFrame:
     """Write the archive as framed files, a folder per host, and list them."""
-    out = run_folder(spark, "write_datalog_segments")
-    written = D.write_segments(D.segment_files(ingested(spark, base)), f"{out}/files")
-    written.write.parquet(f"{out}/index")
-    return spark.read.parquet(f"{out}/index").select("host", "segment", "frames", "bytes", "first_ts", "last_ts")
+    index = D.publish_segments(D.segment_files(ingested(spark, base)), run_folder(spark, "write_datalog_segments"))
+    return index.select("host", "segment", "frames", "bytes", "first_ts", "last_ts")
 
 
 def run_batch_records(spark: SparkSession, base: str) -> DataFrame:

@@ -22,12 +22,13 @@ import zlib
 
 import pyarrow as pa
 from pyarrow.fs import FileSystem
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from fleetscope.operators.packing import greedy_segments
 from fleetscope.operators.running import hour_bucket, running_total
-from fleetscope.session import ship_by_value
+from fleetscope.session import run_folder, ship_by_value
 
 # Frame splitting and gzip run in Python on the executors; ship this module's
 # code with the tasks so workers need no installed copy of the package.
@@ -267,31 +268,20 @@ def _le32(n):
 
 
 def assign_segments(records: DataFrame, max_bytes: int = DEFAULT_SEGMENT_BYTES) -> DataFrame:
-    """Greedy segment numbers per host in order of ts then payload.
+    """Greedy segment numbers per host in order of ts (null first) then payload.
 
     A new segment starts when the next frame would make the segment exceed
-    ``max_bytes``; a larger frame is alone.  Packing is sequential per host, so
-    only the narrow (order, size) columns of a host meet in one task; the
-    host's archive is itself bounded by the retention budget.
+    ``max_bytes``; a larger frame is alone.  Adds ``host``, ``frame_bytes``,
+    ``end`` (the frame's end within the host's archive) and ``segment``.  No
+    task holds more than an hour or a slice of one host's archive.
     """
     d = records.withColumn("host", host_of()).withColumn("frame_bytes", payload_bytes() + 4)
-    d = d.withColumn("_rk", F.row_number().over(Window.partitionBy("host").orderBy(
-        F.col("ts").asc_nulls_first(), F.col("payload").asc(), F.col("file").asc(), F.col("seq").asc())))
-    narrow = d.select("host", "_rk", "frame_bytes")
-
-    def pack(pdf):
-        pdf = pdf.sort_values("_rk")
-        seg, used, out = 0, 0, []
-        for size in pdf["frame_bytes"].tolist():
-            if used > 0 and used + size > max_bytes:
-                seg, used = seg + 1, 0
-            used += size
-            out.append(seg)
-        pdf = pdf.assign(segment=out)
-        return pdf[["host", "_rk", "segment"]]
-
-    segs = narrow.groupBy("host").applyInPandas(pack, "host string, _rk long, segment long")
-    return d.join(segs, ["host", "_rk"], "inner")
+    order = [F.col("ts").asc_nulls_first(), F.col("payload").asc(), F.col("file").asc(), F.col("seq").asc()]
+    hour = F.coalesce(hour_bucket(F.col("ts")), F.lit(-(1 << 40)))
+    folder = run_folder(records.sparkSession, "segment_positions")
+    running_total(d, ["host"], hour, order, F.col("frame_bytes"), "end").write.parquet(folder)
+    d = records.sparkSession.read.parquet(folder)
+    return d.join(greedy_segments(d.select("host", "end", F.col("frame_bytes").alias("size")), max_bytes), ["host", "end"])
 
 
 def segment_files(records: DataFrame, max_bytes: int = DEFAULT_SEGMENT_BYTES, gzipped: bool = False) -> DataFrame:
@@ -305,7 +295,7 @@ def segment_files(records: DataFrame, max_bytes: int = DEFAULT_SEGMENT_BYTES, gz
         F.sum("frame_bytes").alias("bytes"),
         F.min("ts").alias("first_ts"),
         F.max("ts").alias("last_ts"),
-        F.array_sort(F.collect_list(F.struct("_rk", "_frame"))).alias("_frames"),
+        F.array_sort(F.collect_list(F.struct("end", "_frame"))).alias("_frames"),
     )
     content = F.unhex(F.array_join(F.transform("_frames", lambda x: F.hex(x["_frame"])), ""))
     suffix = ".bin.gz" if gzipped else ".bin"
@@ -339,6 +329,37 @@ def write_segments(segments: DataFrame, folder: str) -> DataFrame:
     return segments.select(*described.columns, "content").mapInArrow(write, described.schema)
 
 
+def publish_segments(segments: DataFrame, folder: str) -> DataFrame:
+    """Replace the archive in ``folder`` by the files of ``segment_files``; returns its index.
+
+    The files form a new set, which readers see only once it is complete, so a
+    rerun replaces the archive and a failed one leaves the old archive as it
+    was.  Earlier sets stay on disk until their owner removes them.
+    """
+    spark = segments.sparkSession
+    name = uuid.uuid4().hex
+    write_segments(segments, f"{folder}/sets/{name}/files").write.parquet(f"{folder}/sets/{name}/index")
+    # One row in one file: it appears as a whole or not at all.
+    entry = spark.range(1).select(F.lit(name).alias("name"), F.current_timestamp().alias("published"))
+    entry.coalesce(1).write.mode("append").parquet(f"{folder}/published")
+    return published_index(spark, folder)
+
+
+def _published(spark: SparkSession, folder: str) -> str:
+    newest = spark.read.parquet(f"{folder}/published").agg(F.max_by("name", "published")).first()[0]
+    return f"{folder}/sets/{newest}"
+
+
+def published_index(spark: SparkSession, folder: str) -> DataFrame:
+    """Files of the published archive: path, host, segment, frames, bytes, first_ts, last_ts."""
+    return spark.read.parquet(f"{_published(spark, folder)}/index")
+
+
+def read_published(spark: SparkSession, folder: str) -> DataFrame:
+    """The published archive's files as ``read_datalog`` gives them."""
+    return read_datalog(spark, f"{_published(spark, folder)}/files")
+
+
 @F.pandas_udf(T.BinaryType())
 def _gzip(col):
     return col.map(lambda b: gzip.compress(bytes(b)) if b is not None else None)

@@ -4,6 +4,7 @@ import gzip
 import json
 import struct
 
+import pytest
 from pyspark.sql import functions as F
 
 from fleetscope.sources import datalog as D
@@ -120,6 +121,18 @@ def test_written_segments_are_files_that_hold_every_record_once(spark, tmp_path)
         assert sorted(r["payload"].encode() for r in back) == sorted(payloads)
 
 
+def test_a_rerun_replaces_the_archive_and_a_failed_one_leaves_it(spark, tmp_path):
+    payloads = [rec("m", 1000 + i, tags={"host": "h"}) for i in range(9)]
+    ingest = lambda some: D.segment_files(D.ingest_archive(files_df(spark, {"/s.bin": b"".join(map(frame, some))}))[0], 2 * len(payloads[0]) + 8)
+    stored = lambda: sorted(r["payload"].encode() for r in D.decode_frames(D.read_published(spark, str(tmp_path))).collect())
+    assert D.publish_segments(ingest(payloads), str(tmp_path)).count() == 5 and stored() == sorted(payloads)
+    assert D.publish_segments(ingest(payloads[:3]), str(tmp_path)).count() == 2 and stored() == sorted(payloads[:3])
+    broken = ingest(payloads).withColumn("content", F.when(F.col("segment") < 4, F.col("content")).otherwise(F.raise_error(F.lit("lost"))))
+    with pytest.raises(Exception, match="lost"):
+        D.publish_segments(broken, str(tmp_path))
+    assert stored() == sorted(payloads[:3]) and D.published_index(spark, str(tmp_path)).count() == 2
+
+
 def test_retain_by_size_keeps_newest(spark):
     payloads = [rec("m", 1000 + i) for i in range(5)]
     records, _ = D.ingest_archive(files_df(spark, {"/k.bin": b"".join(frame(p) for p in payloads)}))
