@@ -57,6 +57,21 @@ def count_distinct_label(v: DataFrame, lbl: str, by=("instance",), name: str = "
     )
 
 
+def nested_totals(v: DataFrame, measures, levels=("cluster", "dc", "rack", "instance")) -> DataFrame:
+    """Sums of ``measures`` for the whole fleet and at every level within the one before it, in one pass.
+
+    Same-named racks of different data centres stay apart.  ``level`` names the
+    row's level (``fleet`` for the total); columns below it are null.
+    """
+    levels = list(levels)
+    nodes = v.groupBy(*levels, "t").agg(*[F.sum(m).alias(m) for m in measures])
+    sets = [[F.col("t"), *map(F.col, levels[:depth])] for depth in range(len(levels) + 1)]
+    # One grouping bit for each column that the row's level leaves out.
+    depth = len(levels) - F.bit_count(F.grouping_id())
+    totals = nodes.groupingSets(sets, F.col("t"), *map(F.col, levels)).agg(depth.alias("depth"), *[F.sum(m).alias(m) for m in measures])
+    return totals.select(F.element_at(F.array(*map(F.lit, ["fleet", *levels])), F.col("depth").cast("int") + 1).alias("level"), *levels, "t", *measures)
+
+
 def topology_rollup(v: DataFrame, levels=("cluster", "dc", "rack", "instance"), value: str = "value") -> DataFrame:
     """The sum of one measure grouped by each single level, in one result.
 

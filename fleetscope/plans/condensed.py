@@ -108,3 +108,24 @@ def condensed_storage(samples_df: DataFrame, grid: ts.Grid = GRID, by: str = "cl
 
 def run_condensed_storage_reports(spark: SparkSession, base: str) -> DataFrame:
     return condensed_storage(samples(spark, base))
+
+
+BACKLOG = {
+    "hints": "db_storage_total_hints_in_progress_total",
+    "compactions": "db_compaction_pending_tasks",
+    "flushes": "db_table_pending_flushes_total",
+    "tasks": "db_thread_pools_pending_tasks",
+}
+
+
+def maintenance_backlog(samples_df: DataFrame, grid: ts.Grid = GRID) -> DataFrame:
+    """Unfinished background work of the fleet and per cluster, dc, rack and node, from one scan."""
+    levels = ts.dedupe_samples(samples_df.filter(F.col("metric").isin(*BACKLOG.values())))
+    levels = ts.align_to_grid(levels, grid, LOOKBACK_S).filter(~F.isnan("value"))
+    measured = levels.select("cluster", "dc", "rack", "instance", "t", *[
+        F.when(F.col("metric") == metric, F.col("value")).alias(name) for name, metric in BACKLOG.items()])
+    return V.nested_totals(measured, list(BACKLOG))
+
+
+def run_maintenance_backlog(spark: SparkSession, base: str) -> DataFrame:
+    return maintenance_backlog(samples(spark, base, "further_samples"))

@@ -13,6 +13,7 @@ from fleetscope.plans.common import samples
 from fleetscope.session import run_folder
 from fleetscope.sources import datalog as D
 from fleetscope.sources import history as HS
+from fleetscope.sources.tables import read_table
 
 
 def _start_of(width_s: int, at: str = "ts") -> Column:
@@ -49,6 +50,18 @@ def run_rollup_sample_history(spark: SparkSession, base: str) -> DataFrame:
         "increase")
 
 
+def run_load_sample_history(spark: SparkSession, base: str) -> DataFrame:
+    """Load the stored samples hour by hour of their arrival, and count what each load changed."""
+    folder = run_folder(spark, "load_sample_history")
+    arrived = read_table(spark, base, "prom_samples").withColumn("load", F.date_trunc("hour", "received_at"))
+    for number, row in enumerate(arrived.select("load").distinct().sort("load").collect()):
+        batch = arrived.filter(F.col("load") == F.lit(row.load))
+        changed = HS.load_samples(batch.drop("load", "received_at"), f"{folder}/history")
+        counts = batch.groupBy("load", "metric").agg(F.count("*").alias("arrived"), F.count_if(F.col("ts") < F.col("load")).alias("late"))
+        counts.join(changed, "metric").write.parquet(f"{folder}/counts/number={number}")
+    return spark.read.parquet(f"{folder}/counts").select("load", "metric", "arrived", "added", "lowered", "late")
+
+
 def series_cardinality(samples_df: DataFrame) -> DataFrame:
     """Series and samples per cluster and metric, and the label with the most values.
 

@@ -229,3 +229,29 @@ def host_details(samples_df: DataFrame, grid: ts.Grid = GRID) -> DataFrame:
 def run_host_details(spark: SparkSession, base: str) -> DataFrame:
     both = samples(spark, base).unionByName(samples(spark, base, "further_samples"))
     return host_details(both).select("instance", "measure", "item", "t", "value")
+
+
+def disk_full_forecast(samples_df: DataFrame) -> DataFrame:
+    """Used and free bytes of each disk, its growth in bytes a day, and the days until it is full.
+
+    Growth is the slope of the straight line through all its used bytes.
+    ``days_left`` is null for disks that do not grow.
+    """
+    disk = ["cluster", "dc", "rack", "instance", "df"]
+    sizes = samples_df.filter(F.col("metric") == "collectd_df_df_complex")
+    levels = ts.dedupe_samples(sizes).filter(~F.isnan("value"))
+    levels = levels.select(*disk[:-1], label("df").alias("df"), label("type").alias("type"), "ts", "value")
+    levels = levels.filter(~F.col("df").contains("lxcfs") & F.col("type").isin("used", "free"))
+    latest = lambda kind: -F.max_by(F.when(F.col("type") == kind, -F.col("value")), F.when(F.col("type") == kind, F.struct("ts", -F.col("value"))))
+    # Days from a fixed moment near the data keep the sums of squares small.
+    start = F.lit(sizes.agg(F.min("ts")).first()[0]).cast("timestamp")
+    day = (F.unix_micros("ts") - F.unix_micros(start)) / 86_400_000_000
+    used = F.col("type") == "used"
+    found = levels.groupBy(*disk).agg(latest("used").alias("used"), latest("free").alias("free"), F.when(
+        F.min(F.when(used, F.col("ts"))) < F.max(F.when(used, F.col("ts"))), F.regr_slope(F.when(used, F.col("value")), F.when(used, day))).alias("growth"))
+    days = F.when(F.col("growth") > 0, F.col("free") / F.col("growth"))
+    return found.filter("used is not null and free is not null").withColumn("days_left", days)
+
+
+def run_disk_full_forecast(spark: SparkSession, base: str) -> DataFrame:
+    return disk_full_forecast(samples(spark, base))

@@ -7,10 +7,12 @@ prunes whole days.  Rewriting a day replaces only that day's partition.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetscope.functions.series import label_key
+from fleetscope.functions.series import SERIES, label_key
+from fleetscope.operators.timeseries import prepare
 
 
 def write_samples(samples: DataFrame, path: str) -> None:
@@ -41,3 +43,59 @@ def read_samples(spark: SparkSession, path: str, start=None, end=None) -> DataFr
         e = F.lit(end).cast("timestamp")
         df = df.filter((F.col("date") <= F.to_date(e)) & (F.col("ts") < e))
     return df
+
+
+def load_samples(arrived: DataFrame, folder: str) -> DataFrame:
+    """Merge newly arrived samples into the history in ``folder``; returns metric, added, lowered.
+
+    The history keeps the smallest value of every series and ts (NaN counts as
+    greatest).  ``added`` counts new series and ts, ``lowered`` values that a
+    smaller one replaced.  Only the dates that the samples touch are written,
+    as new folders next to the old ones.  A last small file publishes them, so
+    a failed load changes nothing, and a repeated load finds nothing to do.
+    """
+    spark = arrived.sparkSession
+    new = prepare(arrived).withColumn("date", F.to_date("ts"))
+    dates = [r.date for r in new.select("date").distinct().collect()]
+    number = _published_dates(spark, folder).agg(F.coalesce(F.max("number"), F.lit(-1))).first()[0] + 1
+    key = [*SERIES, "ts", "date"]
+    rows = new.select(*key, F.col("value").alias("new"), F.lit(None).cast("double").alias("old"))
+    held = _history_of(spark, folder, dates)
+    if held is not None:
+        rows = rows.unionByName(held.select(*key, F.lit(None).cast("double").alias("new"), F.col("value").alias("old")))
+    merged = rows.groupBy(*key).agg(F.min("new").alias("new"), F.min("old").alias("old"))
+    change = F.when(F.col("old").isNull(), "added").when(F.col("new") < F.col("old"), "lowered")
+    merged = merged.select(*key, F.least("new", "old").alias("value"), change.alias("change"))
+    merged = merged.hint("rebalance", F.col("date")).sortWithinPartitions("date", "metric", "instance", "ts")
+    merged.write.mode("overwrite").partitionBy("date").parquet(f"{folder}/days/number={number}")
+    published = spark.createDataFrame([(number, d) for d in dates], "number long, date date")
+    published.coalesce(1).write.mode("append").parquet(f"{folder}/published")
+    written = spark.read.parquet(f"{folder}/days/number={number}")
+    return written.groupBy("metric").agg(F.count_if(F.col("change") == "added").alias("added"), F.count_if(F.col("change") == "lowered").alias("lowered"))
+
+
+def _published_dates(spark: SparkSession, folder: str) -> DataFrame:
+    try:
+        return spark.read.parquet(f"{folder}/published")
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], "number long, date date")
+
+
+def _history_of(spark: SparkSession, folder: str, dates=None) -> DataFrame | None:
+    newest = _published_dates(spark, folder).groupBy("date").agg(F.max("number").alias("number")).collect()
+    paths = [f"{folder}/days/number={r.number}/date={r.date}" for r in newest if dates is None or r.date in dates]
+    return spark.read.option("basePath", f"{folder}/days").parquet(*paths) if paths else None
+
+
+def read_loaded(spark: SparkSession, folder: str, start=None, end=None) -> DataFrame:
+    """History written by ``load_samples``, optionally for the dates from ``start`` to ``end`` alone.
+
+    Rows are sorted by metric within a date, so a filter on the metric reads few of them.
+    """
+    dates = [r.date for r in _published_dates(spark, folder).select("date").distinct().collect()]
+    chosen = [d for d in dates if (start is None or d >= start) and (end is None or d <= end)]
+    found = _history_of(spark, folder, chosen)
+    found = _history_of(spark, folder).limit(0) if found is None else found
+    return found.select(*SERIES, "ts", "value")
