@@ -9,10 +9,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fleetscope.functions.series import label
 from fleetscope.operators import timeseries as ts
 from fleetscope.operators import vectors as V
 from fleetscope.plans.common import DASHBOARD_GRID as GRID
-from fleetscope.plans.common import LOOKBACK_S, samples
+from fleetscope.plans.common import LOOKBACK_S, named_by, samples
 from fleetscope.plans.overview import sum_by
 
 COMPACTIONS = "db_compaction_completed_tasks"
@@ -33,31 +34,34 @@ def run_nodes_up_down(spark: SparkSession, base: str) -> DataFrame:
     return nodes_up_down(spark, samples(spark, base))
 
 
+DROPPED = "db_dropped_message_dropped_total"
+#: Tile, kind of rate and severity thresholds of each metric.
+TILES = {
+    COMPACTIONS: ("compactions", "rate", None),
+    "db_jvm_gc_time_total": ("gc_time_ms", "rate", None),
+    "db_client_request_latency_total": ("requests", "irate", None),
+    DROPPED: ("dropped_mutations", "irate", (30, 300)),
+    "db_client_request_timeouts_total": ("timeouts", "irate", (100, 300)),
+    "db_storage_total_hints_total": ("stored_hints", "irate", (1000, 30000)),
+}
+
+
 def activity_summary(samples_df: DataFrame, grid: ts.Grid = GRID, by: str = "cluster",
                      range_s: float = 300.0) -> DataFrame:
     """Summary tiles per level: compaction and GC time rates, request, dropped
     mutation, timeout and stored hint activity, each with its severity band."""
 
-    def sel(metric, matchers=()):
-        return ts.dedupe_samples(ts.select_series(samples_df, metric, matchers))
-
-    tiles = [
-        ("compactions", ts.counter_rate(sel(COMPACTIONS), grid, range_s), None),
-        ("gc_time_ms", ts.counter_rate(sel("db_jvm_gc_time_total"), grid, range_s), None),
-        ("requests", ts.counter_irate(sel("db_client_request_latency_total"), grid, range_s), None),
-        ("dropped_mutations",
-         ts.counter_irate(sel("db_dropped_message_dropped_total", [("message_type", "=", "mutation")]), grid, range_s),
-         (30, 300)),
-        ("timeouts", ts.counter_irate(sel("db_client_request_timeouts_total"), grid, range_s), (100, 300)),
-        ("stored_hints", ts.counter_irate(sel("db_storage_total_hints_total"), grid, range_s), (1000, 30000)),
-    ]
-    out = None
-    for name, v, thresholds in tiles:
-        t = sum_by(v, [by]).withColumn("tile", F.lit(name))
-        bandc = V.classify(F.col("value"), thresholds) if thresholds else F.lit(None).cast("string")
-        t = t.withColumn("band", bandc)
-        out = t if out is None else out.unionByName(t)
-    return out.select(F.col(by).alias("level_value"), "tile", "t", "value", "band")
+    rates, latest = ({m: t for m, t in TILES.items() if t[1] == kind} for kind in ("rate", "irate"))
+    series = lambda tiles: ts.dedupe_samples(ts.select_series(samples_df, list(tiles), [("message_type", "=~", "mutation|")]))
+    found = ts.counter_rate(series(rates), grid, range_s).unionByName(ts.counter_irate(series(latest), grid, range_s))
+    found = found.filter((F.col("metric") != DROPPED) | (label("message_type") == "mutation"))
+    found = sum_by(found, [by, "metric"])
+    band = F.lit(None).cast("string")
+    for metric, (_, _, thresholds) in TILES.items():
+        if thresholds:
+            band = F.when(F.col("metric") == metric, V.classify(F.col("value"), thresholds)).otherwise(band)
+    tile = named_by("metric", {metric: name for metric, (name, *_) in TILES.items()})
+    return found.select(F.col(by).alias("level_value"), tile.alias("tile"), "t", "value", band.alias("band"))
 
 
 def run_activity_summary(spark: SparkSession, base: str) -> DataFrame:
@@ -81,29 +85,26 @@ def run_requests_served(spark: SparkSession, base: str) -> DataFrame:
     return requests_served(samples(spark, base))
 
 
+MEMTABLE_SIZES = {"db_table_memtable_off_heap_size": "memtable_off_heap_bytes", "db_table_memtable_on_heap_size": "memtable_on_heap_bytes"}
+FLUSHES = {"db_table_memtable_switch_count_total": "memtable_flushes", "db_table_pending_flushes_total": "pending_flushes"}
+BACKGROUND_RATES = {
+    "db_compaction_bytes_compacted_total": "compaction_bytes_written",
+    "db_compaction_pending_tasks": "compaction_pending_tasks",
+    COMPACTIONS: "compaction_completed_tasks",
+    "db_streaming_incoming_bytes_total": "streaming_incoming_bytes",
+    "db_streaming_outgoing_bytes_total": "streaming_outgoing_bytes",
+}
+
+
 def condensed_storage(samples_df: DataFrame, grid: ts.Grid = GRID, by: str = "cluster",
                       range_s: float = 300.0) -> DataFrame:
     """Memtable sizes and flushes, compaction bytes and pending tasks, streaming bytes."""
 
-    def sel(metric):
-        return ts.dedupe_samples(ts.select_series(samples_df, metric))
-
-    parts = [
-        ("memtable_off_heap_bytes", ts.align_to_grid(sel("db_table_memtable_off_heap_size"), grid, LOOKBACK_S)),
-        ("memtable_on_heap_bytes", ts.align_to_grid(sel("db_table_memtable_on_heap_size"), grid, LOOKBACK_S)),
-        ("memtable_flushes", ts.sample_idelta(sel("db_table_memtable_switch_count_total"), grid, range_s)),
-        ("pending_flushes", ts.sample_idelta(sel("db_table_pending_flushes_total"), grid, range_s)),
-        ("compaction_bytes_written", ts.counter_irate(sel("db_compaction_bytes_compacted_total"), grid, range_s)),
-        ("compaction_pending_tasks", ts.counter_irate(sel("db_compaction_pending_tasks"), grid, range_s)),
-        ("compaction_completed_tasks", ts.counter_irate(sel(COMPACTIONS), grid, range_s)),
-        ("streaming_incoming_bytes", ts.counter_irate(sel("db_streaming_incoming_bytes_total"), grid, range_s)),
-        ("streaming_outgoing_bytes", ts.counter_irate(sel("db_streaming_outgoing_bytes_total"), grid, range_s)),
-    ]
-    out = None
-    for name, v in parts:
-        t = sum_by(v, [by]).withColumn("measure", F.lit(name))
-        out = t if out is None else out.unionByName(t)
-    return out.select(F.col(by).alias("level_value"), "measure", "t", "value")
+    series = lambda names: ts.dedupe_samples(ts.select_series(samples_df, list(names)))
+    found = ts.align_to_grid(series(MEMTABLE_SIZES), grid, LOOKBACK_S).unionByName(
+        ts.sample_idelta(series(FLUSHES), grid, range_s)).unionByName(ts.counter_irate(series(BACKGROUND_RATES), grid, range_s))
+    measure = named_by("metric", MEMTABLE_SIZES | FLUSHES | BACKGROUND_RATES)
+    return sum_by(found, [by, "metric"]).select(F.col(by).alias("level_value"), measure.alias("measure"), "t", "value")
 
 
 def run_condensed_storage_reports(spark: SparkSession, base: str) -> DataFrame:

@@ -114,63 +114,61 @@ def run_disk_pressure(spark: SparkSession, base: str) -> DataFrame:
 def run_host_os_reports(spark: SparkSession, base: str) -> DataFrame:
     """Capacity, memory breakdown, per-core CPU, kernel, TCP, frequency, page
     cache and process panels as one long table of (panel, measure) values."""
-    parts = []
-
-    def add(panel, v, measure):
-        parts.append(v.select("instance", F.lit(panel).alias("panel"), measure.alias("measure"), "t",
-                              F.col("value").cast("double").alias("value")))
-
-    cpu_aligned = ts.align_to_grid(series(spark, base, "collectd_cpu_total"), GRID, LOOKBACK_S)
-    add("capacity", V.count_distinct_label(cpu_aligned, "cpu", ["instance"], "value"), F.lit("cores"))
-    mem = sum_by(ts.align_to_grid(series(spark, base, "collectd_memory"), GRID, LOOKBACK_S), ["instance"])
-    add("capacity", mem, F.lit("ram_bytes"))
-    swap = sum_by(ts.align_to_grid(series(spark, base, "collectd_swap"), GRID, LOOKBACK_S), ["instance"])
-    add("capacity", swap, F.lit("swap_bytes"))
-    root = sum_by(ts.align_to_grid(series(spark, base, "collectd_df_df_complex", [("df", "=", "root")]), GRID,
-                                   LOOKBACK_S), ["instance"])
-    add("capacity", root, F.lit("root_bytes"))
-    uptime = sum_by(ts.align_to_grid(series(spark, base, "collectd_uptime"), GRID, LOOKBACK_S), ["instance"])
-    add("capacity", uptime, F.lit("uptime_s"))
-    kinds = sum_by(ts.align_to_grid(series(spark, base, "collectd_memory"), GRID, LOOKBACK_S), ["instance", "memory"])
-    add("memory", kinds, F.col("memory"))
-    per_core = ts.counter_rate(series(spark, base, "collectd_cpu_total"), GRID, 60.0)
-    share = V.share_of_total(per_core, ["instance", "cpu"])
-    add("cpu_per_core", share.withColumn("value", F.col("share")),
-        F.concat(F.lit("cpu"), label("cpu"), F.lit("_"), label("type")))
-    ctx = ts.counter_irate(series(spark, base, "collectd_contextswitch_total"), GRID, IRATE_RANGE_S)
-    add("kernel", sum_by(ctx, ["instance"]), F.lit("context_switches"))
-    irq = ts.counter_rate(series(spark, base, "collectd_irq_total", [("irq", "!=", "LOC")]), GRID, 60.0)
-    add("kernel", sum_by(irq, ["instance"]), F.lit("interrupts"))
-    tcp = ts.align_to_grid(series(spark, base, "collectd_tcpconns_tcp_connections"), GRID, LOOKBACK_S)
-    add("tcp", sum_by(tcp, ["instance", "type"]), F.col("type"))
-    freq = ts.align_to_grid(series(spark, base, "collectd_cpufreq"), GRID, LOOKBACK_S)
-    add("frequency", sum_by(freq, ["instance", "cpufreq"]), F.concat(F.lit("cpu"), F.col("cpufreq")))
-    vm = ts.counter_rate(series(spark, base, "collectd_vmem_vmpage_faults_total"), GRID, 60.0)
-    add("page_cache", sum_by(vm, ["instance", "type"]), F.col("type"))
-    procs = ts.align_to_grid(series(spark, base, "collectd_processes_ps_state"), GRID, LOOKBACK_S)
-    add("processes", sum_by(procs, ["instance", "processes"]), F.col("processes"))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.select("instance", "panel", "measure", "t", "value")
-
-
-DB_MEASURES = (
-    ("sstables", "db_table_live_ss_table_count", (), (100000, 500000)),
-    ("pending", "db_table_pending_compactions", (), (10, 50)),
-    ("clients", "db_client_connected_native_clients", (), (100, 1000)),
-    ("heap_used", "db_jvm_memory_used", (("memory_type", "=", "heap"),), None),
-)
+    cpu = "collectd_cpu_total"
+    named = lambda panel, measure: F.struct(F.lit(panel).alias("panel"), measure.alias("measure"))
+    # Panel and measure of every value that is read as a level; all come from one scan.
+    levels = {
+        cpu: [named("capacity", F.lit("cores"))],
+        "collectd_memory": [named("capacity", F.lit("ram_bytes")), named("memory", label("memory"))],
+        "collectd_swap": [named("capacity", F.lit("swap_bytes"))],
+        "collectd_df_df_complex": [named("capacity", F.lit("root_bytes"))],
+        "collectd_uptime": [named("capacity", F.lit("uptime_s"))],
+        "collectd_tcpconns_tcp_connections": [named("tcp", label("type"))],
+        "collectd_cpufreq": [named("frequency", F.concat(F.lit("cpu"), label("cpufreq")))],
+        "collectd_processes_ps_state": [named("processes", label("processes"))],
+    }
+    rates = {
+        "collectd_irq_total": [named("kernel", F.lit("interrupts"))],
+        "collectd_vmem_vmpage_faults_total": [named("page_cache", label("type"))],
+    }
+    latest = {"collectd_contextswitch_total": [named("kernel", F.lit("context_switches"))]}
+
+    def panels(v: DataFrame, names: dict) -> DataFrame:
+        entries = F.coalesce(*[F.when(F.col("metric") == metric, F.array(*own)) for metric, own in names.items()])
+        core = F.when(F.col("metric") == cpu, label("cpu")).alias("core")
+        totals = v.select("instance", "t", "value", core, F.inline(entries)).groupBy("instance", "panel", "measure", "t").agg(
+            F.sum("value").alias("value"), F.size(F.collect_set("core")).alias("cores"))
+        return totals.withColumn("value", F.when(F.col("measure") == "cores", F.col("cores").cast("double")).otherwise(F.col("value"))).drop("cores")
+
+    # Only disk space has the label ``df`` and only interrupts have ``irq``.
+    out = panels(ts.align_to_grid(series(spark, base, list(levels), [("df", "=~", "root|")]), GRID, LOOKBACK_S).filter(
+        (F.col("metric") != "collectd_df_df_complex") | (label("df") == "root")), levels)
+    out = out.unionByName(panels(ts.counter_rate(series(spark, base, list(rates), [("irq", "!=", "LOC")]), GRID, 60.0), rates))
+    out = out.unionByName(panels(ts.counter_irate(series(spark, base, list(latest)), GRID, IRATE_RANGE_S), latest))
+    share = V.share_of_total(ts.counter_rate(series(spark, base, cpu), GRID, 60.0), ["instance", "cpu"])
+    per_core = F.concat(F.lit("cpu"), label("cpu"), F.lit("_"), label("type"))
+    return out.unionByName(share.select("instance", F.lit("cpu_per_core").alias("panel"), per_core.alias("measure"), "t", F.col("share").alias("value")))
+
+
+#: Measure and severity thresholds of each metric.
+DB_LEVELS = {
+    "db_table_live_ss_table_count": ("sstables", (100000, 500000)),
+    "db_table_pending_compactions": ("pending", (10, 50)),
+    "db_client_connected_native_clients": ("clients", (100, 1000)),
+    "db_jvm_memory_used": ("heap_used", None),
+}
 
 
 def run_host_database(spark: SparkSession, base: str) -> DataFrame:
-    out = None
-    for measure, metric, matchers, thresholds in DB_MEASURES:
-        a = ts.align_to_grid(series(spark, base, metric, list(matchers)), GRID, LOOKBACK_S)
-        v = sum_by(a, ["instance"]).withColumn("measure", F.lit(measure))
-        bandc = V.classify(F.col("value"), thresholds) if thresholds else F.lit(None).cast("string")
-        v = v.withColumn("band", bandc)
-        out = v if out is None else out.unionByName(v)
+    # Only memory series have the label ``memory_type``.
+    levels = ts.align_to_grid(series(spark, base, list(DB_LEVELS), [("memory_type", "=~", "heap|")]), GRID, LOOKBACK_S)
+    levels = levels.filter((F.col("metric") != "db_jvm_memory_used") | (label("memory_type") == "heap"))
+    out, band = sum_by(levels, ["instance", "metric"]), F.lit(None).cast("string")
+    for metric, (_, thresholds) in DB_LEVELS.items():
+        if thresholds:
+            band = F.when(F.col("metric") == metric, V.classify(F.col("value"), thresholds)).otherwise(band)
+    measure = named_by("metric", {metric: name for metric, (name, _) in DB_LEVELS.items()})
+    out = out.withColumn("measure", measure).withColumn("band", band)
     return out.select("instance", "measure", "t", "value", "band")
 
 

@@ -163,13 +163,14 @@ def run_pending_compactions(spark: SparkSession, base: str) -> DataFrame:
     return band(a).select("cluster", "t", "min", "avg", "max")
 
 
+POOL_LEVELS = {"db_thread_pools_pending_tasks": "pending", "db_thread_pools_active_tasks": "active"}
+
+
 def run_thread_pools(spark: SparkSession, base: str) -> DataFrame:
-    by = ["cluster", "pool_name"]
-    pending = sum_by(ts.align_to_grid(series(spark, base, "db_thread_pools_pending_tasks"), GRID), by)
-    active = sum_by(ts.align_to_grid(series(spark, base, "db_thread_pools_active_tasks"), GRID), by)
-    blocked = sum_by(sub_rate(series(spark, base, "db_thread_pools_total_blocked_tasks_total")), by)
-    out = pending.withColumn("measure", F.lit("pending")).unionByName(
-        blocked.withColumn("measure", F.lit("blocked"))).unionByName(active.withColumn("measure", F.lit("active")))
+    levels = sum_by(ts.align_to_grid(series(spark, base, list(POOL_LEVELS)), GRID), ["cluster", "pool_name", "metric"])
+    blocked = sum_by(sub_rate(series(spark, base, "db_thread_pools_total_blocked_tasks_total")), ["cluster", "pool_name"])
+    out = levels.withColumn("measure", named_by("metric", POOL_LEVELS)).drop("metric").unionByName(
+        blocked.withColumn("measure", F.lit("blocked")))
     return out.select("cluster", "pool_name", "measure", "t", "value")
 
 
@@ -227,26 +228,26 @@ def run_heap_usage(spark: SparkSession, base: str) -> DataFrame:
     return g.filter(F.col("_n") > 0).select("cluster", "t", "min", "avg", "max", "min_limit")
 
 
+NODE_LEVELS = {"collectd_load_shortterm": "load1", "collectd_memory": "memory_used"}
+NODE_RATES = {
+    "collectd_disk_disk_octets_read_total": "disk_read_bytes",
+    "collectd_disk_disk_octets_write_total": "disk_write_bytes",
+    "collectd_interface_if_octets_rx_total": "network_rx_bytes",
+    "collectd_interface_if_octets_tx_total": "network_tx_bytes",
+    "db_jvm_gc_time_total": "gc_time_ms",
+}
+
+
 def run_cluster_resource_bands(spark: SparkSession, base: str) -> DataFrame:
     """Per cluster bands across nodes of load, memory used, disk and network byte
-    rates and GC time rate."""
-    per_node = ["cluster", "instance"]
-    load = sum_by(ts.align_to_grid(series(spark, base, "collectd_load_shortterm"), GRID), per_node)
-    mem = sum_by(ts.align_to_grid(series(spark, base, "collectd_memory", [("memory", "=", "used")]), GRID), per_node)
-    parts = [("load1", load), ("memory_used", mem)]
-    for measure, metric in (
-        ("disk_read_bytes", "collectd_disk_disk_octets_read_total"),
-        ("disk_write_bytes", "collectd_disk_disk_octets_write_total"),
-        ("network_rx_bytes", "collectd_interface_if_octets_rx_total"),
-        ("network_tx_bytes", "collectd_interface_if_octets_tx_total"),
-        ("gc_time_ms", "db_jvm_gc_time_total"),
-    ):
-        parts.append((measure, sum_by(sub_rate(series(spark, base, metric)), per_node)))
-    out = None
-    for measure, v in parts:
-        b = band(v).withColumn("measure", F.lit(measure))
-        out = b if out is None else out.unionByName(b)
-    return out.select("cluster", "measure", "t", "min", "avg", "max")
+    rates and GC time rate; one scan for the levels and one for the rates."""
+    # Only memory series have the label ``memory``.
+    levels = ts.align_to_grid(series(spark, base, list(NODE_LEVELS), [("memory", "=~", "used|")]), GRID)
+    levels = levels.filter((F.col("metric") != "collectd_memory") | (label("memory") == "used"))
+    rates = sub_rate(series(spark, base, list(NODE_RATES)))
+    nodes = [sum_by(v, ["cluster", "instance", "metric"]) for v in (levels, rates)]
+    bands = band(nodes[0].unionByName(nodes[1]), ["cluster", "metric"])
+    return bands.select("cluster", named_by("metric", NODE_LEVELS | NODE_RATES).alias("measure"), "t", "min", "avg", "max")
 
 
 def cluster_memory(samples_df: DataFrame, grid: ts.Grid = GRID) -> DataFrame:
