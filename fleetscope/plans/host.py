@@ -21,43 +21,31 @@ IRATE_RANGE_S = 120.0
 DISK_WITH_NUMBER = ("disk", "=~", ".*[0-9]")
 
 
-def _long(v: DataFrame, part: str) -> DataFrame:
-    return v.select("instance", "t", F.lit(part).alias("part"), F.col("value").cast("double").alias("value"))
-
-
 def run_host_utilization(spark: SparkSession, base: str) -> DataFrame:
     cpu = ts.counter_irate(series(spark, base, "collectd_cpu_total"), GRID, IRATE_RANGE_S)
     cpu = cpu.select("instance", label("type").alias("type"), "t", "value").groupBy("instance", "t").agg(
         F.sum(F.when(F.col("type") == "idle", F.col("value"))).alias("idle"), F.sum("value").alias("all"))
     cpu = cpu.select("instance", "t", (F.lit(100.0) * (F.lit(1.0) - ieee.div(F.col("idle"), F.col("all")))).alias("value"))
 
-    mem = ts.align_to_grid(series(spark, base, "collectd_memory"), GRID, LOOKBACK_S)
-    mem = mem.select("instance", label("memory").alias("kind"), "t", "value").groupBy("instance", "t").agg(
-        F.sum("value").alias("total"),
-        F.sum(F.when(F.col("kind") == "free", F.col("value"))).alias("free"),
-        F.sum(F.when(F.col("kind") == "cached", F.col("value"))).alias("cached"),
-        F.sum(F.when(F.col("kind") == "buffered", F.col("value"))).alias("buffered"),
-    )
-    used = F.col("total") - F.col("free") - F.col("cached") - F.col("buffered")
-    mem = mem.select("instance", "t", (F.lit(100.0) * ieee.div(used, F.col("total"))).alias("value"))
-
-    df = ts.align_to_grid(series(spark, base, "collectd_df_df_complex", [("df", "=", "root")]), GRID, LOOKBACK_S)
-    df = df.select("instance", label("type").alias("type"), "t", "value").groupBy("instance", "t").agg(
-        *[F.sum(F.when(F.col("type") == k, F.col("value"))).alias(k) for k in ("used", "free", "reserved")])
-    root = F.lit(100.0) * ieee.div(F.col("used"), F.col("used") + F.col("free") + F.col("reserved"))
-    df = df.select("instance", "t", root.alias("value"))
-
-    cores = V.count_distinct_label(ts.align_to_grid(series(spark, base, "collectd_cpu_total"), GRID, LOOKBACK_S),
-                                   "cpu", ["instance"], "cores")
-    load = sum_by(ts.align_to_grid(series(spark, base, "collectd_load_shortterm"), GRID, LOOKBACK_S), ["instance"])
-    load = load.join(cores, ["instance", "t"], "left").select(
-        "instance", "t", ieee.div(F.col("value"), F.col("cores")).alias("value"))
-
-    allp = _long(cpu, "cpu_busy").unionByName(_long(mem, "mem_used")).unionByName(_long(df, "root_used")).unionByName(
-        _long(load, "load1"))
-    cols = ["cpu_busy", "mem_used", "root_used", "load1"]
-    g = allp.groupBy("instance", "t").agg(*[F.max(F.when(F.col("part") == c, F.col("value"))).alias(c) for c in cols])
-    return g.select("instance", "t", *cols)
+    metrics = ["collectd_memory", "collectd_df_df_complex", "collectd_load_shortterm", "collectd_cpu_total"]
+    # Only disk space has the label ``df``.
+    levels = ts.align_to_grid(series(spark, base, metrics, [("df", "=~", "root|")]), GRID, LOOKBACK_S)
+    levels = levels.filter((F.col("metric") != "collectd_df_df_complex") | (label("df") == "root"))
+
+    def total(metric, name=None, kinds=()):
+        wanted = F.col("metric") == metric
+        return F.sum(F.when(wanted & label(name).isin(*kinds) if kinds else wanted, F.col("value")))
+
+    memory = {kind: total("collectd_memory", "memory", [kind]) for kind in ("free", "cached", "buffered")}
+    root = {kind: total("collectd_df_df_complex", "type", [kind]) for kind in ("used", "free", "reserved")}
+    cores = F.count_distinct(F.when(F.col("metric") == "collectd_cpu_total", label("cpu")))
+    hosts = levels.groupBy("instance", "t").agg(
+        (F.lit(100.0) * ieee.div(total("collectd_memory") - memory["free"] - memory["cached"] - memory["buffered"], total("collectd_memory"))).alias("mem_used"),
+        (F.lit(100.0) * ieee.div(root["used"], root["used"] + root["free"] + root["reserved"])).alias("root_used"),
+        total("collectd_load_shortterm").alias("load"), cores.alias("cores"), F.count_if(F.col("metric") != "collectd_cpu_total").alias("others"))
+    hosts = hosts.filter("others > 0").withColumn("load1", F.when(F.col("cores") > 0, ieee.div(F.col("load"), F.col("cores"))))
+    found = hosts.join(cpu.withColumnRenamed("value", "cpu_busy"), ["instance", "t"], "full")
+    return found.select("instance", "t", "cpu_busy", "mem_used", "root_used", "load1")
 
 
 CPU_MODES = ("system", "user", "wait", "softirq", "idle")
