@@ -52,7 +52,7 @@ def activity_summary(samples_df: DataFrame, grid: ts.Grid = GRID, by: str = "clu
     mutation, timeout and stored hint activity, each with its severity band."""
 
     rates, latest = ({m: t for m, t in TILES.items() if t[1] == kind} for kind in ("rate", "irate"))
-    series = lambda tiles: ts.dedupe_samples(ts.select_series(samples_df, list(tiles), [("message_type", "=~", "mutation|")]))
+    series = lambda tiles: ts.dedupe_samples(ts.select_series(samples_df, list(tiles)))
     found = ts.counter_rate(series(rates), grid, range_s).unionByName(ts.counter_irate(series(latest), grid, range_s))
     found = found.filter((F.col("metric") != DROPPED) | (label("message_type") == "mutation"))
     found = sum_by(found, [by, "metric"])

@@ -28,8 +28,7 @@ def run_host_utilization(spark: SparkSession, base: str) -> DataFrame:
     cpu = cpu.select("instance", "t", (F.lit(100.0) * (F.lit(1.0) - ieee.div(F.col("idle"), F.col("all")))).alias("value"))
 
     metrics = ["collectd_memory", "collectd_df_df_complex", "collectd_load_shortterm", "collectd_cpu_total"]
-    # Only disk space has the label ``df``.
-    levels = ts.align_to_grid(series(spark, base, metrics, [("df", "=~", "root|")]), GRID, LOOKBACK_S)
+    levels = ts.align_to_grid(series(spark, base, metrics), GRID, LOOKBACK_S)
     levels = levels.filter((F.col("metric") != "collectd_df_df_complex") | (label("df") == "root"))
 
     def total(metric, name=None, kinds=()):
@@ -128,10 +127,10 @@ def run_host_os_reports(spark: SparkSession, base: str) -> DataFrame:
             F.sum("value").alias("value"), F.size(F.collect_set("core")).alias("cores"))
         return totals.withColumn("value", F.when(F.col("measure") == "cores", F.col("cores").cast("double")).otherwise(F.col("value"))).drop("cores")
 
-    # Only disk space has the label ``df`` and only interrupts have ``irq``.
-    out = panels(ts.align_to_grid(series(spark, base, list(levels), [("df", "=~", "root|")]), GRID, LOOKBACK_S).filter(
+    out = panels(ts.align_to_grid(series(spark, base, list(levels)), GRID, LOOKBACK_S).filter(
         (F.col("metric") != "collectd_df_df_complex") | (label("df") == "root")), levels)
-    out = out.unionByName(panels(ts.counter_rate(series(spark, base, list(rates), [("irq", "!=", "LOC")]), GRID, 60.0), rates))
+    out = out.unionByName(panels(ts.counter_rate(series(spark, base, list(rates)), GRID, 60.0).filter(
+        (F.col("metric") != "collectd_irq_total") | (label("irq") != "LOC")), rates))
     out = out.unionByName(panels(ts.counter_irate(series(spark, base, list(latest)), GRID, IRATE_RANGE_S), latest))
     share = V.share_of_total(ts.counter_rate(series(spark, base, cpu), GRID, 60.0), ["instance", "cpu"])
     per_core = F.concat(F.lit("cpu"), label("cpu"), F.lit("_"), label("type"))
@@ -148,8 +147,7 @@ DB_LEVELS = {
 
 
 def run_host_database(spark: SparkSession, base: str) -> DataFrame:
-    # Only memory series have the label ``memory_type``.
-    levels = ts.align_to_grid(series(spark, base, list(DB_LEVELS), [("memory_type", "=~", "heap|")]), GRID, LOOKBACK_S)
+    levels = ts.align_to_grid(series(spark, base, list(DB_LEVELS)), GRID, LOOKBACK_S)
     levels = levels.filter((F.col("metric") != "db_jvm_memory_used") | (label("memory_type") == "heap"))
     out, band = sum_by(levels, ["instance", "metric"]), F.lit(None).cast("string")
     for metric, (_, thresholds) in DB_LEVELS.items():

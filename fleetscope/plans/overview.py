@@ -241,8 +241,7 @@ NODE_RATES = {
 def run_cluster_resource_bands(spark: SparkSession, base: str) -> DataFrame:
     """Per cluster bands across nodes of load, memory used, disk and network byte
     rates and GC time rate; one scan for the levels and one for the rates."""
-    # Only memory series have the label ``memory``.
-    levels = ts.align_to_grid(series(spark, base, list(NODE_LEVELS), [("memory", "=~", "used|")]), GRID)
+    levels = ts.align_to_grid(series(spark, base, list(NODE_LEVELS)), GRID)
     levels = levels.filter((F.col("metric") != "collectd_memory") | (label("memory") == "used"))
     rates = sub_rate(series(spark, base, list(NODE_RATES)))
     nodes = [sum_by(v, ["cluster", "instance", "metric"]) for v in (levels, rates)]
