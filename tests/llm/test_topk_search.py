@@ -29,7 +29,7 @@ def search(spark, rows, k):
 
 def test_equals_brute_force(spark, monkeypatch):
     monkeypatch.setattr(topk_search, "GROUP_VECTORS", 300)
-    monkeypatch.setattr(topk_search, "GROUP_QUERIES", 50)
+    monkeypatch.setattr(topk_search, "GROUP_BOUNDS", 2)
     monkeypatch.setattr(topk_search, "BLOCK_VECTORS", 16)
     rng = random.Random(3)
     eighths = lambda: [rng.randint(-8, 8) / 8 for _ in range(12)]  # exact as floats, with many ties
