@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from fleetscope.operators import histograms as H
 from fleetscope.operators.routing import normalize_name
+from fleetscope.operators.running import hour_bucket, running_total
 
 NANOS_PER_UNIT = {"nanoseconds": 1.0, "microseconds": 1e3, "milliseconds": 1e6, "seconds": 1e9,
                   "minutes": 60e9, "hours": 3600e9}
@@ -229,6 +230,20 @@ def thin(snapshots: DataFrame, k: int) -> DataFrame:
     return snapshots.filter(F.col("tick") % F.lit(k) == 0)
 
 
+def thin_by_time(snapshots: DataFrame, k: int) -> DataFrame:
+    """Rows on every k-th snapshot time of their host, beginning with its first.
+
+    For senders that do not number their ticks.  A restart does not begin the
+    count anew, and rows without a time share one tick after all others.  Times
+    are numbered per host and hour and then offset, so a host may hold any
+    share of the rows.
+    """
+    times = snapshots.select("host", "ts").distinct()
+    numbered = running_total(times, ["host"], hour_bucket(F.col("ts")), [F.col("ts")], F.lit(1), "number")
+    kept = numbered.filter((F.col("number") - 1) % F.lit(k) == 0).select(F.col("host").alias("_h"), F.col("ts").alias("_t"))
+    return snapshots.join(kept, F.col("host").eqNullSafe(F.col("_h")) & F.col("ts").eqNullSafe(F.col("_t")), "left_semi")
+
+
 def archive_type(kind: Column, value: Column, counts: Column) -> Column:
     """Record type a row is archived as; null when it is not archived."""
     return (

@@ -172,6 +172,11 @@ def run_thin_archive(spark: SparkSession, base: str) -> DataFrame:
     return S.thin(snapshots(spark, base), k).select("host", "tick", "name", "ts").distinct()
 
 
+def run_thin_by_time(spark: SparkSession, base: str) -> DataFrame:
+    k = S.thinning_factor(30, 300)
+    return S.thin_by_time(snapshots(spark, base), k).select("host", "name", "ts").distinct()
+
+
 def final_values(routed_rows: DataFrame) -> DataFrame:
     """The last value of every removed metric outside the thinning schedule.
 

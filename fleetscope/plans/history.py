@@ -29,16 +29,62 @@ def rollup_hours(samples_df: DataFrame) -> DataFrame:
     the one before it, which may lie in an earlier hour; after a drop, growth
     starts from 0.  So the hours of a series add up to its whole increase.
     """
-    x = ieee.nan_free(F.col("value"))
-    order = Window.partitionBy(*SERIES).orderBy("ts")
+    return _with_increase(_hours_alone(ts.dedupe_samples(samples_df).withColumn("hour", _start_of(3600))))
+
+
+def _growth(value: Column, before: Column) -> Column:
+    return F.when(value < before, value).otherwise(value - before)
+
+
+def _hours_alone(d: DataFrame, *by: str) -> DataFrame:
+    """What the samples of each hour say by themselves.
+
+    ``first`` and ``final`` are its outer values without NaN, ``grown`` the
+    growth between them; the step from the hour before is still missing.
+    """
+    key = [*by, *SERIES, "hour"]
+    x, order = ieee.nan_free(F.col("value")), Window.partitionBy(*key).orderBy("ts")
     before = F.last(x, ignorenulls=True).over(order.rowsBetween(Window.unboundedPreceding, -1))
-    d = ts.dedupe_samples(samples_df).withColumn("x", x).withColumn("before", before)
-    growth = F.when(F.col("x") < F.col("before"), F.col("x")).otherwise(F.col("x") - F.col("before"))
-    counter = F.col("metric").endswith("_total") | F.col("metric").endswith("_bucket")
-    g = d.groupBy(*SERIES, _start_of(3600).alias("hour")).agg(
+    d = d.withColumn("x", x).withColumn("before", before).withColumn("at", F.when(F.col("x").isNotNull(), F.col("ts")))
+    return d.groupBy(*key).agg(
         F.count(F.lit(1)).alias("samples"), F.min("x").alias("min"), F.max("x").alias("max"), F.avg("x").alias("avg"),
-        F.max_by("value", "ts").alias("last"), F.coalesce(F.sum(growth), F.lit(0.0)).alias("increase"))
-    return g.withColumn("increase", F.when(counter, F.col("increase")))
+        F.max_by("value", "ts").alias("last"), F.min_by("x", "at").alias("first"), F.max_by("x", "at").alias("final"),
+        F.coalesce(F.sum(_growth(F.col("x"), F.col("before"))), F.lit(0.0)).alias("grown"))
+
+
+def _with_increase(hours: DataFrame) -> DataFrame:
+    earlier = Window.partitionBy(*SERIES).orderBy("hour").rowsBetween(Window.unboundedPreceding, -1)
+    counter = F.col("metric").endswith("_total") | F.col("metric").endswith("_bucket")
+    step = F.coalesce(_growth(F.col("first"), F.col("before")), F.lit(0.0))
+    hours = hours.withColumn("before", F.last("final", ignorenulls=True).over(earlier))
+    return hours.withColumn("increase", F.when(counter, F.col("grown") + step)).drop("first", "final", "grown", "before")
+
+
+def refresh_rollup(spark: SparkSession, history: str, folder: str) -> None:
+    """Bring the hourly roll-up in ``folder`` up to date with the loads of ``history``.
+
+    Only hours in which a load added or lowered samples are computed again.  A
+    last small file marks the loads as done, so a failed refresh is repeated.
+    """
+    done = {r.number for r in HS.read_or_empty(spark, f"{folder}/done", "number long").collect()}
+    new = HS.load_numbers(spark, history) - done
+    if not new:
+        return
+    rows = HS.read_loads(spark, history, new).withColumn("hour", _start_of(3600))
+    key = ["number", *SERIES, "hour"]
+    changed = rows.filter(F.col("change").isNotNull()).select([F.col(c).alias(f"changed_{c}") for c in key]).distinct()
+    same = [F.col(c).eqNullSafe(F.col(f"changed_{c}")) for c in key]
+    hours = _hours_alone(rows.join(changed, same, "left_semi"), "number")
+    hours.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("number").parquet(f"{folder}/hours")
+    spark.createDataFrame([(n,) for n in new], "number long").coalesce(1).write.mode("append").parquet(f"{folder}/done")
+
+
+def read_rollup(spark: SparkSession, folder: str) -> DataFrame:
+    """The roll-up kept by ``refresh_rollup``, with the columns of ``rollup_hours``."""
+    stored = spark.read.parquet(f"{folder}/hours")
+    values = [c for c in stored.columns if c not in (*SERIES, "hour", "number")]
+    newest = stored.groupBy(*SERIES, "hour").agg(F.max_by(F.struct(*values), "number").alias("newest"))
+    return _with_increase(newest.select(*SERIES, "hour", "newest.*"))
 
 
 def run_rollup_sample_history(spark: SparkSession, base: str) -> DataFrame:
@@ -50,18 +96,34 @@ def run_rollup_sample_history(spark: SparkSession, base: str) -> DataFrame:
         "increase")
 
 
+def _arrivals(spark: SparkSession, base: str):
+    """The stored samples in the batches in which they arrived, one an hour."""
+    arrived = read_table(spark, base, "prom_samples").withColumn("load", F.date_trunc("hour", "received_at"))
+    for row in arrived.select("load").distinct().sort("load").collect():
+        yield arrived.filter(F.col("load").eqNullSafe(F.lit(row.load)))
+
+
 def run_load_sample_history(spark: SparkSession, base: str) -> DataFrame:
     """Load the stored samples hour by hour of their arrival, and count what each load changed."""
     folder = run_folder(spark, "load_sample_history")
-    arrived = read_table(spark, base, "prom_samples").withColumn("load", F.date_trunc("hour", "received_at"))
-    for number, row in enumerate(arrived.select("load").distinct().sort("load").collect()):
-        batch = arrived.filter(F.col("load") == F.lit(row.load))
+    for number, batch in enumerate(_arrivals(spark, base)):
         changed = HS.load_samples(batch.drop("load", "received_at"), f"{folder}/history")
         counts = batch.groupBy("load", "metric").agg(F.count("*").alias("arrived"), F.count_if(F.col("ts") < F.col("load")).alias("late"))
         counts.join(changed, "metric").write.parquet(f"{folder}/counts/number={number}")
     return spark.read.parquet(f"{folder}/counts").select("load", "metric", "arrived", "added", "lowered", "late")
 
 
+def run_refresh_sample_rollup(spark: SparkSession, base: str) -> DataFrame:
+    """Load the stored samples in the order of their arrival and refresh the hourly roll-up after each load."""
+    folder = run_folder(spark, "refresh_sample_rollup")
+    for batch in _arrivals(spark, base):
+        HS.load_samples(batch.drop("load", "received_at"), f"{folder}/history")
+        refresh_rollup(spark, f"{folder}/history", f"{folder}/rollup")
+    return read_rollup(spark, f"{folder}/rollup").withColumn("labels_text", labels_text("lkey")).select(
+        "metric", "cluster", "dc", "rack", "instance", "labels_text", "hour", "samples", "min", "max", "avg", "last",
+        "increase")
+
+
 def series_cardinality(samples_df: DataFrame) -> DataFrame:
     """Series and samples per cluster and metric, and the label with the most values.
 

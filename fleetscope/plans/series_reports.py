@@ -7,7 +7,7 @@ deduplicates them, and applies one operator on the standard dashboard grid.
 
 from __future__ import annotations
 
-from datetime import datetime, timezone
+from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,6 +18,8 @@ from fleetscope.operators import timeseries as ts
 from fleetscope.operators import vectors as V
 from fleetscope.plans.common import DASHBOARD_GRID as GRID
 from fleetscope.plans.common import LOOKBACK_S, aligned, samples, series
+from fleetscope.session import run_folder
+from fleetscope.sources.history import read_by_series, save_by_series
 
 COUNTER = r".*(_total|_bucket)"
 
@@ -47,6 +49,17 @@ def run_counter_rate(spark: SparkSession, base: str) -> DataFrame:
     return _text(r).select("metric", "instance", "labels_text", "t", "rate")
 
 
+def run_rates_of_stored_series(spark: SparkSession, base: str) -> DataFrame:
+    """Save the samples by series, then compute every counter's rate from that table without a shuffle."""
+    folder = run_folder(spark, "series_store")
+    table = f"samples_{folder.rsplit('/', 1)[1]}"
+    save_by_series(samples(spark, base), table, f"{folder}/samples", int(spark.conf.get("spark.sql.shuffle.partitions")))
+    start, end = (datetime.fromtimestamp(us / ts.MICROS, timezone.utc) for us in (GRID.start_us, GRID.end_us))
+    stored = read_by_series(spark, table, start - timedelta(seconds=300), end + timedelta(seconds=1))
+    counters = stored.filter(F.col("metric").endswith("_total") | F.col("metric").endswith("_bucket"))
+    return _text(ts.counter_rate(counters, GRID, 300.0, name="rate")).select("metric", "instance", "labels_text", "t", "rate")
+
+
 def run_counter_irate(spark: SparkSession, base: str) -> DataFrame:
     r = ts.counter_irate(counter_series(spark, base), GRID, 300.0, name="irate")
     return _text(r).select("metric", "instance", "labels_text", "t", "irate")

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetscope.functions.series import SERIES, label_key
-from fleetscope.operators.timeseries import prepare
+from fleetscope.operators.timeseries import dedupe_samples, prepare
 
 
 def write_samples(samples: DataFrame, path: str) -> None:
@@ -35,7 +35,10 @@ def read_samples(spark: SparkSession, path: str, start=None, end=None) -> DataFr
 
     The bounds also prune the date partitions.
     """
-    df = spark.read.parquet(path)
+    return _between(spark.read.parquet(path), start, end)
+
+
+def _between(df: DataFrame, start, end) -> DataFrame:
     if start is not None:
         s = F.lit(start).cast("timestamp")
         df = df.filter((F.col("date") >= F.to_date(s)) & (F.col("ts") >= s))
@@ -45,6 +48,24 @@ def read_samples(spark: SparkSession, path: str, start=None, end=None) -> DataFr
     return df
 
 
+def save_by_series(samples: DataFrame, table: str, folder: str, buckets: int) -> None:
+    """Save deduplicated samples as a new ``table`` in ``folder``, in buckets by series within each date.
+
+    Operators that work series by series, such as ``counter_rate``, then need no
+    shuffle, however often they read the table.  A task reads one bucket of
+    all chosen dates, so take as many buckets as keep that within its memory.
+    Fails if the table exists.
+    """
+    rows = dedupe_samples(samples).withColumn("date", F.to_date("ts")).repartition(buckets, *SERIES)
+    stored = rows.sortWithinPartitions("date", *SERIES, "ts").write.partitionBy("date").bucketBy(buckets, *SERIES)
+    stored.sortBy(*SERIES, "ts").option("path", folder).saveAsTable(table)
+
+
+def read_by_series(spark: SparkSession, table: str, start=None, end=None) -> DataFrame:
+    """Samples of a table by ``save_by_series`` with ``start <= ts < end``; reads the needed dates alone."""
+    return _between(spark.table(table), start, end).select(*SERIES, "ts", "value")
+
+
 def load_samples(arrived: DataFrame, folder: str) -> DataFrame:
     """Merge newly arrived samples into the history in ``folder``; returns metric, added, lowered.
 
@@ -75,12 +96,28 @@ def load_samples(arrived: DataFrame, folder: str) -> DataFrame:
 
 
 def _published_dates(spark: SparkSession, folder: str) -> DataFrame:
+    return read_or_empty(spark, f"{folder}/published", "number long, date date")
+
+
+def read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """The Parquet files in ``path``, or no rows where nothing has been written yet."""
     try:
-        return spark.read.parquet(f"{folder}/published")
+        return spark.read.parquet(path)
     except AnalysisException as error:
         if error.getCondition() != "PATH_NOT_FOUND":
             raise
-        return spark.createDataFrame([], "number long, date date")
+        return spark.createDataFrame([], schema)
+
+
+def load_numbers(spark: SparkSession, folder: str) -> set[int]:
+    """Numbers of the loads that ``load_samples`` has published in ``folder``."""
+    return {r.number for r in _published_dates(spark, folder).select("number").distinct().collect()}
+
+
+def read_loads(spark: SparkSession, folder: str, numbers) -> DataFrame:
+    """The dates that some loads touched, as each ``number`` left them; ``change`` marks the samples it added or lowered."""
+    paths = [f"{folder}/days/number={n}" for n in sorted(numbers)]
+    return spark.read.option("basePath", f"{folder}/days").parquet(*paths)
 
 
 def _history_of(spark: SparkSession, folder: str, dates=None) -> DataFrame | None:

@@ -71,6 +71,7 @@ CASES = [
     ("label_values", SR.run_label_values, ["prom_samples"], ["label", "value"]),
     ("add_topology", A.run_add_topology, ["metric_snapshots", "fleet_nodes"], ["host", "cluster", "dc", "rack", "rows"]),
     ("thin_archive", A.run_thin_archive, ["metric_snapshots"], ["host", "tick", "name", "ts"]),
+    ("thin_by_time", A.run_thin_by_time, ["metric_snapshots"], ["host", "name", "ts"]),
     ("union_sources", A.run_union_sources, ["metric_snapshots", "request_events"], ["name", "kind", "rows"]),
     ("summarize_observations", PO.run_summarize_observations, ["request_events"],
      ["host", "name", "window_start", "n", "count", "min", "max", "mean", "p50", "p99", "b35", "binf"]),
@@ -119,6 +120,14 @@ def test_query_matches_reference_sql(spark, sf001, name, run, tables, cols):
     assert_same(got, want, cols)
 
 
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_stored_forms_equal_the_same_sql(spark, data_root, folder):
+    base = f"{data_root}/{folder}"
+    for name, run in [("rollup_sample_history", HI.run_refresh_sample_rollup), ("counter_rate", SR.run_rates_of_stored_series)]:
+        cols = next(c[3] for c in CASES if c[0] == name)
+        assert_same(run(spark, base), duck(base, load(name), ["prom_samples"]), cols)
+
+
 @pytest.mark.parametrize("name,run,tables,cols", TABLE_METRIC_CASES, ids=[c[0] for c in TABLE_METRIC_CASES])
 def test_table_metrics_match_reference_sql(spark, data_root, name, run, tables, cols):
     base = f"{data_root}/sf0.1"

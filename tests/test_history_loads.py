@@ -10,7 +10,7 @@ from pyspark.testing import assertDataFrameEqual
 from fleetscope.operators import timeseries as ts
 from fleetscope.operators.vectors import nested_totals
 from fleetscope.plans.host import disk_full_forecast
-from fleetscope.plans.history import run_load_sample_history
+from fleetscope.plans.history import read_rollup, refresh_rollup, rollup_hours, run_load_sample_history
 from fleetscope.sources.history import load_samples, read_loaded
 
 SCHEMA = "metric string, cluster string, dc string, rack string, instance string, labels map<string,string>, ts timestamp, value double"
@@ -40,6 +40,22 @@ def test_loads_add_lower_and_repeat(spark, tmp_path):
     assert read_loaded(spark, str(tmp_path), start=date(2027, 1, 2)).count() == 0
 
 
+def test_refreshed_rollup_equals_the_whole(spark, tmp_path):
+    loads = [[sample("a_total", 0, 5.0), sample("a_total", 0.5, 7.0), sample("a_total", 3, 9.0), sample("b", 0, math.nan)],
+             [sample("a_total", 2, math.nan), sample("a_total", 1, 8.0), sample("b", 0, 3.0), sample("b", 0, 3.0, {"x": "y"}, None)],
+             [sample("a_total", 0.5, 6.0), sample("a_total", 3.5, 1.0)], [sample("b", 0, 4.0)]]
+    history, folder, rows = f"{tmp_path}/history", f"{tmp_path}/rollup", []
+    for number, load in enumerate(loads):
+        rows += load
+        load_samples(spark.createDataFrame(load, SCHEMA), history)
+        if number != 1:  # the second load waits for the refresh after the third
+            refresh_rollup(spark, history, folder)
+            whole = rollup_hours(spark.createDataFrame(rows, SCHEMA))
+            assertDataFrameEqual(read_rollup(spark, folder).select(whole.columns), whole)
+    computed = spark.read.parquet(f"{folder}/hours").groupBy("number").count().collect()
+    assert {tuple(r) for r in computed} == {(0, 3), (1, 4), (2, 2)}
+
+
 def test_stored_samples_are_counted_once(spark, sf001):
     table = spark.read.parquet(f"{sf001}/prom_samples.parquet")
     found = run_load_sample_history(spark, sf001).agg(F.sum("arrived"), F.sum("added"), F.sum("late")).first()
