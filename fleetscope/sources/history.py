@@ -78,6 +78,8 @@ def load_samples(arrived: DataFrame, folder: str) -> DataFrame:
     spark = arrived.sparkSession
     new = prepare(arrived).withColumn("date", F.to_date("ts"))
     dates = [r.date for r in new.select("date").distinct().collect()]
+    if not dates:
+        return spark.createDataFrame([], "metric string, added long, lowered long")
     number = _published_dates(spark, folder).agg(F.coalesce(F.max("number"), F.lit(-1))).first()[0] + 1
     key = [*SERIES, "ts", "date"]
     rows = new.select(*key, F.col("value").alias("new"), F.lit(None).cast("double").alias("old"))

@@ -40,6 +40,13 @@ def test_loads_add_lower_and_repeat(spark, tmp_path):
     assert read_loaded(spark, str(tmp_path), start=date(2027, 1, 2)).count() == 0
 
 
+def test_a_load_without_samples_changes_nothing(spark, tmp_path):
+    for load in ([], [sample("a", 0, 5.0)], []):
+        changed = load_samples(spark.createDataFrame(load, SCHEMA), str(tmp_path))
+        assert [tuple(r) for r in changed.collect()] == [("a", 1, 0)] * len(load)
+    assert read_loaded(spark, str(tmp_path)).count() == 1
+
+
 def test_refreshed_rollup_equals_the_whole(spark, tmp_path):
     loads = [[sample("a_total", 0, 5.0), sample("a_total", 0.5, 7.0), sample("a_total", 3, 9.0), sample("b", 0, math.nan)],
              [sample("a_total", 2, math.nan), sample("a_total", 1, 8.0), sample("b", 0, 3.0), sample("b", 0, 3.0, {"x": "y"}, None)],
