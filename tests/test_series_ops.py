@@ -109,3 +109,10 @@ def test_select_series_matchers(spark):
     assert sel.count() == 0
     sel = ts.select_series(df, "m_total", [("request_type", "!~", "read"), ("missing", "=", "")])
     assert sel.count() == 1
+
+
+@pytest.mark.parametrize("step", [ts.dedupe_samples])
+def test_series_are_spread_over_all_partitions(spark, step):
+    rows = series(spark, [(0, 1)]).drop("instance").crossJoin(spark.createDataFrame([(str(i),) for i in range(40)], "instance string"))
+    found = step(rows).select(F.spark_partition_id().alias("p")).collect()
+    assert len(found) == 40 and len({r.p for r in found}) > 4
