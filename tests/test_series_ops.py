@@ -116,3 +116,14 @@ def test_series_are_spread_over_all_partitions(spark, step):
     rows = series(spark, [(0, 1)]).drop("instance").crossJoin(spark.createDataFrame([(str(i),) for i in range(40)], "instance string"))
     found = step(rows).select(F.spark_partition_id().alias("p")).collect()
     assert len(found) == 40 and len({r.p for r in found}) > 4
+
+
+def plan_of(df, capsys):
+    capsys.readouterr()
+    df.explain()
+    return capsys.readouterr().out
+
+
+@pytest.mark.parametrize("step", [ts.counter_irate, ts.sample_idelta])
+def test_last_two_samples_are_found_without_grouping(spark, capsys, step):
+    assert "Aggregate" not in plan_of(step(ts.dedupe_samples(series(spark, EXAMPLE)), at(120), 120), capsys)
