@@ -69,6 +69,8 @@ def run_batch_records(spark: SparkSession, base: str) -> DataFrame:
     out = run_folder(spark, "batch_records")
     # Folder names turn '' into null and digits into numbers, so both values stay in the rows as well.
     d = d.withColumn("host_folder", F.col("host")).withColumn("batch_folder", F.col("batch_start"))
+    # One task writes all of a batch: one file for each folder, not one from every task.
+    d = d.repartition("host_folder", "batch_folder")
     d.write.mode("overwrite").partitionBy("host_folder", "batch_folder").parquet(out)
     back = spark.read.parquet(out)
     return back.groupBy("host", "batch_start").agg(F.count(F.lit(1)).alias("records"), F.sum("bytes").alias("bytes"))
