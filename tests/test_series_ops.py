@@ -111,7 +111,7 @@ def test_select_series_matchers(spark):
     assert sel.count() == 1
 
 
-@pytest.mark.parametrize("step", [ts.dedupe_samples])
+@pytest.mark.parametrize("step", [ts.dedupe_samples, ts.throttle_series])
 def test_series_are_spread_over_all_partitions(spark, step):
     rows = series(spark, [(0, 1)]).drop("instance").crossJoin(spark.createDataFrame([(str(i),) for i in range(40)], "instance string"))
     found = step(rows).select(F.spark_partition_id().alias("p")).collect()
@@ -127,3 +127,7 @@ def plan_of(df, capsys):
 @pytest.mark.parametrize("step", [ts.counter_irate, ts.sample_idelta])
 def test_last_two_samples_are_found_without_grouping(spark, capsys, step):
     assert "Aggregate" not in plan_of(step(ts.dedupe_samples(series(spark, EXAMPLE)), at(120), 120), capsys)
+
+
+def test_throttling_sorts_no_unpartitioned_samples(spark, capsys):
+    assert "SortAggregate" not in plan_of(ts.throttle_series(series(spark, EXAMPLE)), capsys)
