@@ -35,6 +35,7 @@ from fleetscope.session import run_folder, ship_by_value
 ship_by_value(sys.modules[__name__])
 
 MAX_FRAME_BYTES = 1 << 20
+BATCH_BYTES = 4 << 20
 DEFAULT_SEGMENT_BYTES = 3_000_000
 DEFAULT_ARCHIVE_BYTES = 5_000_000_000
 
@@ -83,24 +84,24 @@ def split_frames(path: str, content: bytes):
 
 def _frames_batches(batches):
     schema = pa.schema([("file", pa.string()), ("seq", pa.int64()), ("payload", pa.string()), ("error", pa.string())])
+    rows, size = [], 0
     for batch in batches:
-        rows = {"file": [], "seq": [], "payload": [], "error": []}
-        paths = batch.column(0).to_pylist()
-        contents = batch.column(1).to_pylist()
-        for p, c in zip(paths, contents):
-            for f, s, payload, err in split_frames(p, c):
-                rows["file"].append(f)
-                rows["seq"].append(s)
-                rows["payload"].append(payload)
-                rows["error"].append(err)
-        yield pa.RecordBatch.from_pydict(rows, schema=schema)
+        for path, content in zip(batch.column(0), batch.column(1)):
+            for frame in split_frames(path.as_py(), content.as_py()):
+                rows.append(frame)
+                size += len(frame[0]) + len(frame[2] or "")
+                if size >= BATCH_BYTES:
+                    yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*rows), schema)], schema=schema)
+                    rows, size = [], 0
+    if rows:
+        yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*rows), schema)], schema=schema)
 
 
 def decode_frames(files: DataFrame, path: str = "path", content: str = "content") -> DataFrame:
     """One row per frame read: ``file, seq, payload, error`` (error null when valid).
 
-    Each input row is one whole file, so the work is parallel by file and one
-    Arrow batch holds at most one input partition's worth of files.
+    Each input row is one whole file, so the work is parallel by file.  A task
+    unpacks one file at a time and passes its frames on every few megabytes.
     """
     return files.select(F.col(path).alias("path"), F.col(content).alias("content")).mapInArrow(
         _frames_batches, FRAME_SCHEMA

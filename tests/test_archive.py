@@ -3,10 +3,14 @@
 import gzip
 import json
 import struct
+from pathlib import Path
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from fleetscope.plans import archive
+from fleetscope.session import checkpoint_root
 from fleetscope.sources import datalog as D
 
 
@@ -139,3 +143,22 @@ def test_retain_by_size_keeps_newest(spark):
     size = len(payloads[0]) + 4
     kept = D.retain_by_size(records, 2 * size).filter("kept").select("ts").collect()
     assert len(kept) == 2
+
+
+def test_frames_are_passed_on_every_few_megabytes():
+    content = frame(b"x" * (1 << 20)) * 20
+    files = pa.RecordBatch.from_pydict({"path": ["/f/a.bin", "/f/b.bin"], "content": [content, content]})
+    found = list(D._frames_batches([files]))
+    assert max(b.nbytes for b in found) < 6 << 20
+    assert [(r["file"], r["seq"]) for b in found for r in b.to_pylist()] == [(f, i) for f in ("/f/a.bin", "/f/b.bin") for i in range(20)]
+
+
+def test_each_delivery_batch_is_one_file(spark, tmp_path):
+    contents = [b"".join(frame(rec(f"m{f}-{i}", 1000 + 300_000 * (i % 3))) for i in range(300)) for f in range(8)]
+    files = spark.createDataFrame([(f"/f/{i}.bin", c) for i, c in enumerate(contents)], "path string, content binary")
+    files.repartition(8).write.parquet(f"{tmp_path}/datalog_files.parquet")
+    before = set(Path(checkpoint_root(spark)).glob("runs/batch_records/*"))
+    rows = archive.run_batch_records(spark, str(tmp_path)).collect()
+    assert sorted(r.records for r in rows) == [800, 800, 800]
+    (out,) = [p for p in Path(checkpoint_root(spark)).glob("runs/batch_records/*") if p not in before and list(p.glob("host_folder=*"))]
+    assert len(list(out.rglob("*.parquet"))) == 3
