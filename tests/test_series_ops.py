@@ -111,6 +111,12 @@ def test_select_series_matchers(spark):
     assert sel.count() == 1
 
 
+def plan_of(df, capsys):
+    capsys.readouterr()
+    df.explain()
+    return capsys.readouterr().out
+
+
 @pytest.mark.parametrize("step", [ts.dedupe_samples, ts.throttle_series])
 def test_series_are_spread_over_all_partitions(spark, step):
     rows = series(spark, [(0, 1)]).drop("instance").crossJoin(spark.createDataFrame([(str(i),) for i in range(40)], "instance string"))
@@ -118,12 +124,6 @@ def test_series_are_spread_over_all_partitions(spark, step):
     assert len(found) == 40 and len({r.p for r in found}) > 4
 
 
-def plan_of(df, capsys):
-    capsys.readouterr()
-    df.explain()
-    return capsys.readouterr().out
-
-
 @pytest.mark.parametrize("step", [ts.counter_irate, ts.sample_idelta])
 def test_last_two_samples_are_found_without_grouping(spark, capsys, step):
     assert "Aggregate" not in plan_of(step(ts.dedupe_samples(series(spark, EXAMPLE)), at(120), 120), capsys)
@@ -131,3 +131,10 @@ def test_last_two_samples_are_found_without_grouping(spark, capsys, step):
 
 def test_throttling_sorts_no_unpartitioned_samples(spark, capsys):
     assert "SortAggregate" not in plan_of(ts.throttle_series(series(spark, EXAMPLE)), capsys)
+
+
+def test_dedupe_counts_nan_and_null_values(spark):
+    values = [None, float("nan"), 2.0, float("nan"), 1.0, 2.0]
+    rows = series(spark, [(0, 0)]).drop("value").crossJoin(spark.createDataFrame([(v,) for v in values], "value double"))
+    row = ts.dedupe_samples(rows, counts=True).collect()
+    assert [(r["value"], r.copies, r.distinct_values) for r in row] == [(1.0, 6, 3)]
