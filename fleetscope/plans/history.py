@@ -29,7 +29,13 @@ def rollup_hours(samples_df: DataFrame) -> DataFrame:
     the one before it, which may lie in an earlier hour; after a drop, growth
     starts from 0.  So the hours of a series add up to its whole increase.
     """
-    return _with_increase(_hours_alone(ts.dedupe_samples(samples_df).withColumn("hour", _start_of(3600))))
+    hours = ts.dedupe_samples(samples_df).withColumn("hour", _start_of(3600))
+    return _with_increase(_hours_alone(_with_hash(hours)))
+
+
+def _with_hash(d: DataFrame) -> DataFrame:
+    """Adds ``hash`` of the series: sorting by it first spares most comparisons of long, similar names and labels."""
+    return d.withColumn("hash", F.xxhash64(*SERIES))
 
 
 def _growth(value: Column, before: Column) -> Column:
@@ -41,15 +47,16 @@ def _hours_alone(d: DataFrame, *by: str) -> DataFrame:
 
     ``first`` and ``final`` are its outer values without NaN, ``grown`` the
     growth between them; the step from the hour before is still missing.
+    Takes rows from ``_with_hash``.
     """
-    key = [*by, *SERIES, "hour"]
+    key = ["hash", *by, *SERIES, "hour"]
     x, order = ieee.nan_free(F.col("value")), Window.partitionBy(*key).orderBy("ts")
     before = F.last(x, ignorenulls=True).over(order.rowsBetween(Window.unboundedPreceding, -1))
     d = d.withColumn("x", x).withColumn("before", before).withColumn("at", F.when(F.col("x").isNotNull(), F.col("ts")))
     return d.groupBy(*key).agg(
         F.count(F.lit(1)).alias("samples"), F.min("x").alias("min"), F.max("x").alias("max"), F.avg("x").alias("avg"),
         F.max_by("value", "ts").alias("last"), F.min_by("x", "at").alias("first"), F.max_by("x", "at").alias("final"),
-        F.coalesce(F.sum(_growth(F.col("x"), F.col("before"))), F.lit(0.0)).alias("grown"))
+        F.coalesce(F.sum(_growth(F.col("x"), F.col("before"))), F.lit(0.0)).alias("grown")).drop("hash")
 
 
 def _with_increase(hours: DataFrame) -> DataFrame:
@@ -60,6 +67,17 @@ def _with_increase(hours: DataFrame) -> DataFrame:
     return hours.withColumn("increase", F.when(counter, F.col("grown") + step)).drop("first", "final", "grown", "before")
 
 
+def changed_hours(rows: DataFrame) -> DataFrame:
+    """All samples of the hours of a series in which a load added or lowered one.
+
+    ``rows`` are those of ``read_loads`` with their ``hour``.  The order is that
+    in which the hours are summed up, so both take one shuffle and one sort.
+    """
+    hour = Window.partitionBy("hash", "number", *SERIES, "hour").orderBy("ts")
+    whole = hour.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    return _with_hash(rows).withColumn("changes", F.count("change").over(whole)).filter("changes > 0").drop("changes")
+
+
 def refresh_rollup(spark: SparkSession, history: str, folder: str) -> None:
     """Bring the hourly roll-up in ``folder`` up to date with the loads of ``history``.
 
@@ -71,10 +89,7 @@ def refresh_rollup(spark: SparkSession, history: str, folder: str) -> None:
     if not new:
         return
     rows = HS.read_loads(spark, history, new).withColumn("hour", _start_of(3600))
-    key = ["number", *SERIES, "hour"]
-    changed = rows.filter(F.col("change").isNotNull()).select([F.col(c).alias(f"changed_{c}") for c in key]).distinct()
-    same = [F.col(c).eqNullSafe(F.col(f"changed_{c}")) for c in key]
-    hours = _hours_alone(rows.join(changed, same, "left_semi"), "number")
+    hours = _hours_alone(changed_hours(rows), "number")
     hours.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("number").parquet(f"{folder}/hours")
     spark.createDataFrame([(n,) for n in new], "number long").coalesce(1).write.mode("append").parquet(f"{folder}/done")
 

@@ -10,8 +10,8 @@ from pyspark.testing import assertDataFrameEqual
 from fleetscope.operators import timeseries as ts
 from fleetscope.operators.vectors import nested_totals
 from fleetscope.plans.host import disk_full_forecast
-from fleetscope.plans.history import read_rollup, refresh_rollup, rollup_hours, run_load_sample_history
-from fleetscope.sources.history import load_samples, read_loaded
+from fleetscope.plans.history import changed_hours, read_rollup, refresh_rollup, rollup_hours, run_load_sample_history
+from fleetscope.sources.history import load_samples, read_loaded, read_loads
 
 SCHEMA = "metric string, cluster string, dc string, rack string, instance string, labels map<string,string>, ts timestamp, value double"
 DAY = datetime(2026, 1, 1, 23)
@@ -63,6 +63,16 @@ def test_refreshed_rollup_equals_the_whole(spark, tmp_path):
     assert {tuple(r) for r in computed} == {(0, 3), (1, 4), (2, 2)}
 
 
+def test_changed_hours_are_found_without_a_join(spark, tmp_path, capsys):
+    for value in (5.0, 4.0):
+        load_samples(spark.createDataFrame([sample("a", 0, value), sample("a", 0.5, 1.0), sample("a", 0.5, 1.0, None, None), sample("a", -2, 1.0)], SCHEMA), str(tmp_path))
+    found = changed_hours(read_loads(spark, str(tmp_path), [1]).withColumn("hour", F.date_trunc("hour", "ts")))
+    assert [r.value for r in found.sort("ts").collect()] == [4.0, 1.0]
+    capsys.readouterr()
+    found.explain()
+    assert "Join" not in capsys.readouterr().out
+
+
 def test_stored_samples_are_counted_once(spark, sf001):
     table = spark.read.parquet(f"{sf001}/prom_samples.parquet")
     found = run_load_sample_history(spark, sf001).agg(F.sum("arrived"), F.sum("added"), F.sum("late")).first()
