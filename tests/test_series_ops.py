@@ -1,11 +1,13 @@
 """Range functions, alignment and deduplication on small hand-made series."""
 
+import re
 from datetime import datetime, timedelta, timezone
 
 import pytest
 from pyspark.sql import functions as F
 
 from fleetscope.operators import timeseries as ts
+from fleetscope.plans import latency
 
 T0 = datetime(2026, 2, 2, 10, 0, tzinfo=timezone.utc)
 T0N = T0.replace(tzinfo=None)  # collected timestamps are naive UTC
@@ -124,6 +126,13 @@ def test_series_are_spread_over_all_partitions(spark, step):
     assert len(found) == 40 and len({r.p for r in found}) > 4
 
 
+def test_few_shuffle_partitions_still_give_small_series_partitions(spark, capsys):
+    assert int(spark.conf.get("spark.sql.shuffle.partitions")) < 200
+    buckets = series(spark, EXAMPLE, "db_table_range_latency_bucket", {"le": "+Inf"})
+    plan = plan_of(latency.table_latency(buckets, at(120), operations=latency.COORDINATOR_OPERATIONS), capsys)
+    assert re.search(r"hashpartitioning\(metric\S*, cluster\S*, dc\S*, rack\S*, instance\S*, lkey\S*, 200\)", plan)
+
+
 @pytest.mark.parametrize("step", [ts.counter_irate, ts.sample_idelta])
 def test_last_two_samples_are_found_without_grouping(spark, capsys, step):
     assert "Aggregate" not in plan_of(step(ts.dedupe_samples(series(spark, EXAMPLE)), at(120), 120), capsys)
