@@ -133,6 +133,16 @@ def test_few_shuffle_partitions_still_give_small_series_partitions(spark, capsys
     assert re.search(r"hashpartitioning\(metric\S*, cluster\S*, dc\S*, rack\S*, instance\S*, lkey\S*, 200\)", plan)
 
 
+def test_many_shuffle_partitions_do_not_make_map_tasks_hold_their_rows(spark, capsys):
+    few = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "1000")
+    try:
+        plan = plan_of(ts.counter_irate(ts.dedupe_samples(series(spark, EXAMPLE)), at(120), 120), capsys)
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", few)
+    assert [int(n) for n in re.findall(r"hashpartitioning\(.*?, (\d+)\)", plan)] == [200]
+
+
 @pytest.mark.parametrize("step", [ts.counter_irate, ts.sample_idelta])
 def test_last_two_samples_are_found_without_grouping(spark, capsys, step):
     assert "Aggregate" not in plan_of(step(ts.dedupe_samples(series(spark, EXAMPLE)), at(120), 120), capsys)
